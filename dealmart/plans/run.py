@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealmart.operators import merchants as mc
+from dealmart.operators import ratings as rt
 from dealmart.operators import transactions as tx
 from dealmart.sources.tables import Sources
 
@@ -53,3 +55,55 @@ def payment_attempts_decoded(spark: SparkSession, root: str) -> DataFrame:
 
 def order_local_dates(spark: SparkSession, root: str) -> DataFrame:
     return tx.order_local_dates(Sources(spark, root).order_header)
+
+
+# Merchant side.
+
+
+def merchant_deal_catalog(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return mc.merchant_deal_catalog(s.merchant, s.mapping, s.offer, s.deal)
+
+
+def deal_mapping_links(spark: SparkSession, root: str) -> DataFrame:
+    return mc.deal_mapping_links(Sources(spark, root).mapping)
+
+
+def deal_attributes(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return mc.deal_attributes(s.offer, s.deal)
+
+
+def external_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return rt.external_ratings(Sources(spark, root).ratings_and_reviews)
+
+
+def order_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return rt.order_ratings(Sources(spark, root).ratings_and_reviews)
+
+
+def _daily(s: Sources) -> DataFrame:
+    reviews = s.ratings_and_reviews
+    return rt.daily_deal_ratings(
+        s.order_header, rt.order_ratings(reviews), rt.external_ratings(reviews)
+    )
+
+
+def daily_deal_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return _daily(Sources(spark, root))
+
+
+def _status(s: Sources) -> DataFrame:
+    return mc.outlet_daily_status(
+        s.outlets_open_with_deals, _daily(s), rt.external_ratings(s.ratings_and_reviews)
+    )
+
+
+def outlet_daily_status(spark: SparkSession, root: str) -> DataFrame:
+    return _status(Sources(spark, root))
+
+
+def merchant_daily_mart(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    catalog = mc.merchant_deal_catalog(s.merchant, s.mapping, s.offer, s.deal)
+    return mc.merchant_daily_mart(catalog, _status(s))
