@@ -8,9 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealmart.operators import approx as ap
+from dealmart.operators import graph as gr
 from dealmart.operators import merchants as mc
+from dealmart.operators import outlets as ol
+from dealmart.operators import payments as pm
+from dealmart.operators import quality as qa
 from dealmart.operators import ratings as rt
+from dealmart.operators import sales as sa
 from dealmart.operators import transactions as tx
+from dealmart.sources.schemas import SOURCE_SCHEMAS
 from dealmart.sources.tables import Sources
 
 
@@ -107,3 +114,232 @@ def merchant_daily_mart(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
     catalog = mc.merchant_deal_catalog(s.merchant, s.mapping, s.offer, s.deal)
     return mc.merchant_daily_mart(catalog, _status(s))
+
+
+def _revenue(s: Sources) -> DataFrame:
+    return tx.order_line_revenue(s.order_header, s.order_line)
+
+
+def _mart(s: Sources) -> DataFrame:
+    cashback = tx.order_line_cashback(_revenue(s), s.order_bom)
+    return tx.transaction_mart(
+        cashback, tx.cash_payments(s.payment_transaction), tx.credit_payments(s.payment_transaction)
+    )
+
+
+def _catalog(s: Sources) -> DataFrame:
+    return mc.merchant_deal_catalog(s.merchant, s.mapping, s.offer, s.deal)
+
+
+# Data quality and reconciliation.
+
+
+def source_intake_validation(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return qa.source_intake_validation({name: s.table(name) for name in SOURCE_SCHEMAS})
+
+
+def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return qa.orphan_order_lines(s.order_line, s.order_header)
+
+
+def orders_without_lines(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return qa.orders_without_lines(s.order_header, s.order_line)
+
+
+def conflicting_voucher_rows(spark: SparkSession, root: str) -> DataFrame:
+    return qa.conflicting_voucher_rows(Sources(spark, root).order_line)
+
+
+def unmatched_mapping_merchants(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return qa.unmatched_mapping_merchants(s.mapping, s.merchant)
+
+
+def reviews_missing_orders(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return qa.reviews_missing_orders(rt.order_ratings(s.ratings_and_reviews), s.order_header)
+
+
+def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return qa.mart_reconciliation(_revenue(s), _mart(s))
+
+
+def external_rating_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return qa.external_rating_conflicts(rt.external_ratings(Sources(spark, root).ratings_and_reviews))
+
+
+def transaction_mart_fanout(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return qa.transaction_mart_fanout(_mart(s), _revenue(s))
+
+
+def merchant_mart_fanout(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    catalog, status = _catalog(s), _status(s)
+    return qa.merchant_mart_fanout(mc.merchant_daily_mart(catalog, status), catalog, status)
+
+
+# Sales.
+
+
+def daily_merchant_billing(spark: SparkSession, root: str) -> DataFrame:
+    return sa.daily_merchant_billing(_revenue(Sources(spark, root)))
+
+
+def platform_daily_orders(spark: SparkSession, root: str) -> DataFrame:
+    return sa.platform_daily_orders(Sources(spark, root).order_header)
+
+
+def promo_code_performance(spark: SparkSession, root: str) -> DataFrame:
+    return sa.promo_code_performance(Sources(spark, root).order_header)
+
+
+def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return sa.customer_order_summary(s.order_header, _revenue(s))
+
+
+def customer_monthly_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return sa.customer_monthly_cohorts(Sources(spark, root).order_header)
+
+
+def deal_rolling_sales(spark: SparkSession, root: str) -> DataFrame:
+    return sa.deal_rolling_sales(_revenue(Sources(spark, root)))
+
+
+def top_merchants_by_city_month(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return sa.top_merchants_by_city_month(_revenue(s), s.merchant)
+
+
+def revenue_basis_mix(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return sa.revenue_basis_mix(s.order_line, s.deal)
+
+
+def voucher_status_by_deal(spark: SparkSession, root: str) -> DataFrame:
+    return sa.voucher_status_by_deal(Sources(spark, root).order_line)
+
+
+def merchant_refund_rate(spark: SparkSession, root: str) -> DataFrame:
+    return sa.merchant_refund_rate(Sources(spark, root).order_line)
+
+
+def cashback_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return sa.cashback_reconciliation(s.order_line, s.order_bom)
+
+
+def order_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return sa.order_value_percentiles(Sources(spark, root).order_header)
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sa.approx_order_value_quantiles(Sources(spark, root).order_header)
+
+
+def hourly_order_load(spark: SparkSession, root: str) -> DataFrame:
+    return sa.hourly_order_load(Sources(spark, root).order_header)
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    return sa.late_arrival_profile(Sources(spark, root).order_header)
+
+
+def discount_without_code(spark: SparkSession, root: str) -> DataFrame:
+    return sa.discount_without_code(Sources(spark, root).order_header)
+
+
+# Payments.
+
+
+def gateway_attempt_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return pm.gateway_attempt_outcomes(Sources(spark, root).payment_transaction)
+
+
+def daily_failure_reasons(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return pm.daily_failure_reasons(s.payment_transaction, s.order_header)
+
+
+def order_payment_summary(spark: SparkSession, root: str) -> DataFrame:
+    return pm.order_payment_summary(Sources(spark, root).payment_transaction)
+
+
+def payment_recovery_daily(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return pm.payment_recovery_daily(s.payment_transaction, s.order_header)
+
+
+def tender_mix_by_platform(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return pm.tender_mix_by_platform(s.order_header, s.order_line, s.payment_transaction)
+
+
+# Merchants and outlets.
+
+
+def merchant_live_days_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return ol.merchant_live_days_monthly(Sources(spark, root).outlets_open_with_deals)
+
+
+def merchant_live_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return ol.merchant_live_streaks(Sources(spark, root).outlets_open_with_deals)
+
+
+def city_merchant_coverage(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return ol.city_merchant_coverage(s.merchant, s.outlets_open_with_deals, s.order_line)
+
+
+def rating_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
+    return ol.rating_coverage_daily(_status(Sources(spark, root)))
+
+
+def chain_sales_rollup(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return ol.chain_sales_rollup(s.mapping, _revenue(s))
+
+
+def deal_outlet_reach(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return ol.deal_outlet_reach(s.mapping, s.outlets_open_with_deals, s.order_line)
+
+
+def merchant_monthly_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return ol.merchant_monthly_scorecard(
+        _revenue(s), rt.order_ratings(s.ratings_and_reviews), s.order_header, s.outlets_open_with_deals
+    )
+
+
+def merchant_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    return ol.merchant_rating_summary(Sources(spark, root).ratings_and_reviews)
+
+
+def top_rated_deals_by_category(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return ol.top_rated_deals_by_category(rt.order_ratings(s.ratings_and_reviews), s.deal)
+
+
+def merchant_account_groups(spark: SparkSession, root: str) -> DataFrame:
+    return gr.merchant_account_groups(Sources(spark, root).mapping)
+
+
+# Sketches and samples.
+
+
+def approx_daily_unique_customers(spark: SparkSession, root: str) -> DataFrame:
+    return ap.approx_daily_unique_customers(_revenue(Sources(spark, root)))
+
+
+def approx_heavy_deals(spark: SparkSession, root: str) -> DataFrame:
+    return ap.approx_heavy_deals(Sources(spark, root).order_line)
+
+
+def voucher_audit_sample(spark: SparkSession, root: str) -> DataFrame:
+    return ap.voucher_audit_sample(_revenue(Sources(spark, root)))
