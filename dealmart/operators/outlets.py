@@ -312,3 +312,153 @@ def top_rated_deals_by_category(ratings: DataFrame, deal: DataFrame, top: int =
     return ranked.where(F.col("rank") <= top).select(
         "category_id", F.col("rank").cast("int").alias("rank"), "deal_id", "ratings", "mean_rating"
     )
+
+
+# Reference SQL (DuckDB) over the source tables.
+
+_MONTH = "CAST(date_trunc('month', reporting_date) AS DATE)"
+
+MERCHANT_LIVE_DAYS_MONTHLY_SQL = f"""
+SELECT Merchant_ID AS merchant_id, {_MONTH} AS month,
+  CAST(count(DISTINCT reporting_date) AS INTEGER) AS listed_days,
+  CAST(count(DISTINCT reporting_date) FILTER (WHERE Outlet_live_status = 'Live Outlet') AS INTEGER)
+    AS live_days,
+  count(DISTINCT Deal_ID) AS deals
+FROM outlets_open_with_deals GROUP BY ALL
+"""
+
+MERCHANT_LIVE_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT Merchant_ID AS merchant_id, reporting_date AS d
+           FROM outlets_open_with_deals WHERE Outlet_live_status = 'Live Outlet'),
+g AS (SELECT merchant_id, d, d - CAST(row_number() OVER (PARTITION BY merchant_id ORDER BY d) AS INTEGER) AS grp FROM d),
+r AS (SELECT merchant_id, min(d) AS s, max(d) AS e, count(*) AS n FROM g GROUP BY merchant_id, grp),
+b AS (SELECT *, row_number() OVER (PARTITION BY merchant_id ORDER BY n DESC, s) AS k FROM r)
+SELECT merchant_id, CAST(max(n) FILTER (WHERE k = 1) AS INTEGER) AS longest_days,
+  min(s) FILTER (WHERE k = 1) AS streak_start, min(e) FILTER (WHERE k = 1) AS streak_end,
+  CAST(count(*) AS INTEGER) AS runs, CAST(sum(n) AS INTEGER) AS live_days
+FROM b GROUP BY ALL
+"""
+
+CITY_MERCHANT_COVERAGE_SQL = """
+WITH m AS (SELECT merchantId,
+    nullif(lower(regexp_replace(redemptionAddress.cityTown, '^\\s+|\\s+$', '', 'g')), '') AS city,
+    coalesce(isPublished, false) AS pub FROM merchant)
+SELECT city, count(DISTINCT merchantId) AS merchants,
+  count(DISTINCT merchantId) FILTER (WHERE pub) AS published,
+  count(DISTINCT merchantId) FILTER (WHERE merchantId IN (
+    SELECT Merchant_ID FROM outlets_open_with_deals WHERE Outlet_live_status = 'Live Outlet')) AS ever_live,
+  count(DISTINCT merchantId) FILTER (WHERE merchantId IN (
+    SELECT merchantid FROM order_line WHERE merchantid IS NOT NULL)) AS selling
+FROM m GROUP BY ALL
+"""
+
+MERCHANT_RATING_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM ratings_and_reviews WHERE toMemberId IS NOT NULL)
+SELECT toMemberId AS merchant_id,
+  count(rating) FILTER (WHERE source = 'INHOUSE') AS reviews,
+  avg(rating) FILTER (WHERE source = 'INHOUSE') AS mean_rating,
+  min(rating) FILTER (WHERE source = 'INHOUSE') AS min_rating,
+  max(rating) FILTER (WHERE source = 'INHOUSE') AS max_rating,
+  CAST(count(DISTINCT source) FILTER (WHERE source IN ('ZOMATO', 'TRIPADVISOR')) AS INTEGER)
+    AS external_sources
+FROM r GROUP BY ALL
+HAVING bool_or(source IN ('INHOUSE', 'ZOMATO', 'TRIPADVISOR'))
+"""
+
+
+def _with_ratings(body: str) -> str:
+    from dealmart.operators.ratings import ORDER_RATINGS_SQL
+
+    return f"WITH rat AS ({ORDER_RATINGS_SQL}),\n{body}"
+
+
+TOP_RATED_DEALS_BY_CATEGORY_SQL = _with_ratings("""
+p AS (SELECT deal_id, count(*) AS ratings, avg(rating) AS mean_rating FROM rat
+      WHERE deal_id IS NOT NULL AND rating IS NOT NULL GROUP BY ALL HAVING count(*) >= 5),
+k AS (SELECT d.categoryId AS category_id, p.*,
+        row_number() OVER (PARTITION BY d.categoryId ORDER BY p.mean_rating DESC, p.ratings DESC,
+                           p.deal_id) AS rnk
+      FROM p LEFT JOIN deal d ON d._id = p.deal_id)
+SELECT category_id, CAST(rnk AS INTEGER) AS rank, deal_id, ratings, mean_rating FROM k WHERE rnk <= 10
+""")
+
+DEAL_OUTLET_REACH_SQL = """
+WITH links AS (
+  SELECT DISTINCT m.id AS deal_id, mm.e.id AS outlet
+  FROM mapping m LEFT JOIN LATERAL (SELECT unnest(m.mappings.merchant) AS e) mm ON true
+  WHERE m.type = 'deal'),
+t AS (
+  SELECT deal_id, 'mapped' AS kind, outlet FROM links
+  UNION SELECT CAST(Deal_ID AS VARCHAR), 'listed', CAST(Merchant_ID AS VARCHAR) FROM outlets_open_with_deals
+  UNION SELECT CAST(dealid AS VARCHAR), 'sold', CAST(merchantid AS VARCHAR) FROM order_line
+        WHERE dealid IS NOT NULL)
+SELECT deal_id,
+  count(DISTINCT outlet) FILTER (WHERE kind = 'mapped') AS mapped,
+  count(DISTINCT outlet) FILTER (WHERE kind = 'listed') AS listed,
+  count(DISTINCT outlet) FILTER (WHERE kind = 'sold') AS sold
+FROM t GROUP BY ALL
+"""
+
+
+def _with_status(body: str) -> str:
+    from dealmart.operators.merchants import OUTLET_DAILY_STATUS_SQL
+
+    return f"WITH st AS ({OUTLET_DAILY_STATUS_SQL}),\n{body}"
+
+
+RATING_COVERAGE_DAILY_SQL = _with_status("""
+x AS (SELECT 1)
+SELECT report_date, rating_source, count(*) AS rows,
+  count(DISTINCT (deal_id, merchant_id)) FILTER (WHERE deal_id IS NOT NULL AND merchant_id IS NOT NULL)
+    AS outlets,
+  count(*) FILTER (WHERE is_live = 1) AS live_rows, avg(avg_rating) AS mean_rating
+FROM st GROUP BY ALL
+""")
+
+
+def _with_revenue(body: str) -> str:
+    from dealmart.operators.merchants import DEAL_MAPPING_LINKS_SQL
+    from dealmart.operators.ratings import ORDER_RATINGS_SQL
+    from dealmart.operators.transactions import ORDER_LINE_REVENUE_SQL
+
+    return (
+        f"WITH rev AS ({ORDER_LINE_REVENUE_SQL}),\nlinks AS ({DEAL_MAPPING_LINKS_SQL}),\n"
+        f"rat AS ({ORDER_RATINGS_SQL}),\n{body}"
+    )
+
+
+CHAIN_SALES_ROLLUP_SQL = _with_revenue("""
+cl AS (SELECT * FROM links WHERE chain_id IS NOT NULL),
+cd AS (SELECT DISTINCT chain_id, deal_id FROM cl),
+v AS (SELECT cd.chain_id, r.voucher_id, max(r.gross_billing) AS vb
+      FROM rev r JOIN cd ON CAST(r.deal_id AS VARCHAR) = cd.deal_id GROUP BY ALL),
+vs AS (SELECT chain_id, count(*) AS vouchers, sum(vb) AS gross_billing FROM v GROUP BY ALL)
+SELECT c.chain_id, count(DISTINCT c.merchant_id) AS outlets, count(DISTINCT c.deal_id) AS deals,
+  coalesce(any_value(vs.vouchers), 0) AS vouchers, coalesce(any_value(vs.gross_billing), 0.0) AS gross_billing
+FROM cl c LEFT JOIN vs ON c.chain_id = vs.chain_id GROUP BY c.chain_id
+""")
+
+MERCHANT_MONTHLY_SCORECARD_SQL = _with_revenue("""
+v AS (SELECT merchant_id, CAST(date_trunc('month', order_date) AS DATE) AS month, voucher_id,
+        max(gross_billing) AS vb, max(gross_revenue) AS vr, bool_or(coalesce(order_status = 'Refunded', false)) AS rf
+      FROM rev WHERE merchant_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL),
+s AS (SELECT merchant_id, month, count(voucher_id) AS vouchers, sum(vb) AS gross_billing,
+        sum(vr) AS gross_revenue, count(*) FILTER (WHERE rf AND voucher_id IS NOT NULL) AS refunded
+      FROM v GROUP BY ALL),
+rd AS (SELECT r.merchant_id, CAST(date_trunc('month',
+          DATE '1970-01-01' + CAST(floor((h.createdat + 19800000) / 86400000) AS INTEGER)) AS DATE) AS month,
+          r.rating
+       FROM rat r JOIN order_header h ON r.order_id = h.orderid),
+ra AS (SELECT merchant_id, month, count(rating) AS ratings, avg(rating) AS mean_rating FROM rd
+       WHERE merchant_id IS NOT NULL AND month IS NOT NULL GROUP BY ALL),
+lv AS (SELECT Merchant_ID AS merchant_id, CAST(date_trunc('month', reporting_date) AS DATE) AS month,
+         count(DISTINCT reporting_date) AS live_days
+       FROM outlets_open_with_deals WHERE Outlet_live_status = 'Live Outlet' GROUP BY ALL),
+k AS (SELECT merchant_id, month FROM s UNION SELECT merchant_id, month FROM ra
+      UNION SELECT merchant_id, month FROM lv)
+SELECT k.merchant_id, k.month, coalesce(s.vouchers, 0) AS vouchers, s.gross_billing, s.gross_revenue,
+  coalesce(s.refunded, 0) AS refunded, coalesce(ra.ratings, 0) AS ratings, ra.mean_rating,
+  CAST(coalesce(lv.live_days, 0) AS INTEGER) AS live_days
+FROM k LEFT JOIN s USING (merchant_id, month) LEFT JOIN ra USING (merchant_id, month)
+LEFT JOIN lv USING (merchant_id, month)
+""")

@@ -142,3 +142,69 @@ def tender_mix_by_platform(
     return joined.select(
         "platform", "tender_mix", "orders", F.coalesce("vouchers", F.lit(0)).cast("bigint").alias("vouchers")
     )
+
+
+# Reference SQL (DuckDB) over the source tables.
+
+_TENDER = "CASE transactiontype WHEN 1 THEN 'credit' WHEN 2 THEN 'cash' ELSE 'other' END"
+_LOCAL_DATE = "(DATE '1970-01-01' + CAST(floor((h.createdat + 19800000) / 86400000) AS INTEGER))"
+
+
+def _sql():
+    from dealmart.operators import transactions as tx
+
+    return tx
+
+
+GATEWAY_ATTEMPT_OUTCOMES_SQL = f"""
+SELECT {_TENDER} AS tender, {_sql().GATEWAY_SQL} AS payment_gateway, count(*) AS attempts,
+  count(*) FILTER (WHERE status = 22) AS failed, count(*) FILTER (WHERE status = 23) AS successful,
+  CASE WHEN count(*) FILTER (WHERE status IN (22, 23)) > 0
+       THEN count(*) FILTER (WHERE status = 23) / count(*) FILTER (WHERE status IN (22, 23)) END
+    AS success_rate
+FROM (SELECT DISTINCT * FROM payment_transaction) GROUP BY ALL
+"""
+
+DAILY_FAILURE_REASONS_SQL = f"""
+SELECT {_LOCAL_DATE} AS order_date, {_sql().GATEWAY_SQL} AS payment_gateway,
+  {_sql().FAILURE_REASON_SQL} AS failure_reason, count(*) AS failed_attempts,
+  count(DISTINCT p.orderid) AS orders
+FROM (SELECT DISTINCT * FROM payment_transaction WHERE status = 22) p
+JOIN order_header h ON p.orderid = h.orderid
+GROUP BY ALL
+"""
+
+ORDER_PAYMENT_SUMMARY_SQL = """
+SELECT orderid AS order_id, count(*) AS attempts, count(*) FILTER (WHERE status = 22) AS failed,
+  count(*) FILTER (WHERE status = 23) AS successful,
+  count(*) FILTER (WHERE status = 22) > 0 AND count(*) FILTER (WHERE status = 23) > 0 AS recovered,
+  count(*) FILTER (WHERE status = 23) > 0 AS paid,
+  coalesce(bool_or(transactiontype = 1), false) AS used_credit,
+  coalesce(bool_or(transactiontype = 2), false) AS used_cash
+FROM (SELECT DISTINCT * FROM payment_transaction) GROUP BY ALL
+"""
+
+PAYMENT_RECOVERY_DAILY_SQL = f"""
+WITH s AS ({ORDER_PAYMENT_SUMMARY_SQL})
+SELECT {_LOCAL_DATE} AS order_date, count(*) AS orders_with_attempts,
+  count(*) FILTER (WHERE failed > 0) AS orders_failed,
+  count(*) FILTER (WHERE recovered) AS orders_recovered,
+  CASE WHEN count(*) FILTER (WHERE failed > 0) > 0
+       THEN count(*) FILTER (WHERE recovered) / count(*) FILTER (WHERE failed > 0) END AS recovery_rate
+FROM s JOIN order_header h ON s.order_id = h.orderid GROUP BY ALL
+"""
+
+TENDER_MIX_BY_PLATFORM_SQL = f"""
+WITH cr AS (SELECT DISTINCT order_id FROM ({_sql().CREDIT_PAYMENTS_SQL})),
+ca AS (SELECT DISTINCT order_id FROM ({_sql().CASH_PAYMENTS_SQL})),
+o AS (SELECT h.orderid, nullif(lower(regexp_replace(h.source, '^\\s+|\\s+$', '', 'g')), '') AS platform,
+        CASE WHEN cr.order_id IS NOT NULL AND ca.order_id IS NOT NULL THEN 'both'
+             WHEN cr.order_id IS NOT NULL THEN 'credit_only'
+             WHEN ca.order_id IS NOT NULL THEN 'cash_only' ELSE 'none' END AS tender_mix
+      FROM order_header h LEFT JOIN cr ON h.orderid = cr.order_id
+      LEFT JOIN ca ON h.orderid = ca.order_id)
+SELECT platform, tender_mix, count(*) AS orders,
+  (SELECT count(DISTINCT l.orderlineid) FROM order_line l JOIN o o2 ON l.orderid = o2.orderid
+   WHERE o2.platform IS NOT DISTINCT FROM g.platform AND o2.tender_mix = g.tender_mix) AS vouchers
+FROM o g GROUP BY ALL
+"""

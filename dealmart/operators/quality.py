@@ -271,3 +271,75 @@ FROM ratings_and_reviews
 WHERE source IN ('ZOMATO', 'TRIPADVISOR') AND toMemberId IS NOT NULL AND rating IS NOT NULL
 GROUP BY ALL HAVING count(DISTINCT rating) >= 2
 """
+
+
+def _ref():
+    from dealmart.operators import merchants, ratings, transactions
+
+    return merchants, ratings, transactions
+
+
+UNMATCHED_MAPPING_MERCHANTS_SQL = f"""
+WITH links AS ({_ref()[0].DEAL_MAPPING_LINKS_SQL}),
+c AS (SELECT merchant_id, count(DISTINCT deal_id) AS deals FROM links
+      WHERE merchant_id IS NOT NULL GROUP BY ALL),
+u AS (SELECT * FROM c WHERE merchant_id NOT IN (
+        SELECT CAST(merchantId AS VARCHAR) FROM merchant WHERE merchantId IS NOT NULL)),
+p AS (SELECT *, coalesce(regexp_full_match(regexp_replace(merchant_id, '^\\s+|\\s+$', '', 'g'), '[0-9]+'),
+                         false) AS parses_as_number
+      FROM u)
+SELECT merchant_id, deals, parses_as_number,
+  parses_as_number AND TRY_CAST(regexp_replace(merchant_id, '^\\s+|\\s+$', '', 'g') AS BIGINT)
+    IN (SELECT merchantId FROM merchant WHERE merchantId IS NOT NULL) AS matches_when_parsed
+FROM p
+"""
+
+REVIEWS_MISSING_ORDERS_SQL = f"""
+WITH rat AS ({_ref()[1].ORDER_RATINGS_SQL})
+SELECT merchant_id, count(DISTINCT order_id) AS orders, count(*) AS rating_rows
+FROM rat WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT orderid FROM order_header)
+GROUP BY ALL
+"""
+
+MART_RECONCILIATION_SQL = f"""
+WITH rev AS ({_ref()[2].ORDER_LINE_REVENUE_SQL}),
+mart AS ({_ref()[2].TRANSACTION_MART_SQL}),
+u AS (SELECT order_date, count(DISTINCT voucher_id) AS vouchers FROM rev GROUP BY ALL),
+f AS (SELECT order_date, count(DISTINCT voucher_id) AS in_mart,
+        count(*) FILTER (WHERE transaction_status = 'FAILED') AS failed_rows,
+        count(*) FILTER (WHERE transaction_status = 'SUCCESSFUL') AS successful_rows
+      FROM mart GROUP BY ALL)
+SELECT u.order_date, u.vouchers, coalesce(f.in_mart, 0) AS in_mart,
+  u.vouchers - coalesce(f.in_mart, 0) AS dropped, coalesce(f.failed_rows, 0) AS failed_rows,
+  coalesce(f.successful_rows, 0) AS successful_rows
+FROM u LEFT JOIN f ON u.order_date IS NOT DISTINCT FROM f.order_date
+"""
+
+TRANSACTION_MART_FANOUT_SQL = f"""
+WITH rev AS ({_ref()[2].ORDER_LINE_REVENUE_SQL}),
+mart AS ({_ref()[2].TRANSACTION_MART_SQL}),
+v AS (SELECT voucher_id, count(*) AS variants_upstream FROM rev GROUP BY ALL)
+SELECT m.voucher_id, count(*) AS mart_rows, count(DISTINCT transaction_status) AS outcomes,
+  count(DISTINCT payment_gateway) AS gateways,
+  bool_or(transaction_status = 'FAILED') AND bool_or(transaction_status = 'SUCCESSFUL')
+    AS has_failed_and_successful,
+  any_value(v.variants_upstream) AS variants_upstream
+FROM mart m LEFT JOIN v ON m.voucher_id = v.voucher_id
+GROUP BY m.voucher_id HAVING count(*) >= 2
+"""
+
+MERCHANT_MART_FANOUT_SQL = f"""
+WITH cat AS ({_ref()[0].MERCHANT_DEAL_CATALOG_SQL}),
+st AS ({_ref()[0].OUTLET_DAILY_STATUS_SQL}),
+mart AS ({_ref()[0].MERCHANT_DAILY_MART_SQL}),
+k AS (SELECT report_date, merchant_id, deal_id, count(*) AS mart_rows,
+        count(DISTINCT (rating_source, avg_rating))
+          FILTER (WHERE rating_source IS NOT NULL AND avg_rating IS NOT NULL) AS ratings
+      FROM mart GROUP BY ALL HAVING count(*) >= 2),
+c AS (SELECT merchant_id, deal_id, count(*) AS catalog_rows FROM cat GROUP BY ALL),
+s AS (SELECT report_date, CAST(merchant_id AS VARCHAR) AS merchant_id, deal_id, count(*) AS status_rows
+      FROM st GROUP BY ALL)
+SELECT k.report_date, k.merchant_id, k.deal_id, k.mart_rows, c.catalog_rows, s.status_rows, k.ratings
+FROM k LEFT JOIN c ON k.merchant_id = c.merchant_id AND k.deal_id = c.deal_id
+LEFT JOIN s ON k.report_date = s.report_date AND k.merchant_id = s.merchant_id AND k.deal_id = s.deal_id
+"""

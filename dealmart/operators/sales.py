@@ -412,3 +412,179 @@ def discount_without_code(order_header: DataFrame) -> DataFrame:
             F.when(payable > total, "overcharge").otherwise("uncoded_discount").alias("kind"),
         )
     )
+
+
+# Reference SQL (DuckDB) over the source tables.
+
+_LOCAL_DATE = "(DATE '1970-01-01' + CAST(floor((createdat + 19800000) / 86400000) AS INTEGER))"
+_PLATFORM = "nullif(lower(regexp_replace(source, '^\\s+|\\s+$', '', 'g')), '')"
+_BLANK = "(promocode IS NULL OR regexp_replace(promocode, '^\\s+|\\s+$', '', 'g') = '')"
+
+
+def _with_revenue(body: str) -> str:
+    from dealmart.operators.transactions import ORDER_LINE_REVENUE_SQL
+
+    return f"WITH rev AS ({ORDER_LINE_REVENUE_SQL}),\n{body}"
+
+
+DAILY_MERCHANT_BILLING_SQL = _with_revenue("""
+v AS (SELECT order_date, merchant_id, voucher_id, max(gross_billing) AS vb,
+             max(gross_revenue) AS vr FROM rev GROUP BY ALL)
+SELECT order_date, merchant_id, count(voucher_id) AS vouchers,
+  count(*) FILTER (WHERE voucher_id IS NOT NULL AND vb IS NOT NULL) AS paid_vouchers,
+  sum(vb) AS gross_billing, sum(vr) AS gross_revenue
+FROM v GROUP BY ALL
+""")
+
+PLATFORM_DAILY_ORDERS_SQL = f"""
+SELECT {_LOCAL_DATE} AS order_date, {_PLATFORM} AS platform, count(*) AS orders,
+  count(*) FILTER (WHERE ispaid = 't') AS paid_orders,
+  count(*) FILTER (WHERE NOT {_BLANK}) AS promo_orders,
+  CAST(sum(totalprice) AS DOUBLE) / 100 AS order_value
+FROM order_header GROUP BY ALL
+"""
+
+PROMO_CODE_PERFORMANCE_SQL = f"""
+SELECT upper(regexp_replace(promocode, '^\\s+|\\s+$', '', 'g')) AS promo_code, count(*) AS orders,
+  count(DISTINCT customerid) AS customers, count(*) FILTER (WHERE ispaid = 't') AS paid_orders,
+  CAST(sum(totalprice - payable) AS DOUBLE) / 100 AS promo_amount
+FROM order_header WHERE NOT {_BLANK} GROUP BY ALL
+"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = _with_revenue(f"""
+o AS (SELECT customerid AS customer_id, count(*) AS orders, min({_LOCAL_DATE}) AS first_order_date,
+        max({_LOCAL_DATE}) AS last_order_date, count(*) FILTER (WHERE ispaid = 't') AS paid_orders
+      FROM order_header WHERE customerid IS NOT NULL GROUP BY ALL),
+v AS (SELECT user_id, voucher_id, max(gross_billing) AS vb FROM rev
+      WHERE user_id IS NOT NULL GROUP BY ALL),
+b AS (SELECT user_id, sum(vb) AS billing FROM v GROUP BY ALL)
+SELECT o.*, coalesce(b.billing, 0.0) AS lifetime_billing
+FROM o LEFT JOIN b ON o.customer_id = b.user_id
+""")
+
+CUSTOMER_MONTHLY_COHORTS_SQL = f"""
+WITH a AS (SELECT DISTINCT customerid, CAST(date_trunc('month', {_LOCAL_DATE}) AS DATE) AS activity_month
+           FROM order_header WHERE customerid IS NOT NULL AND createdat IS NOT NULL),
+c AS (SELECT customerid, min(activity_month) AS cohort_month FROM a GROUP BY ALL),
+g AS (SELECT c.cohort_month, a.activity_month, count(*) AS active_customers
+      FROM a JOIN c USING (customerid) GROUP BY ALL),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY ALL)
+SELECT g.cohort_month, g.activity_month,
+  CAST((year(g.activity_month) - year(g.cohort_month)) * 12
+       + month(g.activity_month) - month(g.cohort_month) AS INTEGER) AS months_since,
+  g.active_customers, s.cohort_size
+FROM g JOIN s USING (cohort_month)
+"""
+
+DEAL_ROLLING_SALES_SQL = _with_revenue("""
+v AS (SELECT deal_id, order_date, voucher_id, max(gross_billing) AS vb FROM rev
+      WHERE deal_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL),
+d AS (SELECT deal_id, order_date, count(voucher_id) AS vouchers, sum(vb) AS gross_billing
+      FROM v GROUP BY ALL)
+SELECT d.deal_id, d.order_date, d.vouchers,
+  (SELECT sum(x.vouchers) FROM d x WHERE x.deal_id = d.deal_id
+     AND x.order_date BETWEEN d.order_date - 6 AND d.order_date) AS vouchers_7d,
+  d.gross_billing
+FROM d
+""")
+
+TOP_MERCHANTS_BY_CITY_MONTH_SQL = _with_revenue("""
+v AS (SELECT merchant_id, CAST(date_trunc('month', order_date) AS DATE) AS month, voucher_id,
+        max(gross_billing) AS vb
+      FROM rev WHERE order_date IS NOT NULL AND merchant_id IS NOT NULL GROUP BY ALL),
+m AS (SELECT merchant_id, month, coalesce(sum(vb), 0.0) AS billing FROM v GROUP BY ALL),
+c AS (SELECT merchantId,
+        nullif(lower(regexp_replace(redemptionAddress.cityTown, '^\\s+|\\s+$', '', 'g')), '') AS city
+      FROM merchant),
+r AS (SELECT c.city, m.month, m.merchant_id, m.billing,
+        row_number() OVER (PARTITION BY c.city, m.month ORDER BY m.billing DESC, m.merchant_id) AS rnk
+      FROM m JOIN c ON m.merchant_id = c.merchantId)
+SELECT city, month, CAST(rnk AS INTEGER) AS rank, merchant_id, billing FROM r WHERE rnk <= 5
+""")
+
+REVENUE_BASIS_MIX_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_line),
+b AS (SELECT l.*, d.categoryId AS category_id,
+        CASE WHEN flatcommission IS NOT NULL THEN 'flat'
+             WHEN marginpercentage IS NOT NULL THEN 'margin' ELSE 'none' END AS basis
+      FROM l LEFT JOIN deal d ON d._id = l.dealid)
+SELECT category_id, basis, count(DISTINCT orderlineid) AS vouchers,
+  sum(CASE WHEN basis = 'flat' THEN flatcommission / 100
+           WHEN basis = 'margin' THEN marginpercentage * unitprice / 10000 END) AS gross_revenue
+FROM b GROUP BY ALL
+"""
+
+VOUCHER_STATUS_BY_DEAL_SQL = """
+WITH f AS (SELECT dealid, orderlineid,
+    bool_or(coalesce(status = 14, false)) AS a, bool_or(coalesce(status = 15, false)) AS r,
+    bool_or(coalesce(status = 16, false)) AS f, bool_or(coalesce(status = 17, false)) AS c,
+    bool_or(coalesce(status NOT IN (14, 15, 16, 17), true)) AS o
+  FROM order_line WHERE dealid IS NOT NULL GROUP BY ALL)
+SELECT dealid AS deal_id, count(*) AS vouchers, count(*) FILTER (WHERE a) AS accepted,
+  count(*) FILTER (WHERE r) AS redeemed, count(*) FILTER (WHERE f) AS refunded,
+  count(*) FILTER (WHERE c) AS cancelled, count(*) FILTER (WHERE o) AS other
+FROM f GROUP BY ALL
+"""
+
+MERCHANT_REFUND_RATE_SQL = """
+WITH f AS (SELECT merchantid, orderlineid, bool_or(coalesce(status = 16, false)) AS r,
+    bool_or(coalesce(status = 17, false)) AS c
+  FROM order_line WHERE merchantid IS NOT NULL GROUP BY ALL)
+SELECT merchantid AS merchant_id, count(*) AS vouchers, count(*) FILTER (WHERE r) AS refunded,
+  count(*) FILTER (WHERE c) AS cancelled,
+  count(*) FILTER (WHERE r) / count(*) AS refund_rate, count(*) FILTER (WHERE c) / count(*) AS cancel_rate
+FROM f GROUP BY ALL
+"""
+
+CASHBACK_RECONCILIATION_SQL = """
+WITH p AS (SELECT orderid, CAST(sum(cashbackamount) AS DOUBLE) / 100 AS platform_cashback
+           FROM (SELECT DISTINCT * FROM order_line) GROUP BY ALL),
+m AS (SELECT orderid, CAST(sum(cashbackamount) AS DOUBLE) / 100 AS merchant_cashback
+      FROM order_bom GROUP BY ALL)
+SELECT coalesce(p.orderid, m.orderid) AS order_id, p.platform_cashback, m.merchant_cashback,
+  coalesce(p.platform_cashback, 0) - coalesce(m.merchant_cashback, 0) AS difference,
+  p.orderid IS NOT NULL AS in_lines, m.orderid IS NOT NULL AS in_bom
+FROM p FULL JOIN m ON p.orderid = m.orderid
+"""
+
+ORDER_VALUE_PERCENTILES_SQL = f"""
+WITH v AS (SELECT {_PLATFORM} AS platform, totalprice FROM order_header WHERE totalprice IS NOT NULL),
+r AS (SELECT platform, totalprice,
+        count(*) OVER (PARTITION BY platform ORDER BY totalprice
+                       RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+        count(*) OVER (PARTITION BY platform) AS n
+      FROM v)
+SELECT platform, max(n) AS orders,
+  min(totalprice) FILTER (WHERE cum * 100 >= n * 50) / 100 AS p50,
+  min(totalprice) FILTER (WHERE cum * 100 >= n * 90) / 100 AS p90,
+  min(totalprice) FILTER (WHERE cum * 100 >= n * 99) / 100 AS p99
+FROM r GROUP BY ALL
+"""
+
+HOURLY_ORDER_LOAD_SQL = f"""
+SELECT CAST(isodow({_LOCAL_DATE}) AS INTEGER) AS weekday,
+  CAST(floor(((createdat + 19800000) % 86400000 + 86400000) % 86400000 / 3600000) AS INTEGER) AS hour,
+  count(*) AS orders, count(*) FILTER (WHERE ispaid = 't') AS paid_orders,
+  count(DISTINCT {_LOCAL_DATE}) AS days
+FROM order_header WHERE createdat IS NOT NULL GROUP BY ALL
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+WITH s AS (SELECT orderid, createdat,
+    max(createdat) OVER (ORDER BY orderid ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM order_header),
+l AS (SELECT {_LOCAL_DATE} AS order_date, greatest(coalesce(m, 0) - createdat, 0) AS lateness_ms
+      FROM s WHERE createdat IS NOT NULL)
+SELECT order_date, count(*) AS orders, count(*) FILTER (WHERE lateness_ms > 3600000) AS late_orders,
+  CAST(max(lateness_ms) AS BIGINT) AS max_lateness_ms
+FROM l GROUP BY ALL
+"""
+
+DISCOUNT_WITHOUT_CODE_SQL = f"""
+SELECT orderid AS order_id, promocode AS promo_code, totalprice / 100 AS total_price,
+  (totalprice - payable) / 100 AS promo_amount,
+  CASE WHEN payable > totalprice THEN 'overcharge' ELSE 'uncoded_discount' END AS kind
+FROM order_header
+WHERE totalprice IS NOT NULL AND payable IS NOT NULL
+  AND (payable > totalprice OR (payable < totalprice AND {_BLANK}))
+"""

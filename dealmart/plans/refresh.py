@@ -141,3 +141,26 @@ def daily_reporting_run(spark: SparkSession, root: str, location: str) -> DataFr
 def stage_table_replace(df: DataFrame, location: str, table: str) -> DataFrame:
     """Replace a stored table with ``df`` and return what is read back."""
     return replace_and_read(df, location, table)
+
+
+def _reference_sql():
+    return {
+        "merchant_part1": mc.MERCHANT_DEAL_CATALOG_SQL,
+        "rating_source_zt": rt.EXTERNAL_RATINGS_SQL,
+        "rating_source_nb_without_avg": rt.ORDER_RATINGS_SQL,
+        "rating_source_nb": rt.DAILY_DEAL_RATINGS_SQL,
+        "merchant_part2": mc.OUTLET_DAILY_STATUS_SQL,
+        "merchant_final": mc.MERCHANT_DAILY_MART_SQL,
+        "transaction_headerline": tx.ORDER_LINE_REVENUE_SQL,
+        "transaction_headerlinebom": tx.ORDER_LINE_CASHBACK_SQL,
+        "transaction_credit": tx.CREDIT_PAYMENTS_SQL,
+        "transaction_cash": tx.CASH_PAYMENTS_SQL,
+        "transaction_final": tx.TRANSACTION_MART_SQL,
+    }
+
+
+# Reference SQL (DuckDB): the row count each stored table must hold after a daily run.
+DAILY_REPORTING_RUN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})"
+    for name, sql in _reference_sql().items()
+)

@@ -17,6 +17,8 @@ from dealmart.operators import quality as qa
 from dealmart.operators import ratings as rt
 from dealmart.operators import sales as sa
 from dealmart.operators import transactions as tx
+from dealmart.plans import refresh as rf
+from dealmart.session import new_work_dir
 from dealmart.sources.schemas import SOURCE_SCHEMAS
 from dealmart.sources.tables import Sources
 
@@ -343,3 +345,24 @@ def approx_heavy_deals(spark: SparkSession, root: str) -> DataFrame:
 
 def voucher_audit_sample(spark: SparkSession, root: str) -> DataFrame:
     return ap.voucher_audit_sample(_revenue(Sources(spark, root)))
+
+
+# Reporting refreshes: tables are written under a new folder in the shared checkpoint
+# location for each call; production runs pass their warehouse location instead.
+
+
+def merchant_reporting_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return rf.merchant_reporting_refresh(spark, root, new_work_dir(spark, "reporting"))
+
+
+def transaction_reporting_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return rf.transaction_reporting_refresh(spark, root, new_work_dir(spark, "reporting"))
+
+
+def daily_reporting_run(spark: SparkSession, root: str) -> DataFrame:
+    return rf.daily_reporting_run(spark, root, new_work_dir(spark, "reporting"))
+
+
+def stage_table_replace(spark: SparkSession, root: str) -> DataFrame:
+    external = rt.external_ratings(Sources(spark, root).ratings_and_reviews)
+    return rf.stage_table_replace(external, new_work_dir(spark, "reporting"), "rating_source_zt")
