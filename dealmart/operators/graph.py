@@ -50,6 +50,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def _edges_differ(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two distinct edge sets differ, in one full-outer-join job."""
+    mark_l = left.withColumn("in_left", F.lit(True))
+    mark_r = right.withColumn("in_right", F.lit(True))
+    return (
+        mark_l.join(mark_r, ["a", "b"], "full_outer")
+        .where(F.col("in_left").isNull() | F.col("in_right").isNull())
+        .limit(1)
+        .count()
+        > 0
+    )
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node of its component.
 
@@ -58,7 +71,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     current = edges.where(F.col("a") != F.col("b")).select("a", "b").distinct().checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        changed = _edges_differ(nxt, current)
         current = nxt
         if changed == 0:
             break

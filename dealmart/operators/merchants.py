@@ -124,13 +124,21 @@ def outlet_daily_status(outlets: DataFrame, daily: DataFrame, external: DataFram
     key), then external ratings on the merchant; source and rating are each the first
     non-NULL of the first-party and external values. A merchant with several reviewed
     deals that day, or several external ratings, gives several rows per outlet-day.
+
+    The snapshot is partitioned once by (date, merchant): its distinct and the join
+    with the daily means reuse that partitioning. One merchant-day is bounded by the
+    merchant's deals, so the key spreads evenly even for the largest merchant.
     """
-    days = outlets.select(
-        F.col("reporting_date").alias("report_date"),
-        C.id_text("Deal_ID").alias("deal_id"),
-        F.col("Merchant_ID").alias("merchant_id"),
-        C.live_flag("Outlet_live_status").alias("is_live"),
-    ).distinct()
+    days = (
+        outlets.select(
+            F.col("reporting_date").alias("report_date"),
+            C.id_text("Deal_ID").alias("deal_id"),
+            F.col("Merchant_ID").alias("merchant_id"),
+            C.live_flag("Outlet_live_status").alias("is_live"),
+        )
+        .repartition("report_date", "merchant_id")
+        .distinct()
+    )
     first_party = daily.select(
         F.col("order_date").alias("report_date"),
         "merchant_id",

@@ -4,10 +4,14 @@ Each job is a pure function of DataFrames. Joins are on equal order ids; every j
 ends in a distinct over its output columns, because the sources carry repeated rows
 and the marts keep one row per distinct combination, not per voucher.
 
-Shuffle plan: header and line are both partitioned by order id for the join, and the
-final distinct groups by a superset of that key, so it reuses the join's partitioning
-instead of shuffling again. Payments and cashback totals are pre-aggregated or
-deduplicated on the map side before they meet the vouchers.
+Shuffle plan: voucher lines are hash-partitioned by order id once. Every later step
+of the voucher chain (the header join, the cashback join, the payment joins and the
+three distincts, whose keys all include the order id) reuses that partitioning, so
+the line data crosses the network once instead of once per step. Payments are
+partitioned by order id before their distinct for the same reason, and cashback
+totals are aggregated per order with map-side partial sums. An order's lines are
+bounded by its cart, so the order id spreads evenly even when one merchant, deal or
+customer holds a large share of the vouchers.
 """
 
 from __future__ import annotations
@@ -103,7 +107,8 @@ def order_line_revenue(order_header: DataFrame, order_line: DataFrame) -> DataFr
     margin share of the unit price. Exact repeats collapse; a voucher delivered with
     differing rows (a status update) keeps one row per variant.
     """
-    joined = order_headers(order_header).join(voucher_lines(order_line), "order_id", "inner")
+    lines = voucher_lines(order_line).repartition("order_id")
+    joined = order_headers(order_header).join(lines, "order_id", "inner")
     return joined.select(
         *[c for c in REVENUE_COLUMNS if c not in ("gross_billing", "gross_revenue")],
         C.gross_billing("is_paid", "unit_price").alias("gross_billing"),
@@ -166,6 +171,7 @@ def tender_payments(payment_transaction: DataFrame, transaction_type: int, flag_
     return (
         reportable_attempts(payment_transaction, transaction_type)
         .withColumnRenamed("payment_flag", flag_name)
+        .repartition("order_id")
         .distinct()
     )
 
