@@ -108,12 +108,16 @@ def order_line_revenue(order_header: DataFrame, order_line: DataFrame) -> DataFr
     differing rows (a status update) keeps one row per variant.
     """
     lines = voucher_lines(order_line).repartition("order_id")
-    joined = order_headers(order_header).join(lines, "order_id", "inner")
+    return revenue_rows(order_headers(order_header).join(lines, "order_id", "inner")).distinct()
+
+
+def revenue_rows(joined: DataFrame) -> DataFrame:
+    """Revenue columns of joined header and line rows: billing and revenue derived."""
     return joined.select(
         *[c for c in REVENUE_COLUMNS if c not in ("gross_billing", "gross_revenue")],
         C.gross_billing("is_paid", "unit_price").alias("gross_billing"),
         C.gross_revenue("flat_commission", "margin_pct", "unit_price").alias("gross_revenue"),
-    ).distinct()
+    )
 
 
 def order_cashback_totals(order_bom: DataFrame) -> DataFrame:

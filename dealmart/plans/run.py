@@ -20,6 +20,9 @@ from dealmart.operators import transactions as tx
 from dealmart.plans import refresh as rf
 from dealmart.session import new_work_dir
 from dealmart.sources.schemas import SOURCE_SCHEMAS
+from dealmart.sources.stage import read_keyed, read_table
+from dealmart.streaming import jobs as sj
+from dealmart.streaming.sources import stream_source
 from dealmart.sources.tables import Sources
 
 
@@ -366,3 +369,79 @@ def daily_reporting_run(spark: SparkSession, root: str) -> DataFrame:
 def stage_table_replace(spark: SparkSession, root: str) -> DataFrame:
     external = rt.external_ratings(Sources(spark, root).ratings_and_reviews)
     return rf.stage_table_replace(external, new_work_dir(spark, "reporting"), "rating_source_zt")
+
+
+# Streaming jobs: each call streams the source tables through a new query, with its own
+# checkpoint, stores and sink in the shared checkpoint location, runs it until the
+# available input is consumed, and returns the sink.
+
+
+def _stream_paths(spark: SparkSession, purpose: str) -> dict[str, str]:
+    work = new_work_dir(spark, purpose)
+    return {"sink": f"{work}/sink", "store": f"{work}/store", "checkpoint": f"{work}/checkpoint"}
+
+
+def stream_voucher_revenue(spark: SparkSession, root: str) -> DataFrame:
+    p = _stream_paths(spark, "stream-voucher-revenue")
+    sj.start_voucher_revenue(
+        stream_source(spark, root, "order_line"),
+        Sources(spark, root).order_header,
+        p["sink"],
+        p["checkpoint"],
+    ).awaitTermination()
+    return spark.read.parquet(p["sink"])
+
+
+def stream_order_payment_state(spark: SparkSession, root: str) -> DataFrame:
+    p = _stream_paths(spark, "stream-order-payment-state")
+    sj.start_order_payment_state(
+        stream_source(spark, root, "payment_transaction"), p["sink"], p["checkpoint"]
+    ).awaitTermination()
+    return read_keyed(spark, p["sink"])
+
+
+def stream_daily_billing(spark: SparkSession, root: str) -> DataFrame:
+    p = _stream_paths(spark, "stream-daily-billing")
+    sj.start_daily_billing(
+        stream_source(spark, root, "order_line"),
+        Sources(spark, root).order_header,
+        p["sink"],
+        p["store"],
+        p["checkpoint"],
+    ).awaitTermination()
+    return read_keyed(spark, p["sink"])
+
+
+def stream_outlet_snapshot_merge(spark: SparkSession, root: str) -> DataFrame:
+    p = _stream_paths(spark, "stream-outlet-snapshot")
+    sj.start_outlet_snapshot_merge(
+        stream_source(spark, root, "outlets_open_with_deals"), p["sink"], p["checkpoint"]
+    ).awaitTermination()
+    return read_keyed(spark, p["sink"])
+
+
+def stream_daily_deal_ratings(spark: SparkSession, root: str) -> DataFrame:
+    p = _stream_paths(spark, "stream-daily-deal-ratings")
+    sj.start_daily_deal_ratings(
+        stream_source(spark, root, "ratings_and_reviews"),
+        Sources(spark, root).order_header,
+        p["sink"],
+        p["store"],
+        p["checkpoint"],
+    ).awaitTermination()
+    return read_table(spark, p["sink"], "daily_deal_ratings")
+
+
+def stream_transaction_mart(spark: SparkSession, root: str) -> DataFrame:
+    p = _stream_paths(spark, "stream-transaction-mart")
+    s = Sources(spark, root)
+    sj.start_transaction_mart(
+        stream_source(spark, root, "order_line"),
+        stream_source(spark, root, "payment_transaction"),
+        s.order_header,
+        s.order_bom,
+        p["sink"],
+        p["store"],
+        p["checkpoint"],
+    ).awaitTermination()
+    return read_keyed(spark, p["sink"]).select(*tx.MART_COLUMNS)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,7 +113,8 @@ def merge_by_key(
 ) -> None:
     """Upsert ``updates`` into the keyed table at ``path``, replacing whole keys.
 
-    For every key present in ``updates`` the stored rows of that key are replaced by
+    Keys match NULL-safely (a NULL key part is a value of its own). For every key
+    present in ``updates`` the stored rows of that key are replaced by
     ``combine(stored_rows_of_touched_keys, updates)`` (default: the update rows
     alone); rows of other keys are untouched. The table is partitioned by a hash
     bucket of the key, so only buckets holding touched keys are read and rewritten.
@@ -129,9 +131,12 @@ def merge_by_key(
     keyed_updates = updates.withColumn(BUCKET_COL, bucket_of(key_cols, buckets))
     touched_buckets = keyed_updates.select(BUCKET_COL).distinct()
     in_touched = stored.join(touched_buckets, BUCKET_COL, "left_semi")
-    touched_keys = updates.select(*key_cols).distinct()
-    stored_touched = in_touched.join(touched_keys, key_cols, "left_semi").select(*data_cols)
-    untouched = in_touched.join(touched_keys, key_cols, "left_anti").select(*data_cols)
+    touched_keys = updates.select(*[F.col(k).alias(f"__key_{k}") for k in key_cols]).distinct()
+    same_key = reduce(
+        lambda a, b: a & b, [in_touched[k].eqNullSafe(touched_keys[f"__key_{k}"]) for k in key_cols]
+    )
+    stored_touched = in_touched.join(touched_keys, same_key, "left_semi").select(*data_cols)
+    untouched = in_touched.join(touched_keys, same_key, "left_anti").select(*data_cols)
     replaced = combine(stored_touched, updates) if combine else updates
     content = (
         untouched.unionByName(replaced.select(*data_cols))
@@ -144,3 +149,23 @@ def merge_by_key(
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     """A keyed table without its bucket column."""
     return spark.read.parquet(path).drop(BUCKET_COL)
+
+
+def append_keyed(df: DataFrame, path: str, key_cols: list[str], buckets: int) -> None:
+    """Append rows to a table partitioned by the hash bucket of ``key_cols``."""
+    df.withColumn(BUCKET_COL, bucket_of(key_cols, buckets)).write.mode("append").partitionBy(
+        BUCKET_COL
+    ).parquet(path)
+
+
+def read_keys(spark: SparkSession, path: str, keys: DataFrame, key_cols: list[str], buckets: int) -> DataFrame:
+    """Rows of a bucketed table whose key is among ``keys``; only their buckets are read."""
+    stored = spark.read.parquet(path)
+    wanted = keys.select(*key_cols).distinct()
+    touched = wanted.select(bucket_of(key_cols, buckets).alias(BUCKET_COL)).distinct()
+    in_buckets = stored.join(touched, BUCKET_COL, "left_semi")
+    renamed = wanted.select(*[F.col(k).alias(f"__key_{k}") for k in key_cols])
+    same_key = reduce(
+        lambda a, b: a & b, [in_buckets[k].eqNullSafe(renamed[f"__key_{k}"]) for k in key_cols]
+    )
+    return in_buckets.join(renamed, same_key, "left_semi").drop(BUCKET_COL)
