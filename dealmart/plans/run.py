@@ -7,7 +7,9 @@ with their declared schemas; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dealmart.functions import columns as C
 from dealmart.operators import approx as ap
 from dealmart.operators import graph as gr
 from dealmart.operators import merchants as mc
@@ -17,13 +19,14 @@ from dealmart.operators import quality as qa
 from dealmart.operators import ratings as rt
 from dealmart.operators import sales as sa
 from dealmart.operators import transactions as tx
+from dealmart.plans import incremental as inc
 from dealmart.plans import refresh as rf
 from dealmart.session import new_work_dir
 from dealmart.sources.schemas import SOURCE_SCHEMAS
 from dealmart.sources.stage import read_keyed, read_table
+from dealmart.sources.tables import Sources
 from dealmart.streaming import jobs as sj
 from dealmart.streaming.sources import stream_source
-from dealmart.sources.tables import Sources
 
 
 # Voucher side.
@@ -445,3 +448,15 @@ def stream_transaction_mart(spark: SparkSession, root: str) -> DataFrame:
         p["checkpoint"],
     ).awaitTermination()
     return read_keyed(spark, p["sink"]).select(*tx.MART_COLUMNS)
+
+
+# Incremental maintenance of the stored voucher table.
+
+
+def incremental_day_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Build the date-partitioned voucher table, then refresh its latest local order date."""
+    s = Sources(spark, root)
+    path = f"{new_work_dir(spark, 'vouchers')}/order_line_revenue"
+    inc.build_voucher_table(s.order_header, s.order_line, path)
+    run_date = s.order_header.agg(F.max(C.local_date("createdat"))).first()[0]
+    return inc.refresh_voucher_day(spark, s.order_header, s.order_line, run_date, path)

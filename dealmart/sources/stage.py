@@ -101,6 +101,8 @@ def bucket_of(key_cols: list[str], buckets: int):
 
 
 BUCKET_COL = "key_bucket"
+# Buckets of keyed tables: size so one bucket's files stay near a few hundred MB.
+DEFAULT_MERGE_BUCKETS = 64
 
 
 def merge_by_key(
