@@ -13,6 +13,7 @@ from dealmart.functions import columns as C
 from dealmart.operators import approx as ap
 from dealmart.operators import graph as gr
 from dealmart.operators import merchants as mc
+from dealmart.operators import models as md
 from dealmart.operators import outlets as ol
 from dealmart.operators import payments as pm
 from dealmart.operators import quality as qa
@@ -460,3 +461,30 @@ def incremental_day_refresh(spark: SparkSession, root: str) -> DataFrame:
     inc.build_voucher_table(s.order_header, s.order_line, path)
     run_date = s.order_header.agg(F.max(C.local_date("createdat"))).first()[0]
     return inc.refresh_voucher_day(spark, s.order_header, s.order_line, run_date, path)
+
+
+# Predictive jobs.
+
+
+def payment_failure_model(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return md.payment_failure_model(s.payment_transaction, s.order_header)
+
+
+def voucher_refund_model(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return md.voucher_refund_model(_revenue(s), s.order_header, s.deal)
+
+
+def deal_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return md.deal_demand_forecast(_revenue(Sources(spark, root)))
+
+
+def merchant_segments(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return md.merchant_segments(_revenue(s), s.ratings_and_reviews, s.outlets_open_with_deals)
+
+
+def merchant_rating_forecast(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return md.merchant_rating_forecast(_revenue(s), s.ratings_and_reviews, s.order_header)
