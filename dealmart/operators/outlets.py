@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealmart.functions import columns as C
-from dealmart.operators.merchants import deal_mapping_links
+from dealmart.operators.merchants import DEAL_MAPPING_LINKS_SQL, OUTLET_DAILY_STATUS_SQL, deal_mapping_links
+from dealmart.operators.ratings import ORDER_RATINGS_SQL
 from dealmart.operators.sales import _per_voucher
+from dealmart.operators.transactions import ORDER_LINE_REVENUE_SQL
 
 
 def _merchant_days(outlets: DataFrame) -> DataFrame:
@@ -367,8 +369,6 @@ HAVING bool_or(source IN ('INHOUSE', 'ZOMATO', 'TRIPADVISOR'))
 
 
 def _with_ratings(body: str) -> str:
-    from dealmart.operators.ratings import ORDER_RATINGS_SQL
-
     return f"WITH rat AS ({ORDER_RATINGS_SQL}),\n{body}"
 
 
@@ -401,13 +401,10 @@ FROM t GROUP BY ALL
 
 
 def _with_status(body: str) -> str:
-    from dealmart.operators.merchants import OUTLET_DAILY_STATUS_SQL
-
-    return f"WITH st AS ({OUTLET_DAILY_STATUS_SQL}),\n{body}"
+    return f"WITH st AS ({OUTLET_DAILY_STATUS_SQL})\n{body}"
 
 
 RATING_COVERAGE_DAILY_SQL = _with_status("""
-x AS (SELECT 1)
 SELECT report_date, rating_source, count(*) AS rows,
   count(DISTINCT (deal_id, merchant_id)) FILTER (WHERE deal_id IS NOT NULL AND merchant_id IS NOT NULL)
     AS outlets,
@@ -417,10 +414,6 @@ FROM st GROUP BY ALL
 
 
 def _with_revenue(body: str) -> str:
-    from dealmart.operators.merchants import DEAL_MAPPING_LINKS_SQL
-    from dealmart.operators.ratings import ORDER_RATINGS_SQL
-    from dealmart.operators.transactions import ORDER_LINE_REVENUE_SQL
-
     return (
         f"WITH rev AS ({ORDER_LINE_REVENUE_SQL}),\nlinks AS ({DEAL_MAPPING_LINKS_SQL}),\n"
         f"rat AS ({ORDER_RATINGS_SQL}),\n{body}"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmart.functions import columns as C
+from dealmart.operators import transactions as tx
 from dealmart.operators.transactions import cash_payments, credit_payments
 
 
@@ -150,14 +151,8 @@ _TENDER = "CASE transactiontype WHEN 1 THEN 'credit' WHEN 2 THEN 'cash' ELSE 'ot
 _LOCAL_DATE = "(DATE '1970-01-01' + CAST(floor((h.createdat + 19800000) / 86400000) AS INTEGER))"
 
 
-def _sql():
-    from dealmart.operators import transactions as tx
-
-    return tx
-
-
 GATEWAY_ATTEMPT_OUTCOMES_SQL = f"""
-SELECT {_TENDER} AS tender, {_sql().GATEWAY_SQL} AS payment_gateway, count(*) AS attempts,
+SELECT {_TENDER} AS tender, {tx.GATEWAY_SQL} AS payment_gateway, count(*) AS attempts,
   count(*) FILTER (WHERE status = 22) AS failed, count(*) FILTER (WHERE status = 23) AS successful,
   CASE WHEN count(*) FILTER (WHERE status IN (22, 23)) > 0
        THEN count(*) FILTER (WHERE status = 23) / count(*) FILTER (WHERE status IN (22, 23)) END
@@ -166,8 +161,8 @@ FROM (SELECT DISTINCT * FROM payment_transaction) GROUP BY ALL
 """
 
 DAILY_FAILURE_REASONS_SQL = f"""
-SELECT {_LOCAL_DATE} AS order_date, {_sql().GATEWAY_SQL} AS payment_gateway,
-  {_sql().FAILURE_REASON_SQL} AS failure_reason, count(*) AS failed_attempts,
+SELECT {_LOCAL_DATE} AS order_date, {tx.GATEWAY_SQL} AS payment_gateway,
+  {tx.FAILURE_REASON_SQL} AS failure_reason, count(*) AS failed_attempts,
   count(DISTINCT p.orderid) AS orders
 FROM (SELECT DISTINCT * FROM payment_transaction WHERE status = 22) p
 JOIN order_header h ON p.orderid = h.orderid
@@ -195,8 +190,8 @@ FROM s JOIN order_header h ON s.order_id = h.orderid GROUP BY ALL
 """
 
 TENDER_MIX_BY_PLATFORM_SQL = f"""
-WITH cr AS (SELECT DISTINCT order_id FROM ({_sql().CREDIT_PAYMENTS_SQL})),
-ca AS (SELECT DISTINCT order_id FROM ({_sql().CASH_PAYMENTS_SQL})),
+WITH cr AS (SELECT DISTINCT order_id FROM ({tx.CREDIT_PAYMENTS_SQL})),
+ca AS (SELECT DISTINCT order_id FROM ({tx.CASH_PAYMENTS_SQL})),
 o AS (SELECT h.orderid, nullif(lower(regexp_replace(h.source, '^\\s+|\\s+$', '', 'g')), '') AS platform,
         CASE WHEN cr.order_id IS NOT NULL AND ca.order_id IS NOT NULL THEN 'both'
              WHEN cr.order_id IS NOT NULL THEN 'credit_only'

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmart.functions import columns as C
+from dealmart.operators import merchants as mc
+from dealmart.operators import ratings as rt
+from dealmart.operators import transactions as tx
 from dealmart.operators.merchants import deal_mapping_links
 
 # First column of each source: the key whose NULLs the intake profile counts.
@@ -273,14 +276,8 @@ GROUP BY ALL HAVING count(DISTINCT rating) >= 2
 """
 
 
-def _ref():
-    from dealmart.operators import merchants, ratings, transactions
-
-    return merchants, ratings, transactions
-
-
 UNMATCHED_MAPPING_MERCHANTS_SQL = f"""
-WITH links AS ({_ref()[0].DEAL_MAPPING_LINKS_SQL}),
+WITH links AS ({mc.DEAL_MAPPING_LINKS_SQL}),
 c AS (SELECT merchant_id, count(DISTINCT deal_id) AS deals FROM links
       WHERE merchant_id IS NOT NULL GROUP BY ALL),
 u AS (SELECT * FROM c WHERE merchant_id NOT IN (
@@ -295,15 +292,15 @@ FROM p
 """
 
 REVIEWS_MISSING_ORDERS_SQL = f"""
-WITH rat AS ({_ref()[1].ORDER_RATINGS_SQL})
+WITH rat AS ({rt.ORDER_RATINGS_SQL})
 SELECT merchant_id, count(DISTINCT order_id) AS orders, count(*) AS rating_rows
 FROM rat WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT orderid FROM order_header)
 GROUP BY ALL
 """
 
 MART_RECONCILIATION_SQL = f"""
-WITH rev AS ({_ref()[2].ORDER_LINE_REVENUE_SQL}),
-mart AS ({_ref()[2].TRANSACTION_MART_SQL}),
+WITH rev AS ({tx.ORDER_LINE_REVENUE_SQL}),
+mart AS ({tx.TRANSACTION_MART_SQL}),
 u AS (SELECT order_date, count(DISTINCT voucher_id) AS vouchers FROM rev GROUP BY ALL),
 f AS (SELECT order_date, count(DISTINCT voucher_id) AS in_mart,
         count(*) FILTER (WHERE transaction_status = 'FAILED') AS failed_rows,
@@ -316,8 +313,8 @@ FROM u LEFT JOIN f ON u.order_date IS NOT DISTINCT FROM f.order_date
 """
 
 TRANSACTION_MART_FANOUT_SQL = f"""
-WITH rev AS ({_ref()[2].ORDER_LINE_REVENUE_SQL}),
-mart AS ({_ref()[2].TRANSACTION_MART_SQL}),
+WITH rev AS ({tx.ORDER_LINE_REVENUE_SQL}),
+mart AS ({tx.TRANSACTION_MART_SQL}),
 v AS (SELECT voucher_id, count(*) AS variants_upstream FROM rev GROUP BY ALL)
 SELECT m.voucher_id, count(*) AS mart_rows, count(DISTINCT transaction_status) AS outcomes,
   count(DISTINCT payment_gateway) AS gateways,
@@ -329,9 +326,9 @@ GROUP BY m.voucher_id HAVING count(*) >= 2
 """
 
 MERCHANT_MART_FANOUT_SQL = f"""
-WITH cat AS ({_ref()[0].MERCHANT_DEAL_CATALOG_SQL}),
-st AS ({_ref()[0].OUTLET_DAILY_STATUS_SQL}),
-mart AS ({_ref()[0].MERCHANT_DAILY_MART_SQL}),
+WITH cat AS ({mc.MERCHANT_DEAL_CATALOG_SQL}),
+st AS ({mc.OUTLET_DAILY_STATUS_SQL}),
+mart AS ({mc.MERCHANT_DAILY_MART_SQL}),
 k AS (SELECT report_date, merchant_id, deal_id, count(*) AS mart_rows,
         count(DISTINCT (rating_source, avg_rating))
           FILTER (WHERE rating_source IS NOT NULL AND avg_rating IS NOT NULL) AS ratings

@@ -99,16 +99,21 @@ def voucher_lines(order_line: DataFrame) -> DataFrame:
     )
 
 
-def order_line_revenue(order_header: DataFrame, order_line: DataFrame) -> DataFrame:
+def order_line_revenue(
+    order_header: DataFrame, order_line: DataFrame, deduplicate: bool = True
+) -> DataFrame:
     """One row per distinct voucher: local order date, amounts, status, billing and revenue.
 
     Lines without a header and headers without lines drop (inner join). Gross billing
     is the unit price of paid orders; gross revenue is the flat commission, else the
     margin share of the unit price. Exact repeats collapse; a voucher delivered with
-    differing rows (a status update) keeps one row per variant.
+    differing rows (a status update) keeps one row per variant. ``deduplicate=False``
+    skips the distinct for callers that end in one of their own (a distinct after
+    joins on the order id removes the same repeats).
     """
     lines = voucher_lines(order_line).repartition("order_id")
-    return revenue_rows(order_headers(order_header).join(lines, "order_id", "inner")).distinct()
+    rows = revenue_rows(order_headers(order_header).join(lines, "order_id", "inner"))
+    return rows.distinct() if deduplicate else rows
 
 
 def revenue_rows(joined: DataFrame) -> DataFrame:
@@ -133,17 +138,30 @@ def order_cashback_totals(order_bom: DataFrame) -> DataFrame:
     )
 
 
-def order_line_cashback(revenue: DataFrame, order_bom: DataFrame) -> DataFrame:
+def order_line_cashback(revenue: DataFrame, order_bom: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Each voucher row of ``revenue`` with its order's total merchant cashback.
 
     Unit price, commission and margin are dropped, so revenue rows differing only in
     those collapse. The cashback is an order total repeated on each voucher.
     """
     totals = order_cashback_totals(order_bom).select("order_id", "merchant_cashback")
-    return (
-        revenue.join(totals, "order_id", "left")
-        .select(*CASHBACK_COLUMNS)
-        .distinct()
+    rows = revenue.join(totals, "order_id", "left").select(*CASHBACK_COLUMNS)
+    return rows.distinct() if deduplicate else rows
+
+
+def transaction_mart_from_sources(
+    order_header: DataFrame, order_line: DataFrame, order_bom: DataFrame, payment_transaction: DataFrame
+) -> DataFrame:
+    """The final voucher table straight from the sources, with one distinct at the end.
+
+    Every intermediate step joins on the order id and keeps the columns the final
+    distinct compares, so the intermediate distincts of the stored tables are skipped.
+    """
+    revenue = order_line_revenue(order_header, order_line, deduplicate=False)
+    return transaction_mart(
+        order_line_cashback(revenue, order_bom, deduplicate=False),
+        cash_payments(payment_transaction),
+        credit_payments(payment_transaction),
     )
 
 

@@ -84,13 +84,9 @@ def read_upserted_vouchers(spark: SparkSession, path: str) -> DataFrame:
     return stage.read_keyed(spark, path).select(*tx.REVENUE_COLUMNS)
 
 
-def _revenue_sql() -> str:
-    return tx.ORDER_LINE_REVENUE_SQL
-
-
 # Reference SQL (DuckDB): the revenue rows of the latest local order date of the headers.
 INCREMENTAL_DAY_REFRESH_SQL = f"""
-WITH rev AS ({_revenue_sql()})
+WITH rev AS ({tx.ORDER_LINE_REVENUE_SQL})
 SELECT * FROM rev WHERE order_date = (
   SELECT max(DATE '1970-01-01' + CAST(floor((createdat + 19800000) / 86400000) AS INTEGER))
   FROM order_header)

@@ -53,11 +53,8 @@ def cash_payments(spark: SparkSession, root: str) -> DataFrame:
 
 def transaction_mart(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    cashback = tx.order_line_cashback(
-        tx.order_line_revenue(s.order_header, s.order_line), s.order_bom
-    )
-    return tx.transaction_mart(
-        cashback, tx.cash_payments(s.payment_transaction), tx.credit_payments(s.payment_transaction)
+    return tx.transaction_mart_from_sources(
+        s.order_header, s.order_line, s.order_bom, s.payment_transaction
     )
 
 
@@ -130,9 +127,8 @@ def _revenue(s: Sources) -> DataFrame:
 
 
 def _mart(s: Sources) -> DataFrame:
-    cashback = tx.order_line_cashback(_revenue(s), s.order_bom)
-    return tx.transaction_mart(
-        cashback, tx.cash_payments(s.payment_transaction), tx.credit_payments(s.payment_transaction)
+    return tx.transaction_mart_from_sources(
+        s.order_header, s.order_line, s.order_bom, s.payment_transaction
     )
 
 
