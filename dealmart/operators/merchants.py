@@ -73,13 +73,8 @@ def deal_attributes(offer: DataFrame, deal: DataFrame) -> DataFrame:
     'PREPAID') apply to NULL codes here, before any outer join, so deals without
     attributes later show NULLs rather than defaults.
     """
-    units = explode_levels(offer.select("_id", "offers"), "offers", ["units", "otype"], "otype")
-    contracts = explode_levels(
-        deal.select("_id", "categoryId", "units"), "units", ["contractType"], "contract_type"
-    )
     return (
-        units.select("_id", "otype")
-        .join(contracts.select("_id", "categoryId", "contract_type"), "_id", "inner")
+        offer_deal_units(offer, deal)
         .select(
             C.id_text("_id").alias("deal_id"),
             C.raffle_flag("otype").alias("is_raffle"),
@@ -90,6 +85,25 @@ def deal_attributes(offer: DataFrame, deal: DataFrame) -> DataFrame:
     )
 
 
+def offer_units(offer: DataFrame) -> DataFrame:
+    """One row per offer unit of every offer of a deal: (_id, otype); empty lists give NULL."""
+    return explode_levels(offer.select("_id", "offers"), "offers", ["units", "otype"], "otype").select(
+        "_id", "otype"
+    )
+
+
+def deal_units(deal: DataFrame) -> DataFrame:
+    """One row per deal unit: (_id, categoryId, contract_type); empty lists give NULL."""
+    return explode_levels(
+        deal.select("_id", "categoryId", "units"), "units", ["contractType"], "contract_type"
+    ).select("_id", "categoryId", "contract_type")
+
+
+def offer_deal_units(offer: DataFrame, deal: DataFrame) -> DataFrame:
+    """Every offer unit paired with every deal unit of the same deal (deals need both)."""
+    return offer_units(offer).join(deal_units(deal), "_id", "inner")
+
+
 def published_merchants(merchant: DataFrame) -> DataFrame:
     return merchant.where(F.col("isPublished")).select(
         C.id_text("merchantId").alias("merchant_id"),
@@ -106,17 +120,19 @@ def merchant_deal_catalog(
     Merchants without a mapped deal keep one row with NULL deal, chain and account;
     deals without attributes get NULL category, type and raffle flag.
     """
-    links = deal_mapping_links(mapping)
-    attrs = deal_attributes(offer, deal)
     return (
-        published_merchants(merchant)
-        .join(links, "merchant_id", "left")
-        .join(attrs, "deal_id", "left")
+        merchant_links(merchant, mapping)
+        .join(deal_attributes(offer, deal), "deal_id", "left")
         .select(*CATALOG_COLUMNS)
         .distinct()
     )
 
 
+def merchant_links(merchant: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Published merchants with every mapped (deal, chain, account); unmapped ones keep NULLs."""
+    return published_merchants(merchant).join(deal_mapping_links(mapping), "merchant_id", "left")
+
+
 def outlet_daily_status(outlets: DataFrame, daily: DataFrame, external: DataFrame) -> DataFrame:
     """Each outlet-day with its live flag and a rating from whichever source has one.
 
@@ -129,29 +145,14 @@ def outlet_daily_status(outlets: DataFrame, daily: DataFrame, external: DataFram
     with the daily means reuse that partitioning. One merchant-day is bounded by the
     merchant's deals, so the key spreads evenly even for the largest merchant.
     """
-    days = (
-        outlets.select(
-            F.col("reporting_date").alias("report_date"),
-            C.id_text("Deal_ID").alias("deal_id"),
-            F.col("Merchant_ID").alias("merchant_id"),
-            C.live_flag("Outlet_live_status").alias("is_live"),
-        )
-        .repartition("report_date", "merchant_id")
-        .distinct()
-    )
-    first_party = daily.select(
-        F.col("order_date").alias("report_date"),
-        "merchant_id",
-        F.col("rating_source").alias("source_first_party"),
-        F.col("avg_rating").alias("rating_first_party"),
-    )
+    days = outlet_days(outlets)
     ext = external.select(
         "merchant_id",
         F.col("rating_source").alias("source_external"),
         F.col("rating").alias("rating_external"),
     )
     return (
-        days.join(first_party, ["report_date", "merchant_id"], "left")
+        outlet_day_ratings(days, daily)
         .join(ext, "merchant_id", "left")
         .select(
             "report_date",
@@ -165,6 +166,31 @@ def outlet_daily_status(outlets: DataFrame, daily: DataFrame, external: DataFram
     )
 
 
+def outlet_days(outlets: DataFrame) -> DataFrame:
+    """Distinct outlet-days: report date, deal id as text, merchant and live flag."""
+    return (
+        outlets.select(
+            F.col("reporting_date").alias("report_date"),
+            C.id_text("Deal_ID").alias("deal_id"),
+            F.col("Merchant_ID").alias("merchant_id"),
+            C.live_flag("Outlet_live_status").alias("is_live"),
+        )
+        .repartition("report_date", "merchant_id")
+        .distinct()
+    )
+
+
+def outlet_day_ratings(days: DataFrame, daily: DataFrame) -> DataFrame:
+    """Outlet-days with every first-party daily mean of the same date and merchant (any deal)."""
+    first_party = daily.select(
+        F.col("order_date").alias("report_date"),
+        "merchant_id",
+        F.col("rating_source").alias("source_first_party"),
+        F.col("avg_rating").alias("rating_first_party"),
+    )
+    return days.join(first_party, ["report_date", "merchant_id"], "left")
+
+
 def merchant_daily_mart(catalog: DataFrame, status: DataFrame) -> DataFrame:
     """Final merchant-day table: every catalog row times every status row of the same
     merchant (as text) and deal. No deduplication; (date, merchant, deal) is not a key."""

@@ -86,19 +86,28 @@ def daily_deal_ratings(order_header: DataFrame, ratings: DataFrame, external: Da
     the mean skips NULL ratings and is rounded to 2 places, halves up; NULL means are
     dropped; merchants in ``external`` are withheld (NOT IN).
     """
-    dated = ratings.join(
+    return exclude_merchants_not_in(daily_means(order_header, ratings), external).select(*DAILY_COLUMNS)
+
+
+def dated_ratings(order_header: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Voucher ratings with their order's local date; ratings of unknown orders drop."""
+    return ratings.join(
         order_header.select(
             F.col("orderid").alias("order_id"), C.local_date("createdat").alias("order_date")
         ),
         "order_id",
         "inner",
     )
-    means = (
-        dated.groupBy("order_date", "merchant_id", "deal_id", "rating_source")
+
+
+def daily_means(order_header: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Mean rating per order day, merchant, deal and source, 2 places, NULL means dropped."""
+    return (
+        dated_ratings(order_header, ratings)
+        .groupBy("order_date", "merchant_id", "deal_id", "rating_source")
         .agg(F.round(F.avg("rating"), 2).alias("avg_rating"))
         .where(F.col("avg_rating").isNotNull())
     )
-    return exclude_merchants_not_in(means, external).select(*DAILY_COLUMNS)
 
 
 # Reference SQL (DuckDB).

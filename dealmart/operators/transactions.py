@@ -217,18 +217,11 @@ def transaction_mart(cashback: DataFrame, cash: DataFrame, credit: DataFrame) ->
     reason come from the cash attempt only. A failed attempt and a successful retry
     give the voucher one row each; order totals repeat per voucher.
     """
-    cash_side = cash.select(
-        "order_id",
-        "cash_payment",
-        F.col("transaction_status").alias("cash_status"),
-        "payment_gateway",
-        "failure_reason",
-    )
     credit_side = credit.select(
         "order_id", "credit_payment", F.col("transaction_status").alias("credit_status")
     )
     joined = (
-        cashback.join(cash_side, "order_id", "left")
+        attach_cash(cashback, cash)
         .join(credit_side, "order_id", "left")
         .where(F.col("cash_payment").isNotNull() | F.col("credit_payment").isNotNull())
     )
@@ -242,6 +235,20 @@ def transaction_mart(cashback: DataFrame, cash: DataFrame, credit: DataFrame) ->
     ).distinct()
 
 
+def attach_cash(cashback: DataFrame, cash: DataFrame) -> DataFrame:
+    """Each voucher row with every cash attempt of its order (or none)."""
+    cash_side = cash.select(
+        "order_id",
+        "cash_payment",
+        F.col("transaction_status").alias("cash_status"),
+        "payment_gateway",
+        "failure_reason",
+    )
+    return cashback.join(cash_side, "order_id", "left").select(
+        *CASHBACK_COLUMNS, "cash_payment", "cash_status", "payment_gateway", "failure_reason"
+    )
+
+
 def payment_attempts_decoded(payment_transaction: DataFrame) -> DataFrame:
     """Every distinct payment attempt with tender, gateway, reason and status decoded."""
     status = F.col("status")
