@@ -41,58 +41,79 @@ TRANSACTION_TABLES = [
 
 
 def refresh_merchant_tables(sources: Sources, location: str) -> dict[str, DataFrame]:
-    """Write the six merchant tables under ``location``; return each as read back."""
+    """Write the six merchant tables under ``location``; return each as read back.
+
+    The catalog, the external ratings and the voucher ratings do not depend on each
+    other and are written together; the daily means, the outlet status and the mart
+    follow as their inputs are stored.
+    """
     s = sources
-    out: dict[str, DataFrame] = {}
-    out["merchant_part1"] = replace_and_read(
-        mc.merchant_deal_catalog(s.merchant, s.mapping, s.offer, s.deal), location, "merchant_part1"
-    )
-    out["rating_source_zt"] = replace_and_read(
-        rt.external_ratings(s.ratings_and_reviews), location, "rating_source_zt"
-    )
-    out["rating_source_nb_without_avg"] = replace_and_read(
-        rt.order_ratings(s.ratings_and_reviews), location, "rating_source_nb_without_avg"
-    )
-    out["rating_source_nb"] = replace_and_read(
-        rt.daily_deal_ratings(
-            s.order_header, out["rating_source_nb_without_avg"], out["rating_source_zt"]
-        ),
-        location,
-        "rating_source_nb",
-    )
-    out["merchant_part2"] = replace_and_read(
-        mc.outlet_daily_status(
-            s.outlets_open_with_deals, out["rating_source_nb"], out["rating_source_zt"]
-        ),
-        location,
-        "merchant_part2",
-    )
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        part1 = pool.submit(
+            replace_and_read,
+            mc.merchant_deal_catalog(s.merchant, s.mapping, s.offer, s.deal),
+            location,
+            "merchant_part1",
+        )
+        zt = pool.submit(
+            replace_and_read, rt.external_ratings(s.ratings_and_reviews), location, "rating_source_zt"
+        )
+        nb_raw = pool.submit(
+            replace_and_read,
+            rt.order_ratings(s.ratings_and_reviews),
+            location,
+            "rating_source_nb_without_avg",
+        )
+        out = {"rating_source_zt": zt.result(), "rating_source_nb_without_avg": nb_raw.result()}
+        out["rating_source_nb"] = replace_and_read(
+            rt.daily_deal_ratings(
+                s.order_header, out["rating_source_nb_without_avg"], out["rating_source_zt"]
+            ),
+            location,
+            "rating_source_nb",
+        )
+        out["merchant_part2"] = replace_and_read(
+            mc.outlet_daily_status(
+                s.outlets_open_with_deals, out["rating_source_nb"], out["rating_source_zt"]
+            ),
+            location,
+            "merchant_part2",
+        )
+        out["merchant_part1"] = part1.result()
     out["merchant_final"] = replace_and_read(
         mc.merchant_daily_mart(out["merchant_part1"], out["merchant_part2"]),
         location,
         "merchant_final",
     )
-    return out
+    return {name: out[name] for name in MERCHANT_TABLES}
 
 
 def refresh_transaction_tables(sources: Sources, location: str) -> dict[str, DataFrame]:
-    """Write the five transaction tables under ``location``; return each as read back."""
+    """Write the five transaction tables under ``location``; return each as read back.
+
+    The voucher revenue and the two payment tables are independent and written
+    together; the cashback table and the final table follow.
+    """
     s = sources
-    out: dict[str, DataFrame] = {}
-    out["transaction_headerline"] = replace_and_read(
-        tx.order_line_revenue(s.order_header, s.order_line), location, "transaction_headerline"
-    )
-    out["transaction_headerlinebom"] = replace_and_read(
-        tx.order_line_cashback(out["transaction_headerline"], s.order_bom),
-        location,
-        "transaction_headerlinebom",
-    )
-    out["transaction_credit"] = replace_and_read(
-        tx.credit_payments(s.payment_transaction), location, "transaction_credit"
-    )
-    out["transaction_cash"] = replace_and_read(
-        tx.cash_payments(s.payment_transaction), location, "transaction_cash"
-    )
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        credit = pool.submit(
+            replace_and_read, tx.credit_payments(s.payment_transaction), location, "transaction_credit"
+        )
+        cash = pool.submit(
+            replace_and_read, tx.cash_payments(s.payment_transaction), location, "transaction_cash"
+        )
+        out = {
+            "transaction_headerline": replace_and_read(
+                tx.order_line_revenue(s.order_header, s.order_line), location, "transaction_headerline"
+            )
+        }
+        out["transaction_headerlinebom"] = replace_and_read(
+            tx.order_line_cashback(out["transaction_headerline"], s.order_bom),
+            location,
+            "transaction_headerlinebom",
+        )
+        out["transaction_credit"] = credit.result()
+        out["transaction_cash"] = cash.result()
     out["transaction_final"] = replace_and_read(
         tx.transaction_mart(
             out["transaction_headerlinebom"], out["transaction_cash"], out["transaction_credit"]
@@ -100,7 +121,7 @@ def refresh_transaction_tables(sources: Sources, location: str) -> dict[str, Dat
         location,
         "transaction_final",
     )
-    return out
+    return {name: out[name] for name in TRANSACTION_TABLES}
 
 
 def merchant_reporting_refresh(spark: SparkSession, root: str, location: str) -> DataFrame:
