@@ -7,8 +7,9 @@ Two ways to avoid recomputing the whole history every day:
   overwrite), leaving every other date untouched. The date becomes a range filter on
   the order creation time, which Parquet row-group statistics prune at the scan.
 - ``upsert_order_lines``: a batch of new or re-delivered order lines replaces the
-  stored rows of every order it touches, in a table bucketed by order id, so only the
-  buckets holding touched orders are read and rewritten. Because revenue rows are a
+  stored rows of every order it touches, in a table partitioned by order-id range;
+  ids rise with arrival, so only the recent ranges and those of late orders are read
+  and rewritten. Because revenue rows are a
   per-line mapping followed by a distinct, the rows of an order over all lines seen so
   far are the distinct union of its stored rows and the batch's rows; re-applying a
   batch changes nothing.
@@ -66,7 +67,7 @@ def upsert_order_lines(
     order_header: DataFrame,
     batch: DataFrame,
     path: str,
-    buckets: int = stage.DEFAULT_MERGE_BUCKETS,
+    order_id_range: int = 1_000_000,
 ) -> None:
     """Merge a batch of order lines into the voucher table at ``path``, keyed by order."""
     rows = tx.order_line_revenue(order_header, batch)
@@ -75,7 +76,7 @@ def upsert_order_lines(
         path,
         rows,
         ["order_id"],
-        buckets,
+        stage.id_range("order_id", order_id_range),
         combine=lambda stored, new: stored.unionByName(new).distinct(),
     )
 

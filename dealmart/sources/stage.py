@@ -8,7 +8,8 @@ previous version current and complete, and a rerun simply writes a newer version
 Old versions are left for the storage's retention policy to expire.
 
 Partition overwrite and keyed merge rewrite only the partitions they touch, using
-Spark's dynamic partition overwrite. The new partition contents are checkpointed
+Spark's dynamic partition overwrite; keyed tables are laid out by a date or an id
+range where the key has one, so new rows touch few partitions. The new partition contents are checkpointed
 first, so the write never reads the files it is replacing.
 """
 
@@ -18,7 +19,7 @@ import time
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -95,22 +96,36 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
     )
 
 
-def bucket_of(key_cols: list[str], buckets: int):
-    """Stable hash bucket of a key, used as the partition column of keyed tables."""
+def bucket_of(key_cols: list[str], buckets: int) -> Column:
+    """Stable hash bucket of a key: a partition layout for keys without time locality."""
     return F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets)).cast("int")
 
 
-BUCKET_COL = "key_bucket"
-# Buckets of keyed tables: size so one bucket's files stay near a few hundred MB.
+def id_range(col: str, width: int = 1_000_000) -> Column:
+    """Range of an ever-growing id (``width`` ids per range): new rows land in recent ranges."""
+    return F.floor(F.col(col) / F.lit(width)).cast("long")
+
+
+PART_COL = "key_part"
+# Hash buckets of keyed tables without a better layout: size so one bucket stays near a
+# few hundred MB.
 DEFAULT_MERGE_BUCKETS = 64
 
 
+def _layout(key_cols: list[str], partition: Column | int) -> Column:
+    return bucket_of(key_cols, partition) if isinstance(partition, int) else partition
+
+
+def _same(left: DataFrame, right: DataFrame, cols: list[str], prefix: str) -> Column:
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[f"{prefix}{c}"]) for c in cols])
+
+
 def merge_by_key(
     spark: SparkSession,
     path: str,
     updates: DataFrame,
     key_cols: list[str],
-    buckets: int,
+    partition: Column | int = DEFAULT_MERGE_BUCKETS,
     combine=None,
 ) -> None:
     """Upsert ``updates`` into the keyed table at ``path``, replacing whole keys.
@@ -118,56 +133,60 @@ def merge_by_key(
     Keys match NULL-safely (a NULL key part is a value of its own). For every key
     present in ``updates`` the stored rows of that key are replaced by
     ``combine(stored_rows_of_touched_keys, updates)`` (default: the update rows
-    alone); rows of other keys are untouched. The table is partitioned by a hash
-    bucket of the key, so only buckets holding touched keys are read and rewritten.
+    alone); rows of other keys are untouched. The table is partitioned by
+    ``partition``: a column expression of the key (a date, an id range) or a number
+    of hash buckets. Only partitions holding touched keys are read and rewritten, so
+    a layout with time locality keeps each merge proportional to recent data.
     Re-applying the same updates gives the same table when ``combine`` is idempotent.
     """
-    data_cols = [c for c in updates.columns if c != BUCKET_COL]
+    data_cols = [c for c in updates.columns if c != PART_COL]
     updates = updates.select(*data_cols)
+    layout = _layout(key_cols, partition)
     if not path_exists(spark, path):
         new_rows = combine(updates.limit(0), updates) if combine else updates
-        fresh = new_rows.select(*data_cols).withColumn(BUCKET_COL, bucket_of(key_cols, buckets))
-        fresh.write.partitionBy(BUCKET_COL).parquet(path)
+        new_rows.select(*data_cols).withColumn(PART_COL, layout).write.partitionBy(PART_COL).parquet(path)
         return
     stored = spark.read.parquet(path)
-    keyed_updates = updates.withColumn(BUCKET_COL, bucket_of(key_cols, buckets))
-    touched_buckets = keyed_updates.select(BUCKET_COL).distinct()
-    in_touched = stored.join(touched_buckets, BUCKET_COL, "left_semi")
+    touched_parts = updates.select(layout.alias(f"__p_{PART_COL}")).distinct()
+    in_touched = stored.join(touched_parts, _same(stored, touched_parts, [PART_COL], "__p_"), "left_semi")
     touched_keys = updates.select(*[F.col(k).alias(f"__key_{k}") for k in key_cols]).distinct()
-    same_key = reduce(
-        lambda a, b: a & b, [in_touched[k].eqNullSafe(touched_keys[f"__key_{k}"]) for k in key_cols]
-    )
+    same_key = _same(in_touched, touched_keys, key_cols, "__key_")
     stored_touched = in_touched.join(touched_keys, same_key, "left_semi").select(*data_cols)
     untouched = in_touched.join(touched_keys, same_key, "left_anti").select(*data_cols)
     replaced = combine(stored_touched, updates) if combine else updates
     content = (
         untouched.unionByName(replaced.select(*data_cols))
-        .withColumn(BUCKET_COL, bucket_of(key_cols, buckets))
+        .withColumn(PART_COL, layout)
         .checkpoint(eager=True)
     )
-    overwrite_partitions(content, path, [BUCKET_COL])
+    overwrite_partitions(content, path, [PART_COL])
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """A keyed table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET_COL)
+    """A keyed table without its partition column."""
+    return spark.read.parquet(path).drop(PART_COL)
 
 
-def append_keyed(df: DataFrame, path: str, key_cols: list[str], buckets: int) -> None:
-    """Append rows to a table partitioned by the hash bucket of ``key_cols``."""
-    df.withColumn(BUCKET_COL, bucket_of(key_cols, buckets)).write.mode("append").partitionBy(
-        BUCKET_COL
+def append_keyed(
+    df: DataFrame, path: str, key_cols: list[str], partition: Column | int = DEFAULT_MERGE_BUCKETS
+) -> None:
+    """Append rows to a table partitioned like ``merge_by_key`` tables."""
+    df.withColumn(PART_COL, _layout(key_cols, partition)).write.mode("append").partitionBy(
+        PART_COL
     ).parquet(path)
 
 
-def read_keys(spark: SparkSession, path: str, keys: DataFrame, key_cols: list[str], buckets: int) -> DataFrame:
-    """Rows of a bucketed table whose key is among ``keys``; only their buckets are read."""
+def read_keys(
+    spark: SparkSession,
+    path: str,
+    keys: DataFrame,
+    key_cols: list[str],
+    partition: Column | int = DEFAULT_MERGE_BUCKETS,
+) -> DataFrame:
+    """Rows of a keyed table whose key is among ``keys``; only their partitions are read."""
     stored = spark.read.parquet(path)
     wanted = keys.select(*key_cols).distinct()
-    touched = wanted.select(bucket_of(key_cols, buckets).alias(BUCKET_COL)).distinct()
-    in_buckets = stored.join(touched, BUCKET_COL, "left_semi")
+    parts = wanted.select(_layout(key_cols, partition).alias(f"__p_{PART_COL}")).distinct()
+    in_parts = stored.join(parts, _same(stored, parts, [PART_COL], "__p_"), "left_semi")
     renamed = wanted.select(*[F.col(k).alias(f"__key_{k}") for k in key_cols])
-    same_key = reduce(
-        lambda a, b: a & b, [in_buckets[k].eqNullSafe(renamed[f"__key_{k}"]) for k in key_cols]
-    )
-    return in_buckets.join(renamed, same_key, "left_semi").drop(BUCKET_COL)
+    return in_parts.join(renamed, _same(in_parts, renamed, key_cols, "__key_"), "left_semi").drop(PART_COL)

@@ -11,7 +11,8 @@ Two patterns are used:
   aggregations in update mode) whose results are appended to a file sink or merged
   into a keyed table by ``foreachBatch``.
 - For results that depend on several streams or on a global condition, each micro-
-  batch appends its rows to durable bucketed stores and recomputes only the keys it
+  batch appends its rows to durable stores laid out by date or order-id range (so
+  new rows touch few partitions) and recomputes only the keys it
   touched (orders, merchant-days), replacing those keys in the sink. Stores are read
   back with distinct semantics, so re-running a micro-batch after a failure is
   harmless. No state is evicted: late rows always update their keys.
@@ -34,7 +35,9 @@ from dealmart.sources import stage
 from dealmart.sources.schemas import ORDER_LINE, PAYMENT_TRANSACTION
 
 AVAILABLE_NOW = {"availableNow": True}
-DEFAULT_BUCKETS = 64
+# Order ids per partition of order-keyed stores and sinks. Ids rise with arrival, so a
+# micro-batch rewrites the few recent ranges plus the ranges its late rows belong to.
+ORDER_ID_RANGE = 1_000_000
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str, foreach=None, sink=None):
@@ -78,7 +81,7 @@ def start_order_payment_state(
     attempts: DataFrame,
     sink: str,
     checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
+    order_id_range: int = ORDER_ID_RANGE,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep a per-order payment summary current as attempts stream in.
@@ -110,7 +113,9 @@ def start_order_payment_state(
             "used_credit",
             "used_cash",
         )
-        stage.merge_by_key(batch.sparkSession, sink, rows, ["order_id"], buckets)
+        stage.merge_by_key(
+            batch.sparkSession, sink, rows, ["order_id"], stage.id_range("order_id", order_id_range)
+        )
 
     return _start(state, checkpoint, trigger, "update", foreach=_persisted(upsert))
 
@@ -121,13 +126,12 @@ def start_daily_billing(
     sink: str,
     store: str,
     checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep billing totals per local date and merchant current as order lines stream in.
 
     A streaming aggregation keeps each voucher's largest billing and revenue; every
-    micro-batch replaces the changed vouchers in a store bucketed by (date, merchant),
+    micro-batch replaces the changed vouchers in a store partitioned by date,
     recomputes the totals of the (date, merchant) groups it touched from that store,
     and replaces those groups in the sink. A voucher delivered several times counts
     once; late lines update their old date.
@@ -154,8 +158,9 @@ def start_daily_billing(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stage.merge_by_key(spark, store, batch, keys, buckets, combine=replace_vouchers)
-        groups = stage.read_keys(spark, store, batch.select(*keys), keys, buckets)
+        by_date = F.col("order_date")
+        stage.merge_by_key(spark, store, batch, keys, by_date, combine=replace_vouchers)
+        groups = stage.read_keys(spark, store, batch.select(*keys), keys, by_date)
         totals = groups.groupBy(*keys).agg(
             F.count("voucher_id").alias("vouchers"),
             F.count(
@@ -164,7 +169,7 @@ def start_daily_billing(
             F.sum("voucher_billing").alias("gross_billing"),
             F.sum("voucher_revenue").alias("gross_revenue"),
         )
-        stage.merge_by_key(spark, sink, totals, keys, buckets)
+        stage.merge_by_key(spark, sink, totals, keys, by_date)
 
     return _start(per_voucher, checkpoint, trigger, "update", foreach=_persisted(upsert))
 
@@ -173,7 +178,6 @@ def start_outlet_snapshot_merge(
     outlets: DataFrame,
     sink: str,
     checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Merge daily outlet snapshot rows into one status row per (date, deal, outlet).
@@ -194,7 +198,11 @@ def start_outlet_snapshot_merge(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         stage.merge_by_key(
-            batch.sparkSession, sink, batch, ["report_date", "deal_id", "merchant_id"], buckets
+            batch.sparkSession,
+            sink,
+            batch,
+            ["report_date", "deal_id", "merchant_id"],
+            F.col("report_date"),
         )
 
     return _start(merged, checkpoint, trigger, "update", foreach=_persisted(upsert))
@@ -243,13 +251,13 @@ def start_transaction_mart(
     sink: str,
     store: str,
     checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
+    order_id_range: int = ORDER_ID_RANGE,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep the final voucher table current as order lines and payment attempts stream in.
 
     Both streams are merged into one stream of tagged events. Each micro-batch appends
-    its lines and attempts to stores bucketed by order id (the join state of both
+    its lines and attempts to stores partitioned by order-id range (the join state of both
     sides, never evicted), recomputes the mart rows of the orders it touched from all
     their lines and attempts so far, and replaces those orders' rows in the sink. A
     voucher appears once it and a reportable attempt of its order have both arrived,
@@ -272,18 +280,19 @@ def start_transaction_mart(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        by_order = stage.id_range("orderid", order_id_range)
         stage.append_keyed(
-            batch.where(F.col("kind") == "line").select("line.*"), lines_store, ["orderid"], buckets
+            batch.where(F.col("kind") == "line").select("line.*"), lines_store, ["orderid"], by_order
         )
         stage.append_keyed(
             batch.where(F.col("kind") == "attempt").select("attempt.*"),
             attempts_store,
             ["orderid"],
-            buckets,
+            by_order,
         )
         touched = batch.select("orderid").distinct()
-        order_lines = stage.read_keys(spark, lines_store, touched, ["orderid"], buckets)
-        order_attempts = stage.read_keys(spark, attempts_store, touched, ["orderid"], buckets)
+        order_lines = stage.read_keys(spark, lines_store, touched, ["orderid"], by_order)
+        order_attempts = stage.read_keys(spark, attempts_store, touched, ["orderid"], by_order)
         headers = order_header.join(touched, "orderid", "left_semi")
         bom = order_bom.join(touched, "orderid", "left_semi")
         revenue = tx.order_line_revenue(headers, order_lines)
@@ -292,7 +301,7 @@ def start_transaction_mart(
             tx.cash_payments(order_attempts),
             tx.credit_payments(order_attempts),
         )
-        stage.merge_by_key(spark, sink, mart, ["order_id"], buckets)
+        stage.merge_by_key(spark, sink, mart, ["order_id"], stage.id_range("order_id", order_id_range))
 
     return _start(tagged, checkpoint, trigger, "append", foreach=_persisted(apply))
 

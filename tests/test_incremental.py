@@ -52,6 +52,6 @@ def test_upsert_any_split_and_reapply_equals_full(spark):
     lines = s.order_line
     part = F.pmod(F.xxhash64("orderlineid", "status"), F.lit(3))
     for i in [1, 2, 0, 2]:
-        inc.upsert_order_lines(spark, s.order_header, lines.where(part == i), path, buckets=8)
+        inc.upsert_order_lines(spark, s.order_header, lines.where(part == i), path, order_id_range=1000)
     expected = tx.order_line_revenue(s.order_header, lines).toPandas()
     assert_same_rows(inc.read_upserted_vouchers(spark, path), expected)
