@@ -126,6 +126,12 @@ def _revenue(s: Sources) -> DataFrame:
     return tx.order_line_revenue(s.order_header, s.order_line)
 
 
+def _revenue_rows(s: Sources) -> DataFrame:
+    """Revenue rows before their distinct, for jobs whose result ignores repeated rows
+    (per-voucher maxima, distinct counts): saves one wide aggregation over all vouchers."""
+    return tx.order_line_revenue(s.order_header, s.order_line, deduplicate=False)
+
+
 def _mart(s: Sources) -> DataFrame:
     return tx.transaction_mart_from_sources(
         s.order_header, s.order_line, s.order_bom, s.payment_transaction
@@ -170,7 +176,7 @@ def reviews_missing_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    return qa.mart_reconciliation(_revenue(s), _mart(s))
+    return qa.mart_reconciliation(_revenue_rows(s), _mart(s))
 
 
 def external_rating_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -192,7 +198,7 @@ def merchant_mart_fanout(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_merchant_billing(spark: SparkSession, root: str) -> DataFrame:
-    return sa.daily_merchant_billing(_revenue(Sources(spark, root)))
+    return sa.daily_merchant_billing(_revenue_rows(Sources(spark, root)))
 
 
 def platform_daily_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -205,7 +211,7 @@ def promo_code_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    return sa.customer_order_summary(s.order_header, _revenue(s))
+    return sa.customer_order_summary(s.order_header, _revenue_rows(s))
 
 
 def customer_monthly_cohorts(spark: SparkSession, root: str) -> DataFrame:
@@ -213,12 +219,12 @@ def customer_monthly_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deal_rolling_sales(spark: SparkSession, root: str) -> DataFrame:
-    return sa.deal_rolling_sales(_revenue(Sources(spark, root)))
+    return sa.deal_rolling_sales(_revenue_rows(Sources(spark, root)))
 
 
 def top_merchants_by_city_month(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    return sa.top_merchants_by_city_month(_revenue(s), s.merchant)
+    return sa.top_merchants_by_city_month(_revenue_rows(s), s.merchant)
 
 
 def revenue_basis_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -307,7 +313,7 @@ def rating_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def chain_sales_rollup(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    return ol.chain_sales_rollup(s.mapping, _revenue(s))
+    return ol.chain_sales_rollup(s.mapping, _revenue_rows(s))
 
 
 def deal_outlet_reach(spark: SparkSession, root: str) -> DataFrame:
@@ -318,7 +324,7 @@ def deal_outlet_reach(spark: SparkSession, root: str) -> DataFrame:
 def merchant_monthly_scorecard(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
     return ol.merchant_monthly_scorecard(
-        _revenue(s), rt.order_ratings(s.ratings_and_reviews), s.order_header, s.outlets_open_with_deals
+        _revenue_rows(s), rt.order_ratings(s.ratings_and_reviews), s.order_header, s.outlets_open_with_deals
     )
 
 
@@ -339,7 +345,7 @@ def merchant_account_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_daily_unique_customers(spark: SparkSession, root: str) -> DataFrame:
-    return ap.approx_daily_unique_customers(_revenue(Sources(spark, root)))
+    return ap.approx_daily_unique_customers(_revenue_rows(Sources(spark, root)))
 
 
 def approx_heavy_deals(spark: SparkSession, root: str) -> DataFrame:
@@ -347,7 +353,7 @@ def approx_heavy_deals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def voucher_audit_sample(spark: SparkSession, root: str) -> DataFrame:
-    return ap.voucher_audit_sample(_revenue(Sources(spark, root)))
+    return ap.voucher_audit_sample(_revenue_rows(Sources(spark, root)))
 
 
 # Reporting refreshes: tables are written under a new folder in the shared checkpoint
