@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmart.operators.merchants import deal_mapping_links
+from dealmart.session import cut_lineage
 
 # Node ids are text with a kind prefix; outlets sort before every hub, so the
 # smallest node of a component is its smallest outlet id.
@@ -28,6 +29,8 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
+    # A hub node with very many outlets: its minimum is pre-aggregated map-side and
+    # the join back is split by adaptive skew handling, so it never sits in one task.
     both = _undirected(edges)
     low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     return (
@@ -68,9 +71,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     ``edges`` has text columns ``a`` and ``b``. Returns (node, component).
     """
-    current = edges.where(F.col("a") != F.col("b")).select("a", "b").distinct().checkpoint()
+    current = cut_lineage(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct())
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
+        nxt = cut_lineage(_small_star(_large_star(current)))
         changed = _edges_differ(nxt, current)
         current = nxt
         if changed == 0:

@@ -103,9 +103,9 @@ def voucher_refund_model(
     vouchers = (
         revenue.groupBy("voucher_id")
         .agg(
-            F.first("order_id").alias("order_id"),
-            F.first("merchant_id").alias("merchant_id"),
-            F.first("deal_id").alias("deal_id"),
+            F.min("order_id").alias("order_id"),
+            F.min("merchant_id").alias("merchant_id"),
+            F.min("deal_id").alias("deal_id"),
             F.max("unit_price").alias("unit_price"),
             F.max(F.coalesce(F.col("order_status").isin("Refunded", "Cancelled"), F.lit(False))).alias("refunded"),
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins and coalesces
 # shuffle partitions at run time; skew-join splitting handles hot merchants/orders.
@@ -77,3 +77,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` as a reliable checkpoint in ``spark.checkpoint.dir``.
+
+    The plan is persisted while the checkpoint is written, so it is computed once (a
+    bare checkpoint computes it a second time to write the files). The returned
+    DataFrame reads the checkpoint files, which survive the loss of any executor.
+    """
+    checkpoint_root(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

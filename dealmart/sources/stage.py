@@ -22,6 +22,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealmart.session import cut_lineage
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -154,10 +156,8 @@ def merge_by_key(
     stored_touched = in_touched.join(touched_keys, same_key, "left_semi").select(*data_cols)
     untouched = in_touched.join(touched_keys, same_key, "left_anti").select(*data_cols)
     replaced = combine(stored_touched, updates) if combine else updates
-    content = (
-        untouched.unionByName(replaced.select(*data_cols))
-        .withColumn(PART_COL, layout)
-        .checkpoint(eager=True)
+    content = cut_lineage(
+        untouched.unionByName(replaced.select(*data_cols)).withColumn(PART_COL, layout)
     )
     overwrite_partitions(content, path, [PART_COL])
 
