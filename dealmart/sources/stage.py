@@ -122,6 +122,19 @@ def _same(left: DataFrame, right: DataFrame, cols: list[str], prefix: str) -> Co
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[f"{prefix}{c}"]) for c in cols])
 
 
+# Tasks that write one table partition: a large partition is spread over this many
+# tasks, and a partition folder gets at most this many files per write.
+WRITERS_PER_PARTITION = 8
+
+
+def _clustered(df: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Rows of one table partition brought to a few tasks before a partitioned write,
+    so a folder gets a few files instead of one per task, while one large partition
+    still spreads over ``WRITERS_PER_PARTITION`` tasks (by a hash of the key)."""
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(WRITERS_PER_PARTITION))
+    return df.repartition(F.col(PART_COL), salt)
+
+
 def merge_by_key(
     spark: SparkSession,
     path: str,
@@ -146,7 +159,9 @@ def merge_by_key(
     layout = _layout(key_cols, partition)
     if not path_exists(spark, path):
         new_rows = combine(updates.limit(0), updates) if combine else updates
-        new_rows.select(*data_cols).withColumn(PART_COL, layout).write.partitionBy(PART_COL).parquet(path)
+        _clustered(new_rows.select(*data_cols).withColumn(PART_COL, layout), key_cols).write.partitionBy(
+            PART_COL
+        ).parquet(path)
         return
     stored = spark.read.parquet(path)
     touched_parts = updates.select(layout.alias(f"__p_{PART_COL}")).distinct()
@@ -157,7 +172,9 @@ def merge_by_key(
     untouched = in_touched.join(touched_keys, same_key, "left_anti").select(*data_cols)
     replaced = combine(stored_touched, updates) if combine else updates
     content = cut_lineage(
-        untouched.unionByName(replaced.select(*data_cols)).withColumn(PART_COL, layout)
+        _clustered(
+            untouched.unionByName(replaced.select(*data_cols)).withColumn(PART_COL, layout), key_cols
+        )
     )
     overwrite_partitions(content, path, [PART_COL])
 
@@ -171,7 +188,7 @@ def append_keyed(
     df: DataFrame, path: str, key_cols: list[str], partition: Column | int = DEFAULT_MERGE_BUCKETS
 ) -> None:
     """Append rows to a table partitioned like ``merge_by_key`` tables."""
-    df.withColumn(PART_COL, _layout(key_cols, partition)).write.mode("append").partitionBy(
+    _clustered(df.withColumn(PART_COL, _layout(key_cols, partition)), key_cols).write.mode("append").partitionBy(
         PART_COL
     ).parquet(path)
 
