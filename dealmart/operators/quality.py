@@ -65,14 +65,18 @@ def source_intake_validation(sources: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_order_lines(order_line: DataFrame, order_header: DataFrame) -> DataFrame:
-    """Orders referenced by lines but missing from the headers (the lines revenue drops)."""
+    """Orders referenced by lines but missing from the headers (the lines revenue drops).
+
+    Distinct vouchers and merchants of one order are small sets, counted with
+    ``collect_set`` instead of two distinct aggregates (which would copy every row).
+    """
     return (
         order_line.join(order_header.select("orderid"), "orderid", "left_anti")
         .groupBy(F.col("orderid").alias("order_id"))
         .agg(
             F.count(F.lit(1)).alias("line_rows"),
-            F.countDistinct("orderlineid").alias("vouchers"),
-            F.countDistinct("merchantid").alias("merchants"),
+            F.size(F.collect_set("orderlineid")).cast("bigint").alias("vouchers"),
+            F.size(F.collect_set("merchantid")).cast("bigint").alias("merchants"),
         )
     )
 
@@ -184,8 +188,8 @@ def transaction_mart_fanout(mart: DataFrame, revenue: DataFrame) -> DataFrame:
         mart.groupBy("voucher_id")
         .agg(
             F.count(F.lit(1)).alias("mart_rows"),
-            F.countDistinct("transaction_status").alias("outcomes"),
-            F.countDistinct("payment_gateway").alias("gateways"),
+            F.size(F.collect_set("transaction_status")).cast("bigint").alias("outcomes"),
+            F.size(F.collect_set("payment_gateway")).cast("bigint").alias("gateways"),
             (
                 F.coalesce(F.max(status == "FAILED"), F.lit(False))
                 & F.coalesce(F.max(status == "SUCCESSFUL"), F.lit(False))
