@@ -76,7 +76,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         nxt = cut_lineage(_small_star(_large_star(current)))
         changed = _edges_differ(nxt, current)
         current = nxt
-        if changed == 0:
+        if not changed:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
@@ -87,6 +87,21 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     )
 
 
+def _contract_hubs(edges: DataFrame) -> DataFrame:
+    """Replace each hub by a star on its smallest outlet: outlet -> hub minimum.
+
+    Outlets sharing a hub end up one edge apart, so the iteration starts close to its
+    result. The per-hub minimum is aggregated map-side; every outlet keeps an edge to
+    itself so outlets of a single hub stay in the node set.
+    """
+    hub_min = edges.groupBy(F.col("b").alias("hub")).agg(F.min("a").alias("m"))
+    return (
+        edges.join(hub_min, edges["b"] == hub_min["hub"])
+        .select(F.col("a"), F.col("m").alias("b"))
+        .distinct()
+    )
+
+
 def merchant_account_groups(mapping: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Per outlet: its group (smallest outlet id text of its component) and group size."""
     links = deal_mapping_links(mapping).where(F.col("merchant_id").isNotNull())
@@ -98,7 +113,7 @@ def merchant_account_groups(mapping: DataFrame, max_rounds: int = 100) -> DataFr
             outlet.alias("a"), F.concat(F.lit(prefix), F.col(col)).alias("b")
         )
         edges = part if edges is None else edges.unionByName(part)
-    labels = connected_components(edges.distinct(), max_rounds).where(
+    labels = connected_components(_contract_hubs(edges.distinct()), max_rounds).where(
         F.col("node").startswith(OUTLET)
     )
     strip = len(OUTLET) + 1
