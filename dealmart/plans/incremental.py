@@ -30,8 +30,8 @@ PARTITION = "order_date"
 
 
 def build_voucher_table(order_header: DataFrame, order_line: DataFrame, path: str) -> None:
-    """Write the full voucher table partitioned by local order date."""
-    tx.order_line_revenue(order_header, order_line).write.mode("overwrite").partitionBy(
+    """Write the full voucher table, partitioned by local order date, to a new path."""
+    tx.order_line_revenue(order_header, order_line).write.mode("errorifexists").partitionBy(
         PARTITION
     ).parquet(path)
 
