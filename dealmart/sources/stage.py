@@ -1,7 +1,7 @@
 """Stored reporting tables: whole-table replacement, partition overwrite and keyed merge.
 
 Whole-table replacement never overwrites in place. Each replacement writes a new
-version folder ``<location>/<table>/v<epoch ms>-<id>``; Spark's job commit writes the
+version folder ``<location>/<table>/v<epoch ns>-<id>``; Spark's job commit writes the
 ``_SUCCESS`` marker only after every file is in place, and readers resolve the newest
 version that has the marker. A failed or interrupted write therefore leaves the
 previous version current and complete, and a rerun simply writes a newer version.
@@ -63,7 +63,7 @@ def replace_table(df: DataFrame, location: str, table: str) -> str:
 
     Readers see either the previous version or this one, never a partial table.
     """
-    version = f"{location.rstrip('/')}/{table}/v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    version = f"{location.rstrip('/')}/{table}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(version)
     spark = df.sparkSession
     if not path_exists(spark, f"{version}/{SUCCESS_MARKER}"):
@@ -153,6 +153,7 @@ def merge_by_key(
     of hash buckets. Only partitions holding touched keys are read and rewritten, so
     a layout with time locality keeps each merge proportional to recent data.
     Re-applying the same updates gives the same table when ``combine`` is idempotent.
+    One writer per table at a time (a streaming query's micro-batches are sequential).
     """
     data_cols = [c for c in updates.columns if c != PART_COL]
     updates = updates.select(*data_cols)
