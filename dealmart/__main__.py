@@ -3,6 +3,8 @@
     python -m dealmart daily --sources s3://bucket/raw --tables s3://bucket/reporting
     python -m dealmart job transaction_mart --sources /data/raw --out /data/out/transaction_mart
     python -m dealmart list
+    python -m dealmart stream transaction_mart --sources /data/raw --work /data/streams/mart \
+        --every "1 minute"
 
 On a cluster, launch it with spark-submit so the master, executors and
 ``spark.checkpoint.dir`` come from the cluster's configuration.
@@ -16,6 +18,60 @@ import sys
 
 from dealmart.plans import refresh, run
 from dealmart.session import build_session
+from dealmart.sources.tables import Sources
+from dealmart.streaming import jobs as sj
+from dealmart.streaming.sources import stream_source
+
+
+def _start_stream(name: str):
+    """A function (spark, sources, work, trigger) -> StreamingQuery for one streaming job."""
+
+    def start(spark, root, work, trigger):
+        s = Sources(spark, root)
+        paths = {"sink": f"{work}/sink", "store": f"{work}/store", "checkpoint": f"{work}/checkpoint"}
+
+        def lines():
+            return stream_source(spark, root, "order_line")
+
+        def attempts():
+            return stream_source(spark, root, "payment_transaction")
+
+        if name == "voucher_revenue":
+            return sj.start_voucher_revenue(lines(), s.order_header, paths["sink"], paths["checkpoint"], trigger)
+        if name == "order_payment_state":
+            return sj.start_order_payment_state(attempts(), paths["sink"], paths["checkpoint"], trigger=trigger)
+        if name == "daily_billing":
+            return sj.start_daily_billing(
+                lines(), s.order_header, paths["sink"], paths["store"], paths["checkpoint"], trigger
+            )
+        if name == "outlet_snapshot_merge":
+            return sj.start_outlet_snapshot_merge(
+                stream_source(spark, root, "outlets_open_with_deals"), paths["sink"], paths["checkpoint"], trigger
+            )
+        if name == "daily_deal_ratings":
+            return sj.start_daily_deal_ratings(
+                stream_source(spark, root, "ratings_and_reviews"), s.order_header, paths["sink"],
+                paths["store"], paths["checkpoint"], trigger,
+            )
+        return sj.start_transaction_mart(
+            lines(), attempts(), s.order_header, s.order_bom, paths["sink"], paths["store"],
+            paths["checkpoint"], trigger=trigger,
+        )
+
+    return start
+
+
+STREAMS = {
+    name: _start_stream(name)
+    for name in (
+        "voucher_revenue",
+        "order_payment_state",
+        "daily_billing",
+        "outlet_snapshot_merge",
+        "daily_deal_ratings",
+        "transaction_mart",
+    )
+}
 
 
 def _jobs() -> dict:
@@ -37,6 +93,12 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("--sources", required=True)
     job.add_argument("--out", required=True, help="output folder; replaced as a new version")
     sub.add_parser("list", help="list the jobs")
+    stream = sub.add_parser("stream", help="run a streaming job until stopped (or once)")
+    stream.add_argument("name", choices=sorted(STREAMS))
+    stream.add_argument("--sources", required=True, help="folder whose <table>.parquet folders receive new files")
+    stream.add_argument("--work", required=True, help="folder for the sink, stores and checkpoint")
+    stream.add_argument("--every", default="1 minute", help="processing-time trigger interval")
+    stream.add_argument("--once", action="store_true", help="consume what is available, then stop")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -47,6 +109,10 @@ def main(argv: list[str] | None = None) -> int:
         for row in refresh.daily_reporting_run(spark, args.sources, args.tables).collect():
             print(f"{row.table_name}\t{row.row_count}")
         return 0
+    if args.command == "stream":
+        trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
+        STREAMS[args.name](spark, args.sources, args.work.rstrip("/"), trigger).awaitTermination()
+        return 0
     jobs = _jobs()
     if args.name not in jobs:
         parser.error(f"unknown job {args.name}; see `python -m dealmart list`")
