@@ -79,9 +79,17 @@ def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
-def replace_and_read(df: DataFrame, location: str, table: str) -> DataFrame:
-    """Replace the stored table and return a DataFrame over exactly the version written."""
-    return df.sparkSession.read.parquet(replace_table(df, location, table))
+def replace_and_read(df: DataFrame, location: str, table: str, view: bool = True) -> DataFrame:
+    """Replace the stored table and return a DataFrame over exactly the version written.
+
+    With ``view`` the session's temporary view named ``table`` is repointed to the new
+    version once it is committed, so SQL in the session switches over only after a
+    successful write.
+    """
+    stored = df.sparkSession.read.parquet(replace_table(df, location, table))
+    if view:
+        stored.createOrReplaceTempView(table)
+    return stored
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:

@@ -38,6 +38,7 @@ def test_daily_run_counts_match_each_job(spark):
     assert counts == dict(zip(expected.table_name, expected.row_count))
     for name in rf.MERCHANT_TABLES + rf.TRANSACTION_TABLES:
         assert stage.read_table(spark, location, name).count() == counts[name]
+        assert spark.sql(f"SELECT count(*) AS n FROM {name}").first().n == counts[name]
 
 
 def test_rerun_gives_identical_tables(spark):
