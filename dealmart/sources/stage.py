@@ -135,11 +135,14 @@ def _same(left: DataFrame, right: DataFrame, cols: list[str], prefix: str) -> Co
 WRITERS_PER_PARTITION = 8
 
 
-def _clustered(df: DataFrame, key_cols: list[str]) -> DataFrame:
+def _clustered(df: DataFrame, key_cols: list[str], writers: int = WRITERS_PER_PARTITION) -> DataFrame:
     """Rows of one table partition brought to a few tasks before a partitioned write,
     so a folder gets a few files instead of one per task, while one large partition
-    still spreads over ``WRITERS_PER_PARTITION`` tasks (by a hash of the key)."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(WRITERS_PER_PARTITION))
+    still spreads over ``writers`` tasks (by a hash of the key). Tables of aggregates,
+    whose partitions are small, use one writer."""
+    if writers <= 1:
+        return df.repartition(F.col(PART_COL))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(writers))
     return df.repartition(F.col(PART_COL), salt)
 
 
@@ -150,6 +153,7 @@ def merge_by_key(
     key_cols: list[str],
     partition: Column | int = DEFAULT_MERGE_BUCKETS,
     combine=None,
+    writers: int = WRITERS_PER_PARTITION,
 ) -> None:
     """Upsert ``updates`` into the keyed table at ``path``, replacing whole keys.
 
@@ -168,7 +172,7 @@ def merge_by_key(
     layout = _layout(key_cols, partition)
     if not path_exists(spark, path):
         new_rows = combine(updates.limit(0), updates) if combine else updates
-        _clustered(new_rows.select(*data_cols).withColumn(PART_COL, layout), key_cols).write.partitionBy(
+        _clustered(new_rows.select(*data_cols).withColumn(PART_COL, layout), key_cols, writers).write.partitionBy(
             PART_COL
         ).parquet(path)
         return
@@ -182,7 +186,9 @@ def merge_by_key(
     replaced = combine(stored_touched, updates) if combine else updates
     content = cut_lineage(
         _clustered(
-            untouched.unionByName(replaced.select(*data_cols)).withColumn(PART_COL, layout), key_cols
+            untouched.unionByName(replaced.select(*data_cols)).withColumn(PART_COL, layout),
+            key_cols,
+            writers,
         )
     )
     overwrite_partitions(content, path, [PART_COL])

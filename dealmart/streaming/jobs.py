@@ -114,7 +114,12 @@ def start_order_payment_state(
             "used_cash",
         )
         stage.merge_by_key(
-            batch.sparkSession, sink, rows, ["order_id"], stage.id_range("order_id", order_id_range)
+            batch.sparkSession,
+            sink,
+            rows,
+            ["order_id"],
+            stage.id_range("order_id", order_id_range),
+            writers=1,
         )
 
     return _start(state, checkpoint, trigger, "update", foreach=_persisted(upsert))
@@ -169,7 +174,7 @@ def start_daily_billing(
             F.sum("voucher_billing").alias("gross_billing"),
             F.sum("voucher_revenue").alias("gross_revenue"),
         )
-        stage.merge_by_key(spark, sink, totals, keys, by_date)
+        stage.merge_by_key(spark, sink, totals, keys, by_date, writers=1)
 
     return _start(per_voucher, checkpoint, trigger, "update", foreach=_persisted(upsert))
 
@@ -203,6 +208,7 @@ def start_outlet_snapshot_merge(
             batch,
             ["report_date", "deal_id", "merchant_id"],
             F.col("report_date"),
+            writers=1,
         )
 
     return _start(merged, checkpoint, trigger, "update", foreach=_persisted(upsert))
@@ -218,20 +224,33 @@ def start_daily_deal_ratings(
 ) -> StreamingQuery:
     """Keep the daily first-party deal ratings current as reviews stream in.
 
-    Every micro-batch appends its first-party voucher ratings and its external ratings
-    to two stores, then rewrites the result table ``daily_deal_ratings`` under
-    ``location`` as a new committed version. The external-rating exclusion is global
-    (a merchant rated externally late loses its earlier rows; a NULL external id
-    empties the result), so the result is recomputed from the deduplicated stores.
+    Every micro-batch merges its dated voucher ratings into a store partitioned by
+    order date, recomputes the means of only the (date, merchant, deal, source) groups
+    it touched, and upserts them into a table of means; external ratings are appended
+    to their own store. The result table ``daily_deal_ratings`` under ``location`` is
+    then rewritten as a new committed version from the means, applying the external
+    exclusion, which is global (a merchant rated externally late loses its earlier
+    rows; a NULL external id empties the result).
     """
+    keys = ["order_date", "merchant_id", "deal_id", "rating_source"]
+    by_date = F.col("order_date")
+
+    def union_distinct(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.unionByName(new).distinct()
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rt.order_ratings(batch).write.mode("append").parquet(f"{store}/order_ratings")
+        dated = rt.dated_ratings(order_header, rt.order_ratings(batch))
+        stage.merge_by_key(
+            spark, f"{store}/ratings", dated, keys, by_date, combine=union_distinct, writers=1
+        )
+        groups = stage.read_keys(spark, f"{store}/ratings", dated.select(*keys), keys, by_date)
+        means = groups.groupBy(*keys).agg(F.round(F.avg("rating"), 2).alias("avg_rating"))
+        stage.merge_by_key(spark, f"{store}/means", means, keys, by_date, writers=1)
         rt.external_ratings(batch).write.mode("append").parquet(f"{store}/external_ratings")
-        ratings = spark.read.parquet(f"{store}/order_ratings").distinct()
         external = spark.read.parquet(f"{store}/external_ratings").distinct()
-        result = rt.daily_deal_ratings(order_header, ratings, external)
+        current = stage.read_keyed(spark, f"{store}/means").where(F.col("avg_rating").isNotNull())
+        result = rt.exclude_merchants_not_in(current, external).select(*rt.DAILY_COLUMNS)
         stage.replace_table(result, location, "daily_deal_ratings")
 
     return _start(reviews, checkpoint, trigger, "append", foreach=_persisted(refresh))
