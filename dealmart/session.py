@@ -23,6 +23,30 @@ DEFAULT_CONF = {
 }
 
 
+# Target bytes per shuffle partition and per scan split on a cluster: large enough to
+# amortize task overhead, small enough to sort and aggregate in executor memory
+# without heavy spilling.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_conf(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Settings that size partitions for an input of ``input_bytes`` (compressed Parquet).
+
+    Shuffles start with about four partitions per ``target_bytes`` of input (rows widen
+    when decoded and joined) and adaptive execution coalesces them to ``target_bytes``;
+    scans split files at ``target_bytes``. Pass the result as ``conf`` to
+    ``build_session`` (or to spark-submit).
+    """
+    partitions = max(200, min(200_000, 4 * input_bytes // target_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(target_bytes // 4),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_bytes),
+    }
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "dealmart",

@@ -48,3 +48,13 @@ def test_independent_of_partition_count(spark, name):
         results[-1].count()
     a, b = results
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_cluster_conf_scales_with_input():
+    from dealmart.session import cluster_conf
+
+    small, large = cluster_conf(10 * 1024**3), cluster_conf(100 * 1024**4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(large["spark.sql.shuffle.partitions"]) == 200_000 or int(
+        large["spark.sql.shuffle.partitions"]
+    ) == 4 * 100 * 1024**4 // (256 * 1024**2)
