@@ -24,6 +24,8 @@ from dealmart.operators.outlets import _merchant_days
 from dealmart.operators.ratings import order_ratings
 
 HOLDOUT_PERCENT = 20
+# Decoded statuses that count as a refund or cancellation.
+REFUND_STATUSES = (C.ORDER_STATUS[16], C.ORDER_STATUS[17])
 
 
 def split_flag(seed: int, *cols: str):
@@ -107,7 +109,7 @@ def voucher_refund_model(
             F.min("merchant_id").alias("merchant_id"),
             F.min("deal_id").alias("deal_id"),
             F.max("unit_price").alias("unit_price"),
-            F.max(F.coalesce(F.col("order_status").isin("Refunded", "Cancelled"), F.lit(False))).alias("refunded"),
+            F.max(F.coalesce(F.col("order_status").isin(*REFUND_STATUSES), F.lit(False))).alias("refunded"),
         )
         .withColumn("held_out", split_flag(seed, "voucher_id"))
     )
@@ -239,7 +241,7 @@ def merchant_features(revenue: DataFrame, reviews: DataFrame, outlets: DataFrame
     """Per merchant: gross billing, refund rate, first-party mean rating and live days."""
     vouchers = revenue.where(F.col("merchant_id").isNotNull()).groupBy("merchant_id", "voucher_id").agg(
         F.max("gross_billing").alias("vb"),
-        F.max(F.coalesce(F.col("order_status").isin("Refunded", "Cancelled"), F.lit(False))).alias("refund"),
+        F.max(F.coalesce(F.col("order_status").isin(*REFUND_STATUSES), F.lit(False))).alias("refund"),
     )
     sales = vouchers.groupBy("merchant_id").agg(
         F.coalesce(F.sum("vb"), F.lit(0.0)).alias("billing"),
@@ -310,7 +312,7 @@ def merchant_month_history(revenue: DataFrame, reviews: DataFrame, order_header:
     refunds = (
         revenue.where(F.col("merchant_id").isNotNull() & F.col("order_date").isNotNull())
         .groupBy("merchant_id", C.month_start("order_date").alias("month"), "voucher_id")
-        .agg(F.max(F.coalesce(F.col("order_status").isin("Refunded", "Cancelled"), F.lit(False))).alias("r"))
+        .agg(F.max(F.coalesce(F.col("order_status").isin(*REFUND_STATUSES), F.lit(False))).alias("r"))
         .groupBy("merchant_id", "month")
         .agg(F.avg(F.col("r").cast("double")).alias("refund_rate"))
     )
