@@ -1,7 +1,8 @@
 """Jobs runnable from a source root: each function takes (spark, root) and returns a DataFrame.
 
 ``root`` is the folder holding the raw sources as ``<name>.parquet``. Sources are read
-with their declared schemas; nothing is collected to the driver.
+with their declared schemas. No rows pass through the driver; at most a single scalar
+(the latest order date of the day refresh) is fetched to parameterize a job.
 """
 
 from __future__ import annotations
