@@ -4,14 +4,14 @@ Each job is a pure function of DataFrames. Joins are on equal order ids; every j
 ends in a distinct over its output columns, because the sources carry repeated rows
 and the marts keep one row per distinct combination, not per voucher.
 
-Shuffle plan: voucher lines are hash-partitioned by order id once. Every later step
-of the voucher chain (the header join, the cashback join, the payment joins and the
-three distincts, whose keys all include the order id) reuses that partitioning, so
-the line data crosses the network once instead of once per step. Payments are
-partitioned by order id before their distinct for the same reason, and cashback
-totals are aggregated per order with map-side partial sums. An order's lines are
-bounded by its cart, so the order id spreads evenly even when one merchant, deal or
-customer holds a large share of the vouchers.
+Shuffle plan: the header-line join is a sort-merge join on the order id, so voucher
+lines are exchanged once by order id. Every later step of the voucher chain (the
+cashback join, the payment joins and the distincts, whose keys all include the order
+id) reuses that partitioning, so the line data crosses the network once instead of
+once per step. The exchange is an ordinary join exchange, so adaptive execution can
+split an order holding a huge share of the lines (and then adds the one shuffle the
+following distinct needs). Payments are deduplicated with map-side partial
+aggregation before they are shuffled, and cashback totals are partial sums per order.
 """
 
 from __future__ import annotations
@@ -100,7 +100,7 @@ def voucher_lines(order_line: DataFrame) -> DataFrame:
 
 
 def order_line_revenue(
-    order_header: DataFrame, order_line: DataFrame, deduplicate: bool = True
+    order_header: DataFrame, order_line: DataFrame, deduplicate: bool = True, sort_merge: bool = True
 ) -> DataFrame:
     """One row per distinct voucher: local order date, amounts, status, billing and revenue.
 
@@ -109,9 +109,15 @@ def order_line_revenue(
     margin share of the unit price. Exact repeats collapse; a voucher delivered with
     differing rows (a status update) keeps one row per variant. ``deduplicate=False``
     skips the distinct for callers that end in one of their own (a distinct after
-    joins on the order id removes the same repeats).
+    joins on the order id removes the same repeats). ``sort_merge=False`` lets Spark
+    broadcast a small side instead, for callers that join a few orders (one day, one
+    batch) against the whole of the other table.
     """
-    lines = voucher_lines(order_line).repartition("order_id")
+    # Sort-merge join even when the headers are small: its order-id partitioning is what
+    # the distinct and the later joins reuse.
+    lines = voucher_lines(order_line)
+    if sort_merge:
+        lines = lines.hint("merge")
     rows = revenue_rows(order_headers(order_header).join(lines, "order_id", "inner"))
     return rows.distinct() if deduplicate else rows
 
@@ -193,7 +199,6 @@ def tender_payments(payment_transaction: DataFrame, transaction_type: int, flag_
     return (
         reportable_attempts(payment_transaction, transaction_type)
         .withColumnRenamed("payment_flag", flag_name)
-        .repartition("order_id")
         .distinct()
     )
 

@@ -57,7 +57,7 @@ def refresh_voucher_day(
     Lines of that date's orders are found wherever they sit in ``order_line`` (late
     rows included). Returns the stored rows of ``run_date``.
     """
-    rows = tx.order_line_revenue(orders_of_day(order_header, run_date), order_line)
+    rows = tx.order_line_revenue(orders_of_day(order_header, run_date), order_line, sort_merge=False)
     stage.overwrite_partitions(rows.where(F.col(PARTITION) == F.lit(run_date)), path, [PARTITION])
     return read_voucher_table(spark, path).where(F.col(PARTITION) == F.lit(run_date))
 
@@ -70,7 +70,7 @@ def upsert_order_lines(
     order_id_range: int = 1_000_000,
 ) -> None:
     """Merge a batch of order lines into the voucher table at ``path``, keyed by order."""
-    rows = tx.order_line_revenue(order_header, batch)
+    rows = tx.order_line_revenue(order_header, batch, sort_merge=False)
     stage.merge_by_key(
         spark,
         path,

@@ -314,7 +314,7 @@ def start_transaction_mart(
         order_attempts = stage.read_keys(spark, attempts_store, touched, ["orderid"], by_order)
         headers = order_header.join(touched, "orderid", "left_semi")
         bom = order_bom.join(touched, "orderid", "left_semi")
-        revenue = tx.order_line_revenue(headers, order_lines)
+        revenue = tx.order_line_revenue(headers, order_lines, sort_merge=False)
         mart = tx.transaction_mart(
             tx.order_line_cashback(revenue, bom),
             tx.cash_payments(order_attempts),

@@ -23,12 +23,19 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
-def test_voucher_mart_shuffles_each_source_once(no_broadcast):
-    plan = _plan(run.transaction_mart(no_broadcast, data_dir("sf0.001")))
-    exchanges = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
-    # header, lines, cashback partial sums, cash attempts, credit attempts
-    assert len(exchanges) == 5
-    assert set(exchanges) == {"order_id", "orderid"}
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_voucher_mart_shuffles_vouchers_once(spark, broadcast):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    if not broadcast:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(run.transaction_mart(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    # No shuffle keyed by voucher columns: the three distincts reuse the join's partitioning.
+    assert not any("voucher_id" in e for e in exchanges)
+    assert "SortMergeJoin [order_id" in plan
 
 
 def test_outlet_snapshot_shuffled_once(no_broadcast):
