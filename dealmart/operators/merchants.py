@@ -141,11 +141,12 @@ def outlet_daily_status(outlets: DataFrame, daily: DataFrame, external: DataFram
     non-NULL of the first-party and external values. A merchant with several reviewed
     deals that day, or several external ratings, gives several rows per outlet-day.
 
-    The snapshot is partitioned once by (date, merchant): its distinct and the join
-    with the daily means reuse that partitioning. One merchant-day is bounded by the
-    merchant's deals, so the key spreads evenly even for the largest merchant.
+    The snapshot rows join as they are and the final distinct removes repeats, so the
+    snapshot is shuffled once: by all output columns when the rating sides are
+    broadcast (no key can be hot), or in the join exchange otherwise, which adaptive
+    execution splits for a hot merchant.
     """
-    days = outlet_days(outlets)
+    days = outlet_days(outlets, deduplicate=False)
     ext = external.select(
         "merchant_id",
         F.col("rating_source").alias("source_external"),
@@ -166,18 +167,16 @@ def outlet_daily_status(outlets: DataFrame, daily: DataFrame, external: DataFram
     )
 
 
-def outlet_days(outlets: DataFrame) -> DataFrame:
-    """Distinct outlet-days: report date, deal id as text, merchant and live flag."""
-    return (
-        outlets.select(
-            F.col("reporting_date").alias("report_date"),
-            C.id_text("Deal_ID").alias("deal_id"),
-            F.col("Merchant_ID").alias("merchant_id"),
-            C.live_flag("Outlet_live_status").alias("is_live"),
-        )
-        .repartition("report_date", "merchant_id")
-        .distinct()
+def outlet_days(outlets: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """Outlet-days: report date, deal id as text, merchant and live flag (distinct unless
+    ``deduplicate`` is off for a caller that ends in a distinct of its own)."""
+    days = outlets.select(
+        F.col("reporting_date").alias("report_date"),
+        C.id_text("Deal_ID").alias("deal_id"),
+        F.col("Merchant_ID").alias("merchant_id"),
+        C.live_flag("Outlet_live_status").alias("is_live"),
     )
+    return days.distinct() if deduplicate else days
 
 
 def outlet_day_ratings(days: DataFrame, daily: DataFrame) -> DataFrame:

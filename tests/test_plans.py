@@ -43,7 +43,7 @@ def test_outlet_snapshot_shuffled_once(no_broadcast):
     snapshot = [
         line for line in plan.splitlines() if "Exchange" in line and "report_date" in line and "merchant_id" in line
     ]
-    assert len(snapshot) == 2  # the snapshot's own exchange and the daily means side of the join
+    assert len(snapshot) == 2  # the snapshot side and the daily-means side of the sort-merge join
 
 
 def test_filters_reach_the_scan(spark):
