@@ -20,6 +20,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The daily run submits independent table writes from several threads; fair
+    # scheduling lets a short write proceed beside a long one.
+    "spark.scheduler.mode": "FAIR",
 }
 
 
