@@ -76,3 +76,24 @@ def test_sources_read_with_declared_schemas(spark):
     assert s.order_header.schema.simpleString() == ORDER_HEADER.simpleString().replace(
         "struct<", "struct<"
     )
+
+
+def test_integral_columns_widen_to_declared_type(spark):
+    folder = tempfile.mkdtemp(prefix="dealmart-src-")
+    narrow = spark.createDataFrame([(1, 5)], "orderid int, cashbackamount int")
+    narrow.write.parquet(f"{folder}/order_bom.parquet")
+    df = read_source(spark, folder, "order_bom")
+    assert df.dtypes == [("orderid", "bigint"), ("cashbackamount", "bigint")]
+    assert df.collect()[0].cashbackamount == 5
+    text = spark.createDataFrame([(1, "5")], "orderid bigint, cashbackamount string")
+    text.write.parquet(f"{folder}/bad/order_bom.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_source(spark, f"{folder}/bad", "order_bom")
+
+
+def test_work_folders_are_new_under_the_checkpoint_root(spark):
+    from dealmart.session import checkpoint_root, new_work_dir
+
+    root = checkpoint_root(spark)
+    a, b = new_work_dir(spark, "x"), new_work_dir(spark, "x")
+    assert a != b and a.startswith(root) and b.startswith(root)
