@@ -18,7 +18,8 @@ def approx_daily_unique_customers(revenue: DataFrame, lg_config_k: int = 16) ->
 
     Buyers are counted with a HyperLogLog sketch per group (``hll_sketch_agg``); with
     ``lg_config_k`` = 16 the relative standard error is about 0.4%, and small groups
-    are held as exact coupon lists, so counts up to a few hundred come out exact.
+    are held as lists of 26-bit coupons, so small counts come out exact unless two
+    buyers share a coupon (about one chance in a million for ten buyers).
     """
     rows = revenue.where(
         F.col("user_id").isNotNull() & F.col("order_date").isNotNull() & F.col("merchant_id").isNotNull()
