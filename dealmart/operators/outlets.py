@@ -86,6 +86,32 @@ def merchant_live_streaks(outlets: DataFrame) -> DataFrame:
     )
 
 
+def outlet_status_history(outlets: DataFrame) -> DataFrame:
+    """Runs of unchanged live status per deal and outlet, as valid-from / valid-to rows.
+
+    An outlet-day is live when any of its snapshot rows says 'Live Outlet' exactly. A
+    run is a maximal set of consecutive calendar days with the same status; a day the
+    outlet is not listed ends the run. The window holds the days of one deal and
+    outlet, so it stays bounded however large a merchant is.
+    """
+    days = outlets.groupBy(
+        F.col("Deal_ID").alias("deal_id"),
+        F.col("Merchant_ID").alias("merchant_id"),
+        F.col("reporting_date").alias("report_date"),
+    ).agg(F.max(C.live_flag("Outlet_live_status")).alias("is_live"))
+    ordered = Window.partitionBy("deal_id", "merchant_id", "is_live").orderBy("report_date")
+    return (
+        days.withColumn("island", F.date_sub("report_date", F.row_number().over(ordered)))
+        .groupBy("deal_id", "merchant_id", "is_live", "island")
+        .agg(
+            F.min("report_date").alias("valid_from"),
+            F.max("report_date").alias("valid_to"),
+            F.count(F.lit(1)).cast("int").alias("days"),
+        )
+        .select("deal_id", "merchant_id", "is_live", "valid_from", "valid_to", "days")
+    )
+
+
 def city_merchant_coverage(merchant: DataFrame, outlets: DataFrame, order_line: DataFrame) -> DataFrame:
     """Per normalized city: merchants, published, ever live, and with vouchers."""
     ever_live = (
@@ -455,3 +481,18 @@ SELECT k.merchant_id, k.month, coalesce(s.vouchers, 0) AS vouchers, s.gross_bill
 FROM k LEFT JOIN s USING (merchant_id, month) LEFT JOIN ra USING (merchant_id, month)
 LEFT JOIN lv USING (merchant_id, month)
 """)
+
+
+OUTLET_STATUS_HISTORY_SQL = """
+WITH d AS (
+  SELECT Deal_ID AS deal_id, Merchant_ID AS merchant_id, reporting_date AS report_date,
+    CAST(max(CASE WHEN Outlet_live_status = 'Live Outlet' THEN 1 ELSE 0 END) AS INTEGER) AS is_live
+  FROM outlets_open_with_deals GROUP BY ALL),
+g AS (
+  SELECT *, report_date - CAST(row_number() OVER (
+      PARTITION BY deal_id, merchant_id, is_live ORDER BY report_date) AS INTEGER) AS island
+  FROM d)
+SELECT deal_id, merchant_id, is_live, min(report_date) AS valid_from, max(report_date) AS valid_to,
+  CAST(count(*) AS INTEGER) AS days
+FROM g GROUP BY deal_id, merchant_id, is_live, island
+"""

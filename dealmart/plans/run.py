@@ -303,6 +303,10 @@ def merchant_live_streaks(spark: SparkSession, root: str) -> DataFrame:
     return ol.merchant_live_streaks(Sources(spark, root).outlets_open_with_deals)
 
 
+def outlet_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return ol.outlet_status_history(Sources(spark, root).outlets_open_with_deals)
+
+
 def city_merchant_coverage(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
     return ol.city_merchant_coverage(s.merchant, s.outlets_open_with_deals, s.order_line)

@@ -45,6 +45,7 @@ REFERENCE = [
     ("tender_mix_by_platform", pm.TENDER_MIX_BY_PLATFORM_SQL),
     ("merchant_live_days_monthly", ol.MERCHANT_LIVE_DAYS_MONTHLY_SQL),
     ("merchant_live_streaks", ol.MERCHANT_LIVE_STREAKS_SQL),
+    ("outlet_status_history", ol.OUTLET_STATUS_HISTORY_SQL),
     ("city_merchant_coverage", ol.CITY_MERCHANT_COVERAGE_SQL),
     ("rating_coverage_daily", ol.RATING_COVERAGE_DAILY_SQL),
     ("chain_sales_rollup", ol.CHAIN_SALES_ROLLUP_SQL),
