@@ -131,3 +131,22 @@ def test_padded_and_text_ids_do_not_match(spark, day):
     catalog = _run(spark, day, extra_mapping=extra)[0]
     assert catalog.where("deal_id = '400'").count() == 0
     assert catalog.count() == 6
+
+
+def test_outlet_status_history_runs(spark):
+    from dealmart.operators.outlets import outlet_status_history
+
+    d = [dt.date(2017, 1, i) for i in range(1, 8)]
+    # Made-up snapshot: live on days 1-2, a mixed day 3 (counts as live), closed day 4,
+    # not listed day 5, live days 6-7.
+    rows = [
+        (d[0], 100, 1, "Live Outlet"), (d[1], 100, 1, "Live Outlet"), (d[2], 100, 1, "Closed Outlet"),
+        (d[2], 100, 1, "Live Outlet"), (d[3], 100, 1, "Closed Outlet"), (d[5], 100, 1, "Live Outlet"),
+        (d[6], 100, 1, "Live Outlet"), (d[6], 100, 1, "Live Outlet"),
+    ]
+    got = outlet_status_history(spark.createDataFrame(rows, S.OUTLETS_OPEN_WITH_DEALS))
+    expected = pd.DataFrame(
+        [(100, 1, 1, d[0], d[2], 3), (100, 1, 0, d[3], d[3], 1), (100, 1, 1, d[5], d[6], 2)],
+        columns=got.columns,
+    )
+    assert_same_rows(got, expected)
