@@ -53,34 +53,24 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _edges_differ(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two distinct edge sets differ, in one full-outer-join job."""
-    mark_l = left.withColumn("in_left", F.lit(True))
-    mark_r = right.withColumn("in_right", F.lit(True))
-    return (
-        mark_l.join(mark_r, ["a", "b"], "full_outer")
-        .where(F.col("in_left").isNull() | F.col("in_right").isNull())
-        .limit(1)
-        .count()
-        > 0
-    )
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and order-free checksum of a distinct edge set, in one aggregation."""
+    digest = F.xxhash64("a", "b").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(digest)).first())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    ``edges`` has text columns ``a`` and ``b``. Returns (node, component).
+    ``edges`` has columns ``a`` and ``b`` of one type that can be ordered. Returns (node,
+    component); a node whose only edge leads to itself is its own component. Rounds go on
+    until the edge set no longer changes.
     """
-    current = cut_lineage(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct())
-    for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(current)))
-        changed = _edges_differ(nxt, current)
-        current = nxt
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    nodes = _undirected(edges).select(F.col("u").alias("node")).distinct()
+    start = cut_lineage(edges.select("a", "b").distinct())
+    current, before = start.where(F.col("a") != F.col("b")), None
+    while (now := _fingerprint(current)) != before:
+        current, before = cut_lineage(_small_star(_large_star(current))), now
+    nodes = _undirected(start).select(F.col("u").alias("node")).distinct()
     roots = _undirected(current).groupBy(F.col("u").alias("node")).agg(F.min("v").alias("m"))
     return nodes.join(roots, "node", "left").select(
         "node", F.least(F.col("node"), F.coalesce("m", F.col("node"))).alias("component")
@@ -102,7 +92,7 @@ def _contract_hubs(edges: DataFrame) -> DataFrame:
     )
 
 
-def merchant_account_groups(mapping: DataFrame, max_rounds: int = 100) -> DataFrame:
+def merchant_account_groups(mapping: DataFrame) -> DataFrame:
     """Per outlet: its group (smallest outlet id text of its component) and group size."""
     links = deal_mapping_links(mapping).where(F.col("merchant_id").isNotNull())
     outlet = F.concat(F.lit(OUTLET), F.col("merchant_id"))
@@ -113,7 +103,7 @@ def merchant_account_groups(mapping: DataFrame, max_rounds: int = 100) -> DataFr
             outlet.alias("a"), F.concat(F.lit(prefix), F.col(col)).alias("b")
         )
         edges = part if edges is None else edges.unionByName(part)
-    labels = connected_components(_contract_hubs(edges.distinct()), max_rounds).where(
+    labels = connected_components(_contract_hubs(edges.distinct())).where(
         F.col("node").startswith(OUTLET)
     )
     strip = len(OUTLET) + 1
