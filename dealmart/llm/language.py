@@ -121,6 +121,7 @@ def with_language(
     text: str = "text",
     keep: list[str] | None = None,
     size: int = PROFILE_SIZE,
+    prefix: str = "",
 ) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (1: the profiles agree in every rank) to every row."""
     names = list(profiles)
@@ -150,7 +151,7 @@ def with_language(
             pa.array([x[1] for x in found], pa.float64()),
         ]
 
-    return annotate(df, text, keep, FIELDS, kernel)
+    return annotate(df, text, keep, FIELDS, kernel, prefix)
 
 
 def held_out(doc_id: str = "doc_id"):

@@ -111,6 +111,7 @@ def with_quality(
     min_words: int = 50,
     max_removed: float = 0.4,
     unpunctuated: int = 30,
+    prefix: str = "",
 ) -> DataFrame:
     """Add line-first quality counts and the verdict ``kept`` to every row."""
 
@@ -118,7 +119,7 @@ def with_quality(
         parts = [judge(run, min_words, max_removed, unpunctuated) for run in runs(texts)]
         return columns(parts, FIELDS)
 
-    return annotate(df, text, keep, FIELDS, kernel)
+    return annotate(df, text, keep, FIELDS, kernel, prefix)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

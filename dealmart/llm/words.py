@@ -165,14 +165,17 @@ def annotate(
     keep: list[str] | None,
     fields: list[T.StructField],
     kernel: Callable[[pa.Array], list[pa.Array]],
+    prefix: str = "",
 ) -> DataFrame:
     """Add columns that ``kernel`` computes from the text column, one batch at a time.
 
     ``keep`` names the columns passed through (default: all). A kept column that has the
-    name of a new one is replaced by it. There is no shuffle.
+    name of a new one is replaced by it; a ``prefix`` for the new names avoids that. There
+    is no shuffle.
     """
-    new = {f.name for f in fields}
-    kept = [c for c in (df.columns if keep is None else keep) if c not in new]
+    fields = [T.StructField(prefix + f.name, f.dataType) for f in fields]
+    new = {f.name.lower() for f in fields}
+    kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in new]
     schema = T.StructType([*(df.schema[c] for c in kept), *fields])
     narrow = df.select(*[f"`{c}`" for c in kept], df[text].alias("__text"))
 
