@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 
 from dealmart.llm.words import Run, annotate, runs
 
-TABLE_WORDS = 1 << 21
-SLOTS = 1 << 22
+TABLE_WORDS = 1 << 20
+SLOTS = 1 << 21
 
 # Byte classes for splitting words from the marks beside them. Apostrophes stay with
 # their word, because "'s" and the like are tokens of their own.
@@ -158,25 +158,16 @@ class WordTable:
         return self.ids[where], ends[run.word_bounds]
 
 
-_tables: dict[int, WordTable] = {}
-
-
-def word_table(tokenizer_json: str) -> WordTable:
-    """The table of this Python worker, kept from task to task."""
-    key = hash(tokenizer_json)
-    if key not in _tables:
-        _tables.clear()
-        _tables[key] = WordTable(tokenizer_json)
-    return _tables[key]
-
-
 def with_token_ids(
     df: DataFrame, tokenizer_json: str, text: str = "text", keep: list[str] | None = None
 ) -> DataFrame:
     """Add ``token_ids``, the ids of every whole text without special tokens."""
+    tables: list[WordTable] = []  # filled in the task, which has its own copy
 
     def kernel(texts: pa.Array) -> list[pa.Array]:
-        table, ids, bounds, total = word_table(tokenizer_json), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], 0
+        if not tables:
+            tables.append(WordTable(tokenizer_json))
+        table, ids, bounds, total = tables[0], [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], 0
         for run in runs(texts):
             part, ends = table.encode(run)
             ids.append(part)

@@ -1,7 +1,7 @@
 r"""Chat transcripts as training text, checked by reading them back.
 
 A turn is written as ``### role: `` text ``\n</turn>\n``; a conversation is its turns in
-order. The parser below reads that grammar: ``###`` and ``</turn>`` are structure unless a
+order. The parser below reads that grammar: three or more ``#`` and ``</turn>`` are structure unless a
 backslash stands before them, and one backslash before them is dropped. Every turn is
 rendered as it is and parsed again; if the parser does not give back exactly the source,
 as when a text quotes these marks, a backslash is put before each mark in it, which always
@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MARK = r"(###|</turn>)"
+MARK = r"(#{3,}|</turn>)"
 TURN = re.compile(r"### ([^\s:]*): (.*?)\n</turn>\n", re.S)
-BARE_MARK = re.compile(r"(?<!\\)" + MARK)
+BARE_MARK = re.compile(r"(?<![\\#])" + MARK)
 END = "\n</turn>\n"
 
 

@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealmart.llm.words import annotate
+from dealmart.llm.words import annotate, release_memory
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 300
 # Texts of one language are counted together in chunks of about this many characters.
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 19
 FIELDS = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
 
 _letters: list[np.ndarray] = []
@@ -86,7 +86,8 @@ def learn_profiles(
             totals[name] = grams, n
 
         for batch in batches:
-            for name, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for name, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+                value = value.as_py()
                 waiting.setdefault(name, []).append(value)
                 chars[name] = chars.get(name, 0) + len(value)
                 if chars[name] >= CHUNK_CHARS:
@@ -99,6 +100,7 @@ def learn_profiles(
                 [pa.array([name] * len(grams)), pa.array(grams.astype(np.int64)), pa.array(n, pa.int64())],
                 names=["lang", "gram", "n"],
             )
+        release_memory()
 
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(lang, text)
     counts = rows.mapInArrow(count, "lang string, gram long, n long")

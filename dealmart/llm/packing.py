@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealmart.llm.bpe import default_tokenizer, read_tokenizer, word_table
+from dealmart.llm.bpe import WordTable, default_tokenizer, read_tokenizer
 from dealmart.llm.ranks import with_ranks
-from dealmart.llm.words import runs
+from dealmart.llm.words import release_memory, runs
 from dealmart.session import cut_lineage
 
 WINDOW = 4096
@@ -51,7 +51,7 @@ def token_pieces(
     schema += ", token_ids array<int>" if with_ids else ""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_table(tokenizer_json)
+        table = WordTable(tokenizer_json)
         for batch in batches:
             row = 0
             for run in runs(batch.column(1)):
@@ -76,6 +76,8 @@ def token_pieces(
                 names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "token_ids"]
                 yield pa.RecordBatch.from_arrays(columns, names=names[: len(columns)])
                 row += run.n_docs
+        del table
+        release_memory()
 
     return docs.select(doc_id, text).mapInArrow(cut, schema)
 

@@ -10,6 +10,7 @@ per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from functools import cached_property
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 18
 
 _rng = np.random.default_rng(20240229)
 BYTE_CODES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -149,6 +150,13 @@ def repeated(keys: np.ndarray) -> np.ndarray:
     return flags
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; idle Python workers would keep it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def columns(parts: list[list[np.ndarray]], fields: list[T.StructField]) -> list[pa.Array]:
     """Arrow columns for ``fields`` from the arrays that each run of a batch gave."""
     return [
@@ -185,5 +193,6 @@ def annotate(
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[: len(kept)], *columns], names=schema.names
             )
+        release_memory()
 
     return narrow.mapInArrow(run, schema)
