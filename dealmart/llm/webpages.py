@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealmart.session import new_work_dir
+
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*+)>"
@@ -204,7 +206,12 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", keep: l
             texts = [walk(page or "", frozenset(noise or ()))[0] for page, noise in pairs]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.array(texts, pa.string())], names=schema.names)
 
-    joined = hosts.join(style_tree_noise(pages, url, html), "host", "left")
+    # Stored first, so that Spark knows its size: a small table is broadcast, and a large
+    # one joined with splitting of hosts that have very many pages.
+    spark = pages.sparkSession
+    stored = f"{new_work_dir(spark, 'site-noise')}/noise"
+    style_tree_noise(pages, url, html).write.parquet(stored)
+    joined = hosts.join(spark.read.parquet(stored), "host", "left")
     return joined.select(*(f"__{i}" for i in range(len(kept))), "__html", "noise").mapInArrow(run, schema)
 
 
