@@ -48,24 +48,23 @@ def _probability(col: str = "probability"):
 def payment_failure_model(payment_transaction: DataFrame, order_header: DataFrame, seed: int = 17) -> DataFrame:
     """Chance that a gateway payment attempt fails, from gateway, platform, amount and local hour.
 
-    Trains a logistic regression on decided (failed or successful) distinct gateway
-    attempts of the training orders and scores the held-out orders' attempts.
-    Returns the held-out attempts with the observed outcome and the predicted chance.
+    Trains a logistic regression on the decided (failed or successful) distinct gateway
+    attempts of the training orders and scores every gateway attempt, also undecided ones
+    (``failed`` is NULL) and those of unknown orders. ``held_out`` marks the attempts of
+    orders the model never saw.
     """
+    decided = F.col("status").isin(C.FAILED_STATUS, C.SUCCESSFUL_STATUS)
     attempts = (
-        payment_transaction.where(
-            (F.col("transactiontype") == C.CASH_TYPE)
-            & F.col("status").isin(C.FAILED_STATUS, C.SUCCESSFUL_STATUS)
-        )
+        payment_transaction.where(F.col("transactiontype") == C.CASH_TYPE)
         .distinct()
-        .join(order_header.select("orderid", "source", "payable", "totalprice", "createdat"), "orderid")
+        .join(order_header.select("orderid", "source", "payable", "totalprice", "createdat"), "orderid", "left")
         .select(
             F.col("orderid").alias("order_id"),
             F.coalesce(C.decode_gateway("paymentmode"), F.lit("unknown")).alias("payment_gateway"),
             F.coalesce(C.normalized_text("source"), F.lit("unknown")).alias("platform"),
             C.major_units(F.coalesce("payable", "totalprice")).alias("amount"),
             F.coalesce(C.local_hour("createdat"), F.lit(-1)).cast("string").alias("local_hour"),
-            (F.col("status") == C.FAILED_STATUS).cast("double").alias("failed"),
+            F.when(decided, (F.col("status") == C.FAILED_STATUS).cast("double")).alias("failed"),
         )
         .withColumn("log_amount", F.log1p(F.greatest(F.coalesce("amount", F.lit(0.0)), F.lit(0.0))))
         .withColumn("held_out", split_flag(seed, "order_id"))
@@ -78,8 +77,8 @@ def payment_failure_model(payment_transaction: DataFrame, order_header: DataFram
             LogisticRegression(featuresCol="features", labelCol="failed", maxIter=50, regParam=0.01),
         ]
     )
-    model = pipeline.fit(attempts.where(~F.col("held_out")))
-    scored = model.transform(attempts.where(F.col("held_out")))
+    model = pipeline.fit(attempts.where(~F.col("held_out") & F.col("failed").isNotNull()))
+    scored = model.transform(attempts)
     return scored.select(
         "order_id",
         "payment_gateway",
@@ -88,6 +87,7 @@ def payment_failure_model(payment_transaction: DataFrame, order_header: DataFram
         F.col("local_hour").cast("int").alias("local_hour"),
         F.col("failed").cast("boolean").alias("failed"),
         _probability().alias("failure_probability"),
+        "held_out",
     )
 
 
@@ -192,21 +192,26 @@ def daily_deal_sales(revenue: DataFrame) -> DataFrame:
 
 
 def deal_demand_forecast(
-    revenue: DataFrame, horizon_days: int = 14, history_days: int = 28, origin=None
+    revenue: DataFrame, horizon_days: int = 14, half_life_days: int = 14, origin=None
 ) -> DataFrame:
     """Daily voucher forecast per deal for the ``horizon_days`` after the origin date.
 
-    The forecast is the deal's mean daily vouchers over the trailing ``history_days``
-    (days without sales count as zero) times a weekday factor: the deal's share of
-    sales on that weekday over the same window, shrunk towards the all-deal weekday
-    profile. ``origin`` defaults to the last order date in the data.
+    Every deal with a sale up to the origin gets a forecast from its whole history, in
+    which a day's weight halves every ``half_life_days``. It is the deal's weighted mean
+    of daily vouchers (days without sales count as zero) times a weekday factor: the
+    deal's share of sales on that weekday, shrunk towards the all-deal weekday profile. ``origin`` defaults to the last order date in the data.
     """
     daily = daily_deal_sales(revenue)
     last = F.lit(origin) if origin is not None else daily.agg(F.max("order_date")).scalar()
-    window = daily.where(
-        (F.col("order_date") > F.date_sub(last, history_days)) & (F.col("order_date") <= last)
-    ).withColumn("weekday", C.iso_weekday("order_date"))
-    level = window.groupBy("deal_id").agg((F.sum("vouchers") / F.lit(history_days)).alias("level"))
+    fade = 0.5 ** (1 / half_life_days)
+    weight = F.pow(F.lit(fade), F.datediff(last, "order_date"))
+    window = (
+        daily.where(F.col("order_date") <= last)
+        .withColumn("vouchers", F.col("vouchers") * weight)
+        .withColumn("weekday", C.iso_weekday("order_date"))
+    )
+    # The weights of all past days add up to 1 / (1 - fade).
+    level = window.groupBy("deal_id").agg((F.sum("vouchers") * (1 - fade)).alias("level"))
     total = window.agg(F.sum("vouchers")).scalar()
     overall = window.groupBy("weekday").agg((F.sum("vouchers") * 7 / total).alias("overall_factor"))
     by_deal = window.groupBy("deal_id", "weekday").agg(F.sum("vouchers").alias("wd_vouchers"))

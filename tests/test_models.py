@@ -37,8 +37,11 @@ def _log_loss(rows, p_of):
 
 def test_payment_failure_beats_constant_rate(src):
     scored = md.payment_failure_model(src.payment_transaction, src.order_header)
-    rows = [(r.failed, r.failure_probability) for r in scored.collect()]
-    assert rows and all(0.0 <= p <= 1.0 for _, p in rows)
+    everything = scored.collect()
+    gateway = src.payment_transaction.where("transactiontype = 2").distinct().count()
+    assert len(everything) == gateway
+    assert all(0.0 <= r.failure_probability <= 1.0 for r in everything)
+    rows = [(r.failed, r.failure_probability) for r in everything if r.held_out and r.failed is not None]
     rate = sum(1 for f, _ in rows if f) / len(rows)
     assert _log_loss(rows, lambda r: r[1]) <= _log_loss(rows, lambda r: rate) + 0.01
 
@@ -57,6 +60,9 @@ def test_demand_forecast_backtest(revenue):
     origin = last - dt.timedelta(days=14)
     fc = md.deal_demand_forecast(revenue.where(F.col("order_date") <= F.lit(origin)), origin=origin)
     assert fc.where(F.col("forecast_vouchers") < 0).count() == 0
+    # Also deals that have not sold for long get a forecast.
+    past = revenue.where((F.col("order_date") <= F.lit(origin)) & F.col("deal_id").isNotNull())
+    assert fc.select("deal_id").distinct().count() == past.select("deal_id").distinct().count()
     actual = daily.where((F.col("order_date") > F.lit(origin)) & (F.col("order_date") <= F.lit(last)))
     joined = fc.join(
         actual.withColumnRenamed("order_date", "forecast_date"), ["deal_id", "forecast_date"], "left"
