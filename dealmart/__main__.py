@@ -5,6 +5,8 @@
     python -m dealmart list
     python -m dealmart stream transaction_mart --sources /data/raw --work /data/streams/mart \
         --every "1 minute"
+    python -m dealmart refresh-day 2024-05-01 --sources /data/raw --table /data/vouchers_by_day
+    python -m dealmart upsert /data/new_lines.parquet --sources /data/raw --table /data/vouchers
 
 On a cluster, launch it with spark-submit so the master, executors and
 ``spark.checkpoint.dir`` come from the cluster's configuration.
@@ -13,11 +15,13 @@ On a cluster, launch it with spark-submit so the master, executors and
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
-from dealmart.plans import refresh, run
+from dealmart.plans import incremental, refresh, run
 from dealmart.session import build_session
+from dealmart.sources.schemas import ORDER_LINE
 from dealmart.sources.tables import Sources
 from dealmart.streaming import jobs as sj
 from dealmart.streaming.sources import stream_source
@@ -27,7 +31,6 @@ def _start_stream(name: str):
     """A function (spark, sources, work, trigger) -> StreamingQuery for one streaming job."""
 
     def start(spark, root, work, trigger):
-        s = Sources(spark, root)
         paths = {"sink": f"{work}/sink", "store": f"{work}/store", "checkpoint": f"{work}/checkpoint"}
 
         def lines():
@@ -36,13 +39,18 @@ def _start_stream(name: str):
         def attempts():
             return stream_source(spark, root, "payment_transaction")
 
+        def headers():
+            return Sources(spark, root).order_header
+
         if name == "voucher_revenue":
-            return sj.start_voucher_revenue(lines(), s.order_header, paths["sink"], paths["checkpoint"], trigger)
+            return sj.start_voucher_revenue(
+                lines(), headers, paths["sink"], paths["store"], paths["checkpoint"], trigger=trigger
+            )
         if name == "order_payment_state":
             return sj.start_order_payment_state(attempts(), paths["sink"], paths["checkpoint"], trigger=trigger)
         if name == "daily_billing":
             return sj.start_daily_billing(
-                lines(), s.order_header, paths["sink"], paths["store"], paths["checkpoint"], trigger
+                lines(), headers, paths["sink"], paths["store"], paths["checkpoint"], trigger
             )
         if name == "outlet_snapshot_merge":
             return sj.start_outlet_snapshot_merge(
@@ -50,12 +58,12 @@ def _start_stream(name: str):
             )
         if name == "daily_deal_ratings":
             return sj.start_daily_deal_ratings(
-                stream_source(spark, root, "ratings_and_reviews"), s.order_header, paths["sink"],
+                stream_source(spark, root, "ratings_and_reviews"), headers, paths["sink"],
                 paths["store"], paths["checkpoint"], trigger,
             )
         return sj.start_transaction_mart(
-            lines(), attempts(), s.order_header, s.order_bom, paths["sink"], paths["store"],
-            paths["checkpoint"], trigger=trigger,
+            lines(), attempts(), headers, lambda: Sources(spark, root).order_bom, paths["sink"],
+            paths["store"], paths["checkpoint"], trigger=trigger,
         )
 
     return start
@@ -99,6 +107,13 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--work", required=True, help="folder for the sink, stores and checkpoint")
     stream.add_argument("--every", default="1 minute", help="processing-time trigger interval")
     stream.add_argument("--once", action="store_true", help="consume what is available, then stop")
+    day = sub.add_parser("refresh-day", help="recompute one local order date of a stored voucher table")
+    day.add_argument("date", type=dt.date.fromisoformat)
+    upsert = sub.add_parser("upsert", help="merge a file of order lines into a stored voucher table")
+    upsert.add_argument("lines", help="Parquet file or folder of order lines")
+    for command in (day, upsert):
+        command.add_argument("--sources", required=True)
+        command.add_argument("--table", required=True, help="folder of the table; made when missing")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -113,6 +128,14 @@ def main(argv: list[str] | None = None) -> int:
         trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
         STREAMS[args.name](spark, args.sources, args.work.rstrip("/"), trigger).awaitTermination()
         return 0
+    if args.command in ("refresh-day", "upsert"):
+        s = Sources(spark, args.sources)
+        if args.command == "upsert":
+            lines = spark.read.schema(ORDER_LINE).parquet(args.lines)
+            incremental.upsert_order_lines(spark, s.order_header, lines, args.table.rstrip("/"))
+        else:
+            incremental.refresh_voucher_day(spark, s.order_header, s.order_line, args.date, args.table.rstrip("/"))
+        return 0
     jobs = _jobs()
     if args.name not in jobs:
         parser.error(f"unknown job {args.name}; see `python -m dealmart list`")

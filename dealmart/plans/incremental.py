@@ -3,15 +3,13 @@
 Two ways to avoid recomputing the whole history every day:
 
 - ``refresh_voucher_day``: the table is partitioned by local order date; one date is
-  recomputed from all inputs and only that partition is overwritten (dynamic partition
-  overwrite), leaving every other date untouched. The date becomes a range filter on
-  the order creation time, which Parquet row-group statistics prune at the scan.
-- ``upsert_order_lines``: a batch of new or re-delivered order lines replaces the
-  stored rows of every order it touches, in a table partitioned by order-id range;
-  ids rise with arrival, so only the recent ranges and those of late orders are read
-  and rewritten. Because revenue rows are a
-  per-line mapping followed by a distinct, the rows of an order over all lines seen so
-  far are the distinct union of its stored rows and the batch's rows; re-applying a
+  recomputed from all inputs and replaces that partition alone, also where it is empty.
+  The date becomes a range filter on the order creation time, which Parquet row-group
+  statistics prune at the scan.
+- ``upsert_order_lines``: a batch of new or re-delivered order lines joins the lines
+  stored so far, and every order it touches is recomputed from all its lines and its
+  current header. Both tables are partitioned by order-id range; ids rise with arrival,
+  so only recent ranges and those of late orders are read and rewritten. Re-applying a
   batch changes nothing.
 """
 
@@ -30,14 +28,13 @@ PARTITION = "order_date"
 
 
 def build_voucher_table(order_header: DataFrame, order_line: DataFrame, path: str) -> None:
-    """Write the full voucher table, partitioned by local order date, to a new path."""
-    tx.order_line_revenue(order_header, order_line).write.mode("errorifexists").partitionBy(
-        PARTITION
-    ).parquet(path)
+    """Write the full voucher table, partitioned by local order date."""
+    rows = tx.order_line_revenue(order_header, order_line)
+    stage.replace_partitions(rows.sparkSession, path, rows, F.col(PARTITION))
 
 
 def read_voucher_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*tx.REVENUE_COLUMNS)
+    return stage.read_keyed(spark, path).select(*tx.REVENUE_COLUMNS)
 
 
 def orders_of_day(order_header: DataFrame, run_date: dt.date, offset_ms: int = C.LOCAL_OFFSET_MS) -> DataFrame:
@@ -52,13 +49,14 @@ def orders_of_day(order_header: DataFrame, run_date: dt.date, offset_ms: int = C
 def refresh_voucher_day(
     spark: SparkSession, order_header: DataFrame, order_line: DataFrame, run_date: dt.date, path: str
 ) -> DataFrame:
-    """Recompute one local order date of the voucher table and overwrite only its partition.
+    """Recompute one local order date of the voucher table and replace only its partition.
 
     Lines of that date's orders are found wherever they sit in ``order_line`` (late
     rows included). Returns the stored rows of ``run_date``.
     """
     rows = tx.order_line_revenue(orders_of_day(order_header, run_date), order_line, sort_merge=False)
-    stage.overwrite_partitions(rows.where(F.col(PARTITION) == F.lit(run_date)), path, [PARTITION])
+    day = rows.where(F.col(PARTITION) == F.lit(run_date))
+    stage.replace_partitions(spark, path, day, F.col(PARTITION), [str(run_date)])
     return read_voucher_table(spark, path).where(F.col(PARTITION) == F.lit(run_date))
 
 
@@ -70,19 +68,22 @@ def upsert_order_lines(
     order_id_range: int = 1_000_000,
 ) -> None:
     """Merge a batch of order lines into the voucher table at ``path``, keyed by order."""
-    rows = tx.order_line_revenue(order_header, batch, sort_merge=False)
+    lines, by_order = f"{path}/lines", stage.id_range("orderid", order_id_range)
+    stage.merge_by_key(spark, lines, batch, ["orderid"], by_order, stage.union_distinct)
+    orders = batch.select("orderid").distinct()
+    received = stage.read_keys(spark, lines, orders, ["orderid"], by_order)
     stage.merge_by_key(
         spark,
-        path,
-        rows,
+        f"{path}/vouchers",
+        tx.order_line_revenue(order_header, received, sort_merge=False),
         ["order_id"],
         stage.id_range("order_id", order_id_range),
-        combine=lambda stored, new: stored.unionByName(new).distinct(),
+        keys=orders.withColumnRenamed("orderid", "order_id"),
     )
 
 
 def read_upserted_vouchers(spark: SparkSession, path: str) -> DataFrame:
-    return stage.read_keyed(spark, path).select(*tx.REVENUE_COLUMNS)
+    return stage.read_keyed(spark, f"{path}/vouchers").select(*tx.REVENUE_COLUMNS)
 
 
 # Reference SQL (DuckDB): the revenue rows of the latest local order date of the headers.

@@ -396,11 +396,12 @@ def stream_voucher_revenue(spark: SparkSession, root: str) -> DataFrame:
     p = _stream_paths(spark, "stream-voucher-revenue")
     sj.start_voucher_revenue(
         stream_source(spark, root, "order_line"),
-        Sources(spark, root).order_header,
+        lambda: Sources(spark, root).order_header,
         p["sink"],
+        p["store"],
         p["checkpoint"],
     ).awaitTermination()
-    return spark.read.parquet(p["sink"])
+    return read_keyed(spark, p["sink"])
 
 
 def stream_order_payment_state(spark: SparkSession, root: str) -> DataFrame:
@@ -415,7 +416,7 @@ def stream_daily_billing(spark: SparkSession, root: str) -> DataFrame:
     p = _stream_paths(spark, "stream-daily-billing")
     sj.start_daily_billing(
         stream_source(spark, root, "order_line"),
-        Sources(spark, root).order_header,
+        lambda: Sources(spark, root).order_header,
         p["sink"],
         p["store"],
         p["checkpoint"],
@@ -435,7 +436,7 @@ def stream_daily_deal_ratings(spark: SparkSession, root: str) -> DataFrame:
     p = _stream_paths(spark, "stream-daily-deal-ratings")
     sj.start_daily_deal_ratings(
         stream_source(spark, root, "ratings_and_reviews"),
-        Sources(spark, root).order_header,
+        lambda: Sources(spark, root).order_header,
         p["sink"],
         p["store"],
         p["checkpoint"],
@@ -445,12 +446,11 @@ def stream_daily_deal_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_transaction_mart(spark: SparkSession, root: str) -> DataFrame:
     p = _stream_paths(spark, "stream-transaction-mart")
-    s = Sources(spark, root)
     sj.start_transaction_mart(
         stream_source(spark, root, "order_line"),
         stream_source(spark, root, "payment_transaction"),
-        s.order_header,
-        s.order_bom,
+        lambda: Sources(spark, root).order_header,
+        lambda: Sources(spark, root).order_bom,
         p["sink"],
         p["store"],
         p["checkpoint"],

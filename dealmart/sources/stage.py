@@ -5,26 +5,34 @@ version folder ``<location>/<table>/v<epoch ns>-<id>``; Spark's job commit write
 ``_SUCCESS`` marker only after every file is in place, and readers resolve the newest
 version that has the marker. A failed or interrupted write therefore leaves the
 previous version current and complete, and a rerun simply writes a newer version.
-Old versions are left for the storage's retention policy to expire.
 
-Partition overwrite and keyed merge rewrite only the partitions they touch, using
-Spark's dynamic partition overwrite; keyed tables are laid out by a date or an id
-range where the key has one, so new rows touch few partitions. The new partition contents are checkpointed
-first, so the write never reads the files it is replacing.
+Partitioned tables (``replace_partitions``, ``merge_by_key``) are laid out by a date or an
+id range. A change writes the new content of the partitions it touches to a new folder,
+then commits a one-row list of the current folder of every partition, itself a replaced
+table. So a change becomes visible in one step, a stop at any point loses nothing, and
+reads open only the partitions they need. One writer per table at a time.
+
+Superseded files stay for readers until ``KEPT_VERSIONS`` newer versions exist; then the
+process that wrote them removes them. It never removes what another run has written.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from dealmart.session import cut_lineage
+from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
+KEPT_VERSIONS = 10
+
+# Folders written by this process, and those of them that newer versions replaced, by table.
+_written: set[str] = set()
+_superseded: dict[str, list[list[str]]] = {}
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -63,14 +71,32 @@ def replace_table(df: DataFrame, location: str, table: str) -> str:
 
     Readers see either the previous version or this one, never a partial table.
     """
-    version = f"{location.rstrip('/')}/{table}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(version)
     spark = df.sparkSession
+    previous = current_version(spark, location, table)
+    # Later than the current version even where this machine's clock is behind.
+    number = max(time.time_ns(), int(previous.rsplit("/v", 1)[1].split("-")[0]) + 1 if previous else 0)
+    version = f"{location.rstrip('/')}/{table}/v{number:020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(version)
     if not path_exists(spark, f"{version}/{SUCCESS_MARKER}"):
         raise RuntimeError(f"write of {table} finished without a commit marker at {version}")
+    name = version.rsplit("/", 1)[1]
+    _written.add(name)
+    if previous:
+        _supersede(spark, f"{location.rstrip('/')}/{table}", [previous.rsplit("/", 1)[1]])
     return version
 
 
+def _supersede(spark: SparkSession, table: str, folders: list[str]) -> None:
+    """Note replaced folders of ``table``; remove those that enough versions have followed."""
+    generations = _superseded.setdefault(table, [])
+    generations.append([f for f in folders if f in _written])
+    while len(generations) > KEPT_VERSIONS:
+        for folder in generations.pop(0):
+            fs, p = _fs_path(spark, f"{table}/{folder}")
+            fs.delete(p, True)
+            _written.discard(folder)
+
+
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """The current (newest committed) version of a stored table."""
     version = current_version(spark, location, table)
@@ -92,58 +118,67 @@ def replace_and_read(df: DataFrame, location: str, table: str, view: bool = True
     return stored
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` into a partitioned table, replacing only the partitions it holds.
-
-    Partitions absent from ``df`` are left as they are. ``df`` must not read ``path``
-    itself unless it has been checkpointed first.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
-
-def bucket_of(key_cols: list[str], buckets: int) -> Column:
-    """Stable hash bucket of a key: a partition layout for keys without time locality."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets)).cast("int")
-
-
 def id_range(col: str, width: int = 1_000_000) -> Column:
     """Range of an ever-growing id (``width`` ids per range): new rows land in recent ranges."""
     return F.floor(F.col(col) / F.lit(width)).cast("long")
 
 
 PART_COL = "key_part"
-# Hash buckets of keyed tables without a better layout: size so one bucket stays near a
-# few hundred MB.
-DEFAULT_MERGE_BUCKETS = 64
+NO_PART = "none"
 
 
-def _layout(key_cols: list[str], partition: Column | int) -> Column:
-    return bucket_of(key_cols, partition) if isinstance(partition, int) else partition
+def _part(layout: Column) -> Column:
+    return F.coalesce(layout.cast("string"), F.lit(NO_PART))
 
 
-def _same(left: DataFrame, right: DataFrame, cols: list[str], prefix: str) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[f"{prefix}{c}"]) for c in cols])
+def _current_parts(spark: SparkSession, path: str) -> tuple[dict[str, str], StructType | None]:
+    """Folder of every partition, below ``path``, and the columns of the table."""
+    if current_version(spark, path, "parts") is None:
+        return {}, None
+    row = read_table(spark, path, "parts").first()
+    return dict(row["folders"]), StructType.fromJson(json.loads(row["columns"]))
 
 
-# Tasks that write one table partition: a large partition is spread over this many
-# tasks, and a partition folder gets at most this many files per write.
-WRITERS_PER_PARTITION = 8
+def _read_parts(spark: SparkSession, path: str, folders: list[str], schema: StructType) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{path}/{f}" for f in sorted(folders)])
 
 
-def _clustered(df: DataFrame, key_cols: list[str], writers: int = WRITERS_PER_PARTITION) -> DataFrame:
-    """Rows of one table partition brought to a few tasks before a partitioned write,
-    so a folder gets a few files instead of one per task, while one large partition
-    still spreads over ``writers`` tasks (by a hash of the key). Tables of aggregates,
-    whose partitions are small, use one writer."""
-    if writers <= 1:
-        return df.repartition(F.col(PART_COL))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(writers))
-    return df.repartition(F.col(PART_COL), salt)
+def replace_partitions(
+    spark: SparkSession, path: str, rows: DataFrame, layout: Column, parts: list[str] | None = None
+) -> None:
+    """Make ``rows`` the whole content of ``parts``, or of the whole table without ``parts``.
+
+    ``layout`` is a date or a whole number; ``parts`` names its values as text. A named
+    partition without rows is emptied. ``rows`` may read the table itself.
+    """
+    path = path.rstrip("/")
+    current, _ = _current_parts(spark, path)
+    touched = set(current) if parts is None else set(parts)
+    folder = f"data-{uuid.uuid4().hex}"
+    # Spark sizes the files: small partitions are written by one task, large ones by many.
+    spread = rows.withColumn(PART_COL, _part(layout)).hint("rebalance", PART_COL)
+    spread.write.partitionBy(PART_COL).parquet(f"{path}/{folder}")
+    fs, root = _fs_path(spark, f"{path}/{folder}")
+    names = [status.getPath().getName() for status in fs.listStatus(root)]
+    new = {n.split("=", 1)[1]: f"{folder}/{n}" for n in names if n.startswith(f"{PART_COL}=")}
+    _written.update(new.values())
+    if parts is not None and not touched.issuperset(new):
+        raise ValueError(f"rows outside the partitions to replace: {sorted(set(new) - touched)[:5]}")
+    folders = {p: f for p, f in current.items() if p not in touched} | new
+    listing = spark.createDataFrame(
+        [(folders, rows.schema.json())], "folders map<string,string>, columns string"
+    )
+    replace_table(listing.coalesce(1), path, "parts")
+    _supersede(spark, path, [current[p] for p in touched if p in current])
+
+
+def _with_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on all columns of ``keys``; a NULL matches a NULL."""
+    other = keys.select(*[F.col(k).alias(f"__key_{k}") for k in keys.columns])
+    same = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(other[f"__key_{k}"]) for k in keys.columns])
+    return rows.join(other, same, how)
 
 
 def merge_by_key(
@@ -151,74 +186,50 @@ def merge_by_key(
     path: str,
     updates: DataFrame,
     key_cols: list[str],
-    partition: Column | int = DEFAULT_MERGE_BUCKETS,
+    layout: Column,
     combine=None,
-    writers: int = WRITERS_PER_PARTITION,
+    keys: DataFrame | None = None,
 ) -> None:
-    """Upsert ``updates`` into the keyed table at ``path``, replacing whole keys.
-
-    Keys match NULL-safely (a NULL key part is a value of its own). For every key
-    present in ``updates`` the stored rows of that key are replaced by
-    ``combine(stored_rows_of_touched_keys, updates)`` (default: the update rows
-    alone); rows of other keys are untouched. The table is partitioned by
-    ``partition``: a column expression of the key (a date, an id range) or a number
-    of hash buckets. Only partitions holding touched keys are read and rewritten, so
-    a layout with time locality keeps each merge proportional to recent data.
+    """Upsert ``updates`` into the partitioned table at ``path``, replacing whole keys.
+
+    Keys match NULL-safely. The stored rows of every key in ``keys`` (default: those of
+    ``updates``) are replaced by ``combine(their stored rows, updates)`` (default: the
+    updates alone); other keys keep their rows. ``layout`` is the partition of a key, a
+    date or an id range. Only partitions that hold such keys are read and rewritten.
     Re-applying the same updates gives the same table when ``combine`` is idempotent.
-    One writer per table at a time (a streaming query's micro-batches are sequential).
     """
-    data_cols = [c for c in updates.columns if c != PART_COL]
-    updates = updates.select(*data_cols)
-    layout = _layout(key_cols, partition)
-    if not path_exists(spark, path):
-        new_rows = combine(updates.limit(0), updates) if combine else updates
-        _clustered(new_rows.select(*data_cols).withColumn(PART_COL, layout), key_cols, writers).write.partitionBy(
-            PART_COL
-        ).parquet(path)
-        return
-    stored = spark.read.parquet(path)
-    touched_parts = updates.select(layout.alias(f"__p_{PART_COL}")).distinct()
-    in_touched = stored.join(touched_parts, _same(stored, touched_parts, [PART_COL], "__p_"), "left_semi")
-    touched_keys = updates.select(*[F.col(k).alias(f"__key_{k}") for k in key_cols]).distinct()
-    same_key = _same(in_touched, touched_keys, key_cols, "__key_")
-    stored_touched = in_touched.join(touched_keys, same_key, "left_semi").select(*data_cols)
-    untouched = in_touched.join(touched_keys, same_key, "left_anti").select(*data_cols)
-    replaced = combine(stored_touched, updates) if combine else updates
-    content = cut_lineage(
-        _clustered(
-            untouched.unionByName(replaced.select(*data_cols)).withColumn(PART_COL, layout),
-            key_cols,
-            writers,
-        )
-    )
-    overwrite_partitions(content, path, [PART_COL])
+    updates = updates.select(*updates.columns).persist()
+    try:
+        keys = (updates if keys is None else keys).select(*key_cols).distinct()
+        parts = [r[0] for r in keys.select(_part(layout)).distinct().collect()]
+        current, _ = _current_parts(spark, path)
+        stored = _read_parts(spark, path, [current[p] for p in parts if p in current], updates.schema)
+        replaced = combine(_with_keys(stored, keys, "left_semi"), updates) if combine else updates
+        content = _with_keys(stored, keys, "left_anti").unionByName(replaced)
+        replace_partitions(spark, path, content, layout, parts)
+    finally:
+        updates.unpersist()
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """A keyed table without its partition column."""
-    return spark.read.parquet(path).drop(PART_COL)
+def union_distinct(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Combine rule for stores of distinct rows: applying a batch twice changes nothing."""
+    return stored.unionByName(new).distinct()
 
 
-def append_keyed(
-    df: DataFrame, path: str, key_cols: list[str], partition: Column | int = DEFAULT_MERGE_BUCKETS
-) -> None:
-    """Append rows to a table partitioned like ``merge_by_key`` tables."""
-    _clustered(df.withColumn(PART_COL, _layout(key_cols, partition)), key_cols).write.mode("append").partitionBy(
-        PART_COL
-    ).parquet(path)
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a partitioned table."""
+    folders, schema = _current_parts(spark, path)
+    if schema is None:
+        raise FileNotFoundError(f"no committed table at {path}")
+    return _read_parts(spark, path, list(folders.values()), schema)
 
 
 def read_keys(
-    spark: SparkSession,
-    path: str,
-    keys: DataFrame,
-    key_cols: list[str],
-    partition: Column | int = DEFAULT_MERGE_BUCKETS,
+    spark: SparkSession, path: str, keys: DataFrame, key_cols: list[str], layout: Column
 ) -> DataFrame:
-    """Rows of a keyed table whose key is among ``keys``; only their partitions are read."""
-    stored = spark.read.parquet(path)
+    """Rows of a partitioned table whose key is among ``keys``; only their partitions are read."""
+    folders, schema = _current_parts(spark, path)
     wanted = keys.select(*key_cols).distinct()
-    parts = wanted.select(_layout(key_cols, partition).alias(f"__p_{PART_COL}")).distinct()
-    in_parts = stored.join(parts, _same(stored, parts, [PART_COL], "__p_"), "left_semi")
-    renamed = wanted.select(*[F.col(k).alias(f"__key_{k}") for k in key_cols])
-    return in_parts.join(renamed, _same(in_parts, renamed, key_cols, "__key_"), "left_semi").drop(PART_COL)
+    parts = [r[0] for r in wanted.select(_part(layout)).distinct().collect()]
+    stored = _read_parts(spark, path, [folders[p] for p in parts if p in folders], schema)
+    return _with_keys(stored, wanted, "left_semi")

@@ -1,29 +1,25 @@
 """Structured Streaming versions of the incremental jobs.
 
-Each ``start_*`` function takes streaming DataFrames (and static tables where the job
-joins them), starts a streaming query with a checkpoint location and returns it.
-Progress and operator state live in the checkpoint, so a stopped or failed query
-restarts where it left off without losing or repeating rows.
-
-Two patterns are used:
-
-- Built-in stateful operators (stream-static joins, ``dropDuplicates``, streaming
-  aggregations in update mode) whose results are appended to a file sink or merged
-  into a keyed table by ``foreachBatch``.
-- For results that depend on several streams or on a global condition, each micro-
-  batch appends its rows to durable stores laid out by date or order-id range (so
-  new rows touch few partitions) and recomputes only the keys it
-  touched (orders, merchant-days), replacing those keys in the sink. Stores are read
-  back with distinct semantics, so re-running a micro-batch after a failure is
-  harmless. No state is evicted: late rows always update their keys.
+Each ``start_*`` function takes streaming DataFrames, starts a streaming query with a
+checkpoint location and returns it. Progress and operator state live in the checkpoint,
+so a stopped or failed query restarts where it left off without losing or repeating rows.
+
+Every micro-batch updates stored tables partitioned by date or order-id range, so new
+rows touch few partitions. It replaces only the keys it touched, and applying it again
+after a failure changes nothing. No state is evicted: late rows always update their keys.
+
+Tables that a job joins, such as the order headers, are passed as functions that open
+them, because every micro-batch must see the files of its own time. Rows whose order has
+no header yet wait in a table of their own and join a later micro-batch.
 
 State stores should use RocksDB on large inputs
-(``spark.sql.streaming.stateStore.providerClass``), since deduplication state grows
-with the number of distinct rows seen.
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,30 +36,61 @@ AVAILABLE_NOW = {"availableNow": True}
 ORDER_ID_RANGE = 1_000_000
 
 
-def _start(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str, foreach=None, sink=None):
-    writer = (
+def _start(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str, foreach) -> StreamingQuery:
+    return (
         df.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
+        .foreachBatch(_persisted(foreach))
+        .start()
     )
-    if foreach is not None:
-        return writer.foreachBatch(foreach).start()
-    return writer.format("parquet").start(sink)
+
+
+def _and_stored(rows: DataFrame, store: str, table: str) -> DataFrame:
+    """``rows`` and those of a stored table, if there is one, without repeats."""
+    if stage.current_version(rows.sparkSession, store, table):
+        rows = rows.unionByName(stage.read_table(rows.sparkSession, store, table))
+    return rows.distinct()
+
+
+def _dated(rows: DataFrame, headers: DataFrame, order_id: str, store: str) -> tuple[DataFrame, DataFrame]:
+    """New and waiting rows, split into those whose order has a header and the others.
+
+    The caller stores the others as the table ``waiting`` once its results are written.
+    """
+    rows = _and_stored(rows.where(F.col(order_id).isNotNull()), store, "waiting")
+    orders = headers.select(F.col("orderid").alias(order_id))
+    return rows.join(orders, order_id, "left_semi"), rows.join(orders, order_id, "left_anti")
 
 
 def start_voucher_revenue(
-    lines: DataFrame, order_header: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None
+    lines: DataFrame,
+    order_header: Callable[[], DataFrame],
+    sink: str,
+    store: str,
+    checkpoint: str,
+    order_id_range: int = ORDER_ID_RANGE,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append voucher revenue rows to a Parquet sink as order lines stream in.
+    """Add voucher revenue rows to a table keyed by order as order lines stream in.
 
-    Each line joins its order's header (a static table re-read every micro-batch);
-    ``dropDuplicates`` keeps every distinct row seen so far in state, so a row equal
-    to one already emitted is not emitted again, however late it arrives. The file
-    sink commits each micro-batch exactly once.
+    A row equal to one already there is not added again, however late it arrives.
     """
-    joined = tx.order_headers(order_header).join(tx.voucher_lines(lines), "order_id", "inner")
-    rows = tx.revenue_rows(joined).dropDuplicates()
-    return _start(rows, checkpoint, trigger, "append", sink=sink)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        headers = order_header()
+        ready, waiting = _dated(batch, headers, "orderid", store)
+        stage.merge_by_key(
+            batch.sparkSession,
+            sink,
+            tx.order_line_revenue(headers, ready, sort_merge=False),
+            ["order_id"],
+            stage.id_range("order_id", order_id_range),
+            stage.union_distinct,
+        )
+        stage.replace_table(waiting, store, "waiting")
+
+    return _start(lines, checkpoint, trigger, "append", add)
 
 
 def _persisted(fn):
@@ -119,15 +146,14 @@ def start_order_payment_state(
             rows,
             ["order_id"],
             stage.id_range("order_id", order_id_range),
-            writers=1,
         )
 
-    return _start(state, checkpoint, trigger, "update", foreach=_persisted(upsert))
+    return _start(state, checkpoint, trigger, "update", upsert)
 
 
 def start_daily_billing(
     lines: DataFrame,
-    order_header: DataFrame,
+    order_header: Callable[[], DataFrame],
     sink: str,
     store: str,
     checkpoint: str,
@@ -135,48 +161,39 @@ def start_daily_billing(
 ) -> StreamingQuery:
     """Keep billing totals per local date and merchant current as order lines stream in.
 
-    A streaming aggregation keeps each voucher's largest billing and revenue; every
-    micro-batch replaces the changed vouchers in a store partitioned by date,
-    recomputes the totals of the (date, merchant) groups it touched from that store,
-    and replaces those groups in the sink. A voucher delivered several times counts
-    once; late lines update their old date.
+    A store partitioned by date keeps each voucher's largest billing and revenue. Every
+    micro-batch merges its vouchers into it and recomputes the totals of the (date,
+    merchant) groups it touched. A voucher delivered several times counts once.
     """
-    keys = ["order_date", "merchant_id"]
-    joined = tx.order_headers(order_header).join(tx.voucher_lines(lines), "order_id", "inner")
-    per_voucher = (
-        tx.revenue_rows(joined)
-        .groupBy(*keys, "voucher_id")
-        .agg(
-            F.max("gross_billing").alias("voucher_billing"),
-            F.max("gross_revenue").alias("voucher_revenue"),
-        )
-    )
+    keys, by_date = ["order_date", "merchant_id"], F.col("order_date")
 
-    def replace_vouchers(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        same = (
-            stored["order_date"].eqNullSafe(updates["order_date"])
-            & stored["merchant_id"].eqNullSafe(updates["merchant_id"])
-            & stored["voucher_id"].eqNullSafe(updates["voucher_id"])
+    def largest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return (
+            stored.unionByName(new)
+            .groupBy(*keys, "voucher_id")
+            .agg(*(F.max(c).alias(c) for c in ("gross_billing", "gross_revenue")))
         )
-        kept = stored.join(updates, same, "left_anti")
-        return kept.unionByName(updates)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        by_date = F.col("order_date")
-        stage.merge_by_key(spark, store, batch, keys, by_date, combine=replace_vouchers)
-        groups = stage.read_keys(spark, store, batch.select(*keys), keys, by_date)
-        totals = groups.groupBy(*keys).agg(
+        spark, headers = batch.sparkSession, order_header()
+        ready, waiting = _dated(batch, headers, "orderid", store)
+        rows = tx.order_line_revenue(headers, ready, sort_merge=False)
+        rows = rows.select(*keys, "voucher_id", "gross_billing", "gross_revenue").persist()
+        vouchers = f"{store}/vouchers"
+        stage.merge_by_key(spark, vouchers, rows, keys, by_date, largest)
+        totals = stage.read_keys(spark, vouchers, rows, keys, by_date).groupBy(*keys).agg(
             F.count("voucher_id").alias("vouchers"),
             F.count(
-                F.when(F.col("voucher_id").isNotNull() & F.col("voucher_billing").isNotNull(), 1)
+                F.when(F.col("voucher_id").isNotNull() & F.col("gross_billing").isNotNull(), 1)
             ).alias("paid_vouchers"),
-            F.sum("voucher_billing").alias("gross_billing"),
-            F.sum("voucher_revenue").alias("gross_revenue"),
+            F.sum("gross_billing").alias("gross_billing"),
+            F.sum("gross_revenue").alias("gross_revenue"),
         )
-        stage.merge_by_key(spark, sink, totals, keys, by_date, writers=1)
+        stage.merge_by_key(spark, sink, totals, keys, by_date)
+        stage.replace_table(waiting, store, "waiting")
+        rows.unpersist()
 
-    return _start(per_voucher, checkpoint, trigger, "update", foreach=_persisted(upsert))
+    return _start(lines, checkpoint, trigger, "append", upsert)
 
 
 def start_outlet_snapshot_merge(
@@ -208,15 +225,14 @@ def start_outlet_snapshot_merge(
             batch,
             ["report_date", "deal_id", "merchant_id"],
             F.col("report_date"),
-            writers=1,
         )
 
-    return _start(merged, checkpoint, trigger, "update", foreach=_persisted(upsert))
+    return _start(merged, checkpoint, trigger, "update", upsert)
 
 
 def start_daily_deal_ratings(
     reviews: DataFrame,
-    order_header: DataFrame,
+    order_header: Callable[[], DataFrame],
     location: str,
     store: str,
     checkpoint: str,
@@ -226,8 +242,8 @@ def start_daily_deal_ratings(
 
     Every micro-batch merges its dated voucher ratings into a store partitioned by
     order date, recomputes the means of only the (date, merchant, deal, source) groups
-    it touched, and upserts them into a table of means; external ratings are appended
-    to their own store. The result table ``daily_deal_ratings`` under ``location`` is
+    it touched, and upserts them into a table of means; external ratings have a
+    table of their own. The result table ``daily_deal_ratings`` under ``location`` is
     then rewritten as a new committed version from the means, applying the external
     exclusion, which is global (a merchant rated externally late loses its earlier
     rows; a NULL external id empties the result).
@@ -235,25 +251,24 @@ def start_daily_deal_ratings(
     keys = ["order_date", "merchant_id", "deal_id", "rating_source"]
     by_date = F.col("order_date")
 
-    def union_distinct(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).distinct()
-
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        dated = rt.dated_ratings(order_header, rt.order_ratings(batch))
-        stage.merge_by_key(
-            spark, f"{store}/ratings", dated, keys, by_date, combine=union_distinct, writers=1
-        )
-        groups = stage.read_keys(spark, f"{store}/ratings", dated.select(*keys), keys, by_date)
+        spark, headers = batch.sparkSession, order_header()
+        ready, waiting = _dated(rt.order_ratings(batch), headers, "order_id", store)
+        dated = rt.dated_ratings(headers, ready).persist()
+        stage.merge_by_key(spark, f"{store}/ratings", dated, keys, by_date, stage.union_distinct)
+        groups = stage.read_keys(spark, f"{store}/ratings", dated, keys, by_date)
         means = groups.groupBy(*keys).agg(F.round(F.avg("rating"), 2).alias("avg_rating"))
-        stage.merge_by_key(spark, f"{store}/means", means, keys, by_date, writers=1)
-        rt.external_ratings(batch).write.mode("append").parquet(f"{store}/external_ratings")
-        external = spark.read.parquet(f"{store}/external_ratings").distinct()
+        stage.merge_by_key(spark, f"{store}/means", means, keys, by_date)
+        external = _and_stored(rt.external_ratings(batch), store, "external_ratings")
+        stage.replace_table(external, store, "external_ratings")
+        external = stage.read_table(spark, store, "external_ratings")
         current = stage.read_keyed(spark, f"{store}/means").where(F.col("avg_rating").isNotNull())
         result = rt.exclude_merchants_not_in(current, external).select(*rt.DAILY_COLUMNS)
         stage.replace_table(result, location, "daily_deal_ratings")
+        stage.replace_table(waiting, store, "waiting")
+        dated.unpersist()
 
-    return _start(reviews, checkpoint, trigger, "append", foreach=_persisted(refresh))
+    return _start(reviews, checkpoint, trigger, "append", refresh)
 
 
 _LINE_STRUCT = "struct<" + ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in ORDER_LINE.fields) + ">"
@@ -265,8 +280,8 @@ _ATTEMPT_STRUCT = (
 def start_transaction_mart(
     lines: DataFrame,
     attempts: DataFrame,
-    order_header: DataFrame,
-    order_bom: DataFrame,
+    order_header: Callable[[], DataFrame],
+    order_bom: Callable[[], DataFrame],
     sink: str,
     store: str,
     checkpoint: str,
@@ -275,7 +290,7 @@ def start_transaction_mart(
 ) -> StreamingQuery:
     """Keep the final voucher table current as order lines and payment attempts stream in.
 
-    Both streams are merged into one stream of tagged events. Each micro-batch appends
+    Both streams are merged into one stream of tagged events. Each micro-batch adds
     its lines and attempts to stores partitioned by order-id range (the join state of both
     sides, never evicted), recomputes the mart rows of the orders it touched from all
     their lines and attempts so far, and replaces those orders' rows in the sink. A
@@ -300,29 +315,33 @@ def start_transaction_mart(
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         by_order = stage.id_range("orderid", order_id_range)
-        stage.append_keyed(
-            batch.where(F.col("kind") == "line").select("line.*"), lines_store, ["orderid"], by_order
-        )
-        stage.append_keyed(
-            batch.where(F.col("kind") == "attempt").select("attempt.*"),
-            attempts_store,
-            ["orderid"],
-            by_order,
-        )
-        touched = batch.select("orderid").distinct()
+        for kind, path in (("line", lines_store), ("attempt", attempts_store)):
+            rows = batch.where(F.col("kind") == kind).select(f"{kind}.*")
+            stage.merge_by_key(spark, path, rows, ["orderid"], by_order, stage.union_distinct)
+        headers = order_header()
+        touched, waiting = _dated(batch.select("orderid"), headers, "orderid", store)
+        touched = touched.persist()
         order_lines = stage.read_keys(spark, lines_store, touched, ["orderid"], by_order)
         order_attempts = stage.read_keys(spark, attempts_store, touched, ["orderid"], by_order)
-        headers = order_header.join(touched, "orderid", "left_semi")
-        bom = order_bom.join(touched, "orderid", "left_semi")
+        bom = order_bom().join(touched, "orderid", "left_semi")
         revenue = tx.order_line_revenue(headers, order_lines, sort_merge=False)
         mart = tx.transaction_mart(
             tx.order_line_cashback(revenue, bom),
             tx.cash_payments(order_attempts),
             tx.credit_payments(order_attempts),
         )
-        stage.merge_by_key(spark, sink, mart, ["order_id"], stage.id_range("order_id", order_id_range))
+        stage.merge_by_key(
+            spark,
+            sink,
+            mart,
+            ["order_id"],
+            stage.id_range("order_id", order_id_range),
+            keys=touched.withColumnRenamed("orderid", "order_id"),
+        )
+        stage.replace_table(waiting, store, "waiting")
+        touched.unpersist()
 
-    return _start(tagged, checkpoint, trigger, "append", foreach=_persisted(apply))
+    return _start(tagged, checkpoint, trigger, "append", apply)
 
 
 # Reference SQL (DuckDB) of the merged outlet snapshot over the complete table.

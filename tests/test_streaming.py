@@ -42,14 +42,14 @@ def test_voucher_revenue_stream_with_restart(spark):
     parts = _split(s.order_line, f"{work}/parts")
     landing = f"{work}/landing"
     spark.read.parquet(parts[0]).write.parquet(landing)
-    first = sj.start_voucher_revenue(_stream(spark, landing, "order_line"), s.order_header,
-                                     f"{work}/sink", f"{work}/ckpt")
+    first = sj.start_voucher_revenue(_stream(spark, landing, "order_line"), lambda: s.order_header,
+                                     f"{work}/sink", f"{work}/store", f"{work}/ckpt")
     first.awaitTermination()
     for p in parts[1:]:
         spark.read.parquet(p).write.mode("append").parquet(landing)
-    sj.start_voucher_revenue(_stream(spark, landing, "order_line"), s.order_header,
-                             f"{work}/sink", f"{work}/ckpt").awaitTermination()
-    got = spark.read.parquet(f"{work}/sink")
+    sj.start_voucher_revenue(_stream(spark, landing, "order_line"), lambda: s.order_header,
+                             f"{work}/sink", f"{work}/store", f"{work}/ckpt").awaitTermination()
+    got = read_keyed(spark, f"{work}/sink")
     expected = tx.order_line_revenue(s.order_header, s.order_line).toPandas()
     assert_same_rows(got, expected)
 
@@ -72,7 +72,7 @@ def test_daily_billing_stream(spark):
     landing = f"{work}/landing"
     for p in _split(s.order_line, f"{work}/parts"):
         spark.read.parquet(p).write.mode("append").parquet(landing)
-    sj.start_daily_billing(_stream(spark, landing, "order_line"), s.order_header, f"{work}/sink",
+    sj.start_daily_billing(_stream(spark, landing, "order_line"), lambda: s.order_header, f"{work}/sink",
                            f"{work}/store", f"{work}/ckpt").awaitTermination()
     expected = sa.daily_merchant_billing(tx.order_line_revenue(s.order_header, s.order_line)).toPandas()
     assert_same_rows(read_keyed(spark, f"{work}/sink"), expected)
@@ -103,7 +103,7 @@ def test_daily_deal_ratings_stream(spark):
     landing = f"{work}/landing"
     for p in _split(s.ratings_and_reviews, f"{work}/parts"):
         spark.read.parquet(p).write.mode("append").parquet(landing)
-    sj.start_daily_deal_ratings(_stream(spark, landing, "ratings_and_reviews"), s.order_header,
+    sj.start_daily_deal_ratings(_stream(spark, landing, "ratings_and_reviews"), lambda: s.order_header,
                                 f"{work}/sink", f"{work}/store", f"{work}/ckpt").awaitTermination()
     reviews = s.ratings_and_reviews
     expected = rt.daily_deal_ratings(
@@ -125,7 +125,7 @@ def test_transaction_mart_stream_attempts_arrive_late(spark):
     def run():
         sj.start_transaction_mart(
             _stream(spark, lines_in, "order_line"), _stream(spark, attempts_in, "payment_transaction"),
-            s.order_header, s.order_bom, f"{work}/sink", f"{work}/store", f"{work}/ckpt",
+            lambda: s.order_header, lambda: s.order_bom, f"{work}/sink", f"{work}/store", f"{work}/ckpt",
         ).awaitTermination()
 
     run()
@@ -140,3 +140,55 @@ def test_transaction_mart_stream_attempts_arrive_late(spark):
     ).toPandas()
     assert_same_rows(read_keyed(spark, f"{work}/sink").select(*tx.MART_COLUMNS), expected)
 
+
+def test_every_order_of_arrival_gives_the_same_tables(spark):
+    """Headers arrive while the streams run, some after their lines; the first batches hold
+    only attempts, only lines of unknown orders and only external reviews."""
+    s = Sources(spark, data_dir("odd"))
+    work = tempfile.mkdtemp(prefix="dealmart-stream-")
+    late = F.pmod("orderid", F.lit(2)) == 0
+    external = F.coalesce(F.col("source").isin("ZOMATO", "TRIPADVISOR"), F.lit(False))
+    steps = [
+        {"payment_transaction": s.payment_transaction, "order_header": s.order_header.limit(0),
+         "order_line": s.order_line.limit(0), "ratings_and_reviews": s.ratings_and_reviews.where(external)},
+        {"order_line": s.order_line.where(late)},
+        {"order_header": s.order_header.where(~late), "ratings_and_reviews": s.ratings_and_reviews.where(~external)},
+        {"order_header": s.order_header.where(late), "order_line": s.order_line.where(~late)},
+        # A review without vouchers changes no result, but makes a micro-batch.
+        {"ratings_and_reviews": s.ratings_and_reviews.where(~external).limit(1)},
+    ]
+
+    def headers():
+        return spark.read.schema(SOURCE_SCHEMAS["order_header"]).parquet(f"{work}/order_header")
+
+    def stream(name):
+        return spark.readStream.schema(SOURCE_SCHEMAS[name]).parquet(f"{work}/{name}")
+
+    def places(job):
+        return [f"{work}/{job}/{x}" for x in ("sink", "store", "ckpt")]
+
+    for step in steps:
+        for name, rows in step.items():
+            rows.write.mode("append").parquet(f"{work}/{name}")
+        for query in [
+            sj.start_voucher_revenue(stream("order_line"), headers, *places("revenue")),
+            sj.start_daily_billing(stream("order_line"), headers, *places("billing")),
+            sj.start_daily_deal_ratings(stream("ratings_and_reviews"), headers, *places("ratings")),
+            sj.start_transaction_mart(stream("order_line"), stream("payment_transaction"), headers,
+                                      lambda: s.order_bom, *places("mart")),
+        ]:
+            query.awaitTermination()
+    revenue = tx.order_line_revenue(s.order_header, s.order_line)
+    reviews = s.ratings_and_reviews
+    assert_same_rows(read_keyed(spark, f"{work}/revenue/sink"), revenue.toPandas())
+    assert_same_rows(read_keyed(spark, f"{work}/billing/sink"), sa.daily_merchant_billing(revenue).toPandas())
+    assert_same_rows(
+        read_table(spark, f"{work}/ratings/sink", "daily_deal_ratings"),
+        rt.daily_deal_ratings(s.order_header, rt.order_ratings(reviews), rt.external_ratings(reviews)).toPandas(),
+    )
+    assert_same_rows(
+        read_keyed(spark, f"{work}/mart/sink").select(*tx.MART_COLUMNS),
+        tx.transaction_mart_from_sources(
+            s.order_header, s.order_line, s.order_bom, s.payment_transaction
+        ).toPandas(),
+    )
