@@ -67,18 +67,21 @@ def source_intake_validation(sources: dict[str, DataFrame]) -> DataFrame:
 def orphan_order_lines(order_line: DataFrame, order_header: DataFrame) -> DataFrame:
     """Orders referenced by lines but missing from the headers (the lines revenue drops).
 
-    Distinct vouchers and merchants of one order are small sets, counted with
-    ``collect_set`` instead of two distinct aggregates (which would copy every row).
+    A placeholder order id may hold any number of vouchers, so rows are first counted per
+    voucher and per merchant of an order, by many tasks, and those counts then per order.
     """
-    return (
-        order_line.join(order_header.select("orderid"), "orderid", "left_anti")
-        .groupBy(F.col("orderid").alias("order_id"))
-        .agg(
-            F.count(F.lit(1)).alias("line_rows"),
-            F.size(F.collect_set("orderlineid")).cast("bigint").alias("vouchers"),
-            F.size(F.collect_set("merchantid")).cast("bigint").alias("merchants"),
-        )
+    orphans = order_line.join(order_header.select("orderid"), "orderid", "left_anti")
+    order_id = F.col("orderid").alias("order_id")
+    vouchers = (
+        orphans.groupBy(order_id, "orderlineid").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("order_id")
+        .agg(F.sum("n").alias("line_rows"), F.count("orderlineid").alias("vouchers"))
+    )
+    merchants = (
+        orphans.select(order_id, "merchantid").distinct()
+        .groupBy("order_id").agg(F.count("merchantid").alias("merchants"))
     )
+    return vouchers.join(merchants, "order_id")
 
 
 def orders_without_lines(order_header: DataFrame, order_line: DataFrame) -> DataFrame:

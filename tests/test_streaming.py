@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from dealmart.functions import columns as C
 from dealmart.operators import payments as pm
 from dealmart.operators import ratings as rt
 from dealmart.operators import sales as sa
@@ -146,14 +147,18 @@ def test_every_order_of_arrival_gives_the_same_tables(spark):
     only attempts, only lines of unknown orders and only external reviews."""
     s = Sources(spark, data_dir("odd"))
     work = tempfile.mkdtemp(prefix="dealmart-stream-")
+    local = C.local_date("createdat")
+    first_day = s.order_header.select(F.min(local)).first()[0]
+    # Orders of four days; the lines of all others wait for good.
+    known = s.order_header.where(local < F.date_add(F.lit(first_day), 4))
     late = F.pmod("orderid", F.lit(2)) == 0
     external = F.coalesce(F.col("source").isin("ZOMATO", "TRIPADVISOR"), F.lit(False))
     steps = [
-        {"payment_transaction": s.payment_transaction, "order_header": s.order_header.limit(0),
+        {"payment_transaction": s.payment_transaction, "order_header": known.limit(0),
          "order_line": s.order_line.limit(0), "ratings_and_reviews": s.ratings_and_reviews.where(external)},
         {"order_line": s.order_line.where(late)},
-        {"order_header": s.order_header.where(~late), "ratings_and_reviews": s.ratings_and_reviews.where(~external)},
-        {"order_header": s.order_header.where(late), "order_line": s.order_line.where(~late)},
+        {"order_header": known.where(~late), "ratings_and_reviews": s.ratings_and_reviews.where(~external)},
+        {"order_header": known.where(late), "order_line": s.order_line.where(~late)},
         # A review without vouchers changes no result, but makes a micro-batch.
         {"ratings_and_reviews": s.ratings_and_reviews.where(~external).limit(1)},
     ]
@@ -178,17 +183,17 @@ def test_every_order_of_arrival_gives_the_same_tables(spark):
                                       lambda: s.order_bom, *places("mart")),
         ]:
             query.awaitTermination()
-    revenue = tx.order_line_revenue(s.order_header, s.order_line)
+    revenue = tx.order_line_revenue(known, s.order_line)
     reviews = s.ratings_and_reviews
     assert_same_rows(read_keyed(spark, f"{work}/revenue/sink"), revenue.toPandas())
     assert_same_rows(read_keyed(spark, f"{work}/billing/sink"), sa.daily_merchant_billing(revenue).toPandas())
     assert_same_rows(
         read_table(spark, f"{work}/ratings/sink", "daily_deal_ratings"),
-        rt.daily_deal_ratings(s.order_header, rt.order_ratings(reviews), rt.external_ratings(reviews)).toPandas(),
+        rt.daily_deal_ratings(known, rt.order_ratings(reviews), rt.external_ratings(reviews)).toPandas(),
     )
     assert_same_rows(
         read_keyed(spark, f"{work}/mart/sink").select(*tx.MART_COLUMNS),
         tx.transaction_mart_from_sources(
-            s.order_header, s.order_line, s.order_bom, s.payment_transaction
+            known, s.order_line, s.order_bom, s.payment_transaction
         ).toPandas(),
     )
