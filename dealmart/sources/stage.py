@@ -158,7 +158,11 @@ def replace_partitions(
     touched = set(current) if parts is None else set(parts)
     folder = f"data-{uuid.uuid4().hex}"
     # Spark sizes the files: small partitions are written by one task, large ones by many.
-    spread = rows.withColumn(PART_COL, _part(layout)).hint("rebalance", PART_COL)
+    # Micro-batches of streaming aggregations run without adaptive execution, which that
+    # needs; there a partition is written by one task.
+    spread = rows.withColumn(PART_COL, _part(layout))
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    spread = spread.hint("rebalance", PART_COL) if adaptive else spread.repartition(PART_COL)
     spread.write.partitionBy(PART_COL).parquet(f"{path}/{folder}")
     fs, root = _fs_path(spark, f"{path}/{folder}")
     names = [status.getPath().getName() for status in fs.listStatus(root)]
