@@ -1,7 +1,8 @@
 """From a document table to packed training windows, in four stages.
 
 Every stage reads the documents that the stage before it kept and returns those it keeps,
-with unchanged columns; the last returns the packing plan. ``run`` writes each stage's
+with the same columns; only the quality rules change a text, by removing failed lines. The
+last stage returns the packing plan. ``run`` writes each stage's
 result as Parquet to the shared work folder and reads it back, so a lost executor repeats
 part of one stage at most.
 """
@@ -28,8 +29,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the line-first quality rules reject."""
-    return with_quality(docs, prefix=NEW).where(f"{NEW}kept").select(docs.columns)
+    """Drop documents that the line-first quality rules reject, and the failed lines of the others."""
+    others = [c for c in docs.columns if c != "text"]
+    kept = with_quality(docs, keep=others, prefix=NEW).where(f"{NEW}kept")
+    return kept.withColumnRenamed(f"{NEW}clean_text", "text").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ A line that holds a word fails when it
 
 A document is rejected when the failed lines hold more than ``max_removed`` of its word
 characters, or by the base rules: fewer than ``min_words`` words, or more than half of
-its words inside 3-word windows that occur twice or more.
+its words inside 3-word windows that occur twice or more. All counts and both rules read
+the whole text; ``clean_text`` is the text without its failed lines.
 
 Null and empty texts have no words and are rejected. Every repeated row is judged alike.
 """
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -31,6 +33,7 @@ FIELDS = [
     T.StructField("base_failed", T.BooleanType()),
     T.StructField("kept", T.BooleanType()),
 ]
+CLEAN_TEXT = T.StructField("clean_text", T.StringType())
 
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 UPPER = np.isin(np.arange(256), np.arange(ord("A"), ord("Z") + 1))
@@ -51,7 +54,25 @@ def _furniture(data: bytes) -> list[int]:
     return found
 
 
-def judge(run: Run, min_words: int, max_removed: float, unpunctuated: int) -> list[np.ndarray]:
+def without(run: Run, first: np.ndarray, stop: np.ndarray) -> pa.Array:
+    """The texts of a run without the lines [first, stop), which include their line feeds."""
+    change = np.zeros(len(run.data) + 1, np.int8)
+    change[first] += 1
+    change[stop] -= 1
+    keep = np.cumsum(change[:-1], dtype=np.int8) == 0
+    # Where the last line of a text goes, so does the line feed that led to it.
+    ends = stop[np.isin(stop, run.bounds)]
+    ends = ends[run.data[ends - 1] != 0x0A]
+    left = np.flatnonzero(keep)
+    at = np.searchsorted(left, ends)
+    begins = run.bounds[np.searchsorted(run.bounds, ends) - 1]
+    keep[left[at[at > np.searchsorted(left, begins)] - 1]] = False
+    offsets = np.concatenate(([0], np.cumsum(keep)))[run.bounds].astype(np.int32)
+    return pa.StringArray.from_buffers(run.n_docs, pa.py_buffer(offsets), pa.py_buffer(run.data[keep]))
+
+
+def judge(run: Run, min_words: int, max_removed: float, unpunctuated: int) -> tuple[list[np.ndarray], pa.Array]:
+    """The columns of ``FIELDS`` and the clean texts."""
     data, bounds = run.data, run.bounds
     start, end = run.spans
     per_doc = lambda flags: counts_between(flags, bounds[:-1], bounds[1:])
@@ -66,11 +87,11 @@ def judge(run: Run, min_words: int, max_removed: float, unpunctuated: int) -> li
     edges[1:][data == 0x0A] = True
     edges[len(data)] = True
     edges = np.flatnonzero(edges)
-    first, last = edges[:-1], edges[1:].copy()
+    first, stop, last = edges[:-1], edges[1:], edges[1:].copy()
     last -= data[last - 1] == 0x0A if len(last) else 0
     words = np.searchsorted(start, last) - np.searchsorted(start, first)
     full = words > 0
-    first, last, words = first[full], last[full], words[full]
+    first, stop, last, words = first[full], stop[full], last[full], words[full]
     doc = np.searchsorted(bounds, first, "right") - 1
 
     # Equal lines of one document: every one after the first counts.
@@ -101,7 +122,8 @@ def judge(run: Run, min_words: int, max_removed: float, unpunctuated: int) -> li
     base_failed = (n_words < min_words) | (100 * n_repeat > 50 * n_words)
     kept = ~base_failed & (removed <= max_removed * word_chars)
     dup_lines = np.bincount(doc[again], minlength=run.n_docs)
-    return [n_words, word_chars, per_doc(symbols), dup_lines, n_repeat, removed, base_failed, kept]
+    counts = [n_words, word_chars, per_doc(symbols), dup_lines, n_repeat, removed, base_failed, kept]
+    return counts, without(run, first[failed], stop[failed])
 
 
 def with_quality(
@@ -113,15 +135,17 @@ def with_quality(
     unpunctuated: int = 30,
     prefix: str = "",
 ) -> DataFrame:
-    """Add line-first quality counts and the verdict ``kept`` to every row."""
+    """Add line-first quality counts, the verdict ``kept`` and ``clean_text`` to every row."""
 
     def kernel(texts: pa.Array) -> list[pa.Array]:
         parts = [judge(run, min_words, max_removed, unpunctuated) for run in runs(texts)]
-        return columns(parts, FIELDS)
+        clean = pa.concat_arrays([pa.array([], pa.string()), *(p[1] for p in parts)])
+        clean = pc.if_else(texts.is_null(), pa.scalar(None, pa.string()), clean)
+        return [*columns([p[0] for p in parts], FIELDS), clean]
 
-    return annotate(df, text, keep, FIELDS, kernel, prefix)
+    return annotate(df, text, keep, [*FIELDS, CLEAN_TEXT], kernel, prefix)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Quality counts and verdict of every document."""
+    """Quality counts, verdict and clean text of every document."""
     return with_quality(spark.read.parquet(f"{sf_dir}/documents.parquet"), keep=["doc_id"])

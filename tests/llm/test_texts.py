@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from dealmart.llm.bpe import default_tokenizer, read_tokenizer, with_decoded, with_token_ids
 from dealmart.llm.language import learn_profiles, with_language
 from dealmart.llm.packing import fill, pack_documents
@@ -43,6 +44,23 @@ def test_quality_counts_and_verdicts(spark, prose):
     assert kept == [True, False, False, False, True]
 
 
+def test_failed_lines_leave_the_text(spark, prose):
+    good, more = prose(1, 80), prose(2, 40)
+    # Made-up page furniture around the prose.
+    texts = [
+        f"HOME PAGE NEWS\n{good}\n\n# | # |\n{more}\nAll rights reserved", f"{good}\n{good[:90]}é\nWe use cookies\n",
+        f"{good}\n{more}", "# #", "# #\n", None, "",
+    ]
+    docs = frame(spark, texts)
+    found = {r.doc_id: r.clean_text for r in with_quality(docs, keep=["doc_id"]).collect()}
+    assert [found[i] for i in range(len(texts))] == [
+        f"{good}\n\n{more}", f"{good}\n{good[:90]}é\n", texts[2], "", "", None, ""
+    ]
+    stage = corpus_pipeline.keep_good_texts(spark, docs, "")
+    assert stage.columns == docs.columns
+    assert {r.doc_id: r.text for r in stage.collect()} == {i: found[i] for i in range(3)}
+
+
 def brute_groups(texts):
     sets = []
     for t in texts:
