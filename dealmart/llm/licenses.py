@@ -1,4 +1,9 @@
-"""Licences of files: notices compared with templates, then inherited along directories.
+"""Licences of files: texts and notices compared with templates, then inherited along directories.
+
+A licence file is compared as a whole with the full texts in ``license_texts``, as TF-IDF
+vectors with document frequencies over those texts, and gets the nearest one if the cosine
+reaches ``least_whole``. Licences that share most of their words are told apart by their
+titles. Any other file, and a licence file that is no full text, goes by its notice.
 
 A file's notice is made of its lines that speak of a licence or copyright, wherever they
 stand. Notices and templates become sparse TF-IDF vectors, with document frequencies over
@@ -14,24 +19,82 @@ must be unique and not null. Files that nothing covers keep a null licence.
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
+from functools import cache
+from importlib.resources import files as package_files
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Usual wordings of short notices by SPDX identifier.
+# By SPDX identifier: the full text to compare with, and the title that the file must hold.
+# Some licences differ from another one's text in a few clauses and the title only.
+CC = "creative commons attribution{} 4.0 international public license"
+FULL_TEXTS = {
+    "AGPL-3.0": ("GPL-3.0", "gnu affero general public license version 3"),
+    "Apache-2.0": ("Apache-2.0", "apache license version 2.0"),
+    "BSD-2-Clause": ("BSD-2-Clause", ""),
+    "BSD-3-Clause": ("BSD-3-Clause", ""),
+    "CC-BY-4.0": ("CC-BY-SA-4.0", CC.format("")),
+    "CC-BY-NC-4.0": ("CC-BY-SA-4.0", CC.format("-noncommercial")),
+    "CC-BY-NC-ND-4.0": ("CC-BY-SA-4.0", CC.format("-noncommercial-noderivatives")),
+    "CC-BY-NC-SA-4.0": ("CC-BY-SA-4.0", CC.format("-noncommercial-sharealike")),
+    "CC-BY-ND-4.0": ("CC-BY-SA-4.0", CC.format("-noderivatives")),
+    "CC-BY-SA-4.0": ("CC-BY-SA-4.0", CC.format("-sharealike")),
+    "CC0-1.0": ("CC0-1.0", "cc0 1.0 universal"),
+    "GPL-2.0": ("GPL-2.0", "gnu general public license version 2"),
+    "GPL-3.0": ("GPL-3.0", "gnu general public license version 3"),
+    "ISC": ("ISC", ""),
+    "LGPL-2.1": ("LGPL-2.1", "gnu lesser general public license version 2.1"),
+    "LGPL-3.0": ("LGPL-3.0", "gnu lesser general public license version 3"),
+    "MIT": ("MIT", ""),
+    "MPL-2.0": ("MPL-2.0", "mozilla public license version 2.0"),
+}
+
+GNU_HEADER = """it under the terms of the GNU {0}General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+GNU {0}General Public License for more details.
+You should have received a copy of the GNU {0}General Public License
+along with this program. If not, see <https://www.gnu.org/licenses/>."""
+
+# Usual wordings of notices by SPDX identifier: short ones, and the standard file headers.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0",
+        """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+http://www.apache.org/licenses/LICENSE-2.0
+See the License for the specific language governing permissions and
+limitations under the License.""",
+    ],
     "BSD-3-Clause": [
         "BSD 3-Clause License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
     ],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 License"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3"],
-    "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person"],
-    "MPL-2.0": ["Subject to the terms of the Mozilla Public License, v. 2.0"],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3", GNU_HEADER.format("")],
+    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3", GNU_HEADER.format("Lesser ")],
+    "MIT": [
+        "Released under the MIT License",
+        "Permission is hereby granted, free of charge, to any person",
+        """Copyright (c)
+Permission is hereby granted, free of charge, to any person obtaining a copy
+The above copyright notice and this permission notice shall be included in all
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER""",
+    ],
+    "MPL-2.0": [
+        "Subject to the terms of the Mozilla Public License, v. 2.0",
+        """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this""",
+    ],
 }
 NOTICE = r"(?i)licen[sc]e|copyright|permission is hereby granted|redistribution and use"
+HOLDER = re.compile(r"^\W*(?:copyright\b.*(?:\d{4}|\(c\)|©)|\(c\)|©).*$", re.I | re.M)
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)(\.[^/]*)?$"
 
 
@@ -40,6 +103,57 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*)"), F.lit(1))
 
 
+def weights(counts: Counter, frequency: Counter, total: int) -> dict[str, float]:
+    """The TF-IDF vector of a text, of length 1."""
+    w = {t: (1 + math.log(n)) * (1 + math.log((1 + total) / (1 + frequency[t]))) for t, n in counts.items()}
+    length = math.sqrt(sum(x * x for x in w.values()))
+    return {t: x / length for t, x in w.items()}
+
+
+@cache
+def full_text_matcher() -> Callable[[str], tuple[str | None, float]]:
+    """A function that gives the licence whose full text is nearest to a text, and the cosine."""
+    # Without the lines that name the copyright holders.
+    words = lambda text: re.findall(r"[^\W_]+(?:[.-][^\W_]+)*", HOLDER.sub("", text).lower())
+    folder = package_files("dealmart.llm") / "license_texts"
+    names = sorted({name for name, _ in FULL_TEXTS.values()})
+    counts = {name: Counter(words((folder / f"{name}.txt").read_text("utf-8"))) for name in names}
+    frequency = Counter(t for c in counts.values() for t in c)
+    uses = defaultdict(list)
+    for name, c in counts.items():
+        for term, w in weights(c, frequency, len(names)).items():
+            uses[term].append((name, w))
+
+    def match(text: str) -> tuple[str | None, float]:
+        found = words(text)
+        scores = dict.fromkeys(names, 0.0)
+        for term, w in weights(Counter(found), frequency, len(names)).items():
+            for name, x in uses.get(term, ()):
+                scores[name] += w * x
+        line = " ".join(found)
+        titled = [(-round(scores[name], 9), k) for k, (name, title) in FULL_TEXTS.items() if title in line]
+        score, best = min(titled)
+        return best, -score
+
+    return match
+
+
+def match_full_texts(files: DataFrame, path: str, text: str, least: float) -> DataFrame:
+    """(path, license, score) of every licence file that holds the full text of a licence."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        match = full_text_matcher()
+        for batch in batches:
+            found = [(p.as_py(), *match(t.as_py())) for p, t in zip(*batch.columns)]
+            found = [x for x in found if x[2] >= least]
+            types = [pa.string(), pa.string(), pa.float64()]
+            columns = [pa.array([x[i] for x in found], t) for i, t in enumerate(types)]
+            yield pa.RecordBatch.from_arrays(columns, names=["path", "license", "score"])
+
+    own = files.where(F.col(path).rlike(LICENCE_FILE) & F.col(text).rlike(NOTICE))
+    return own.select(path, text).mapInArrow(run, "path string, license string, score double")
+
+
 def match_notices(files: DataFrame, path: str, text: str, least: float, templates: dict[str, list[str]]) -> DataFrame:
     """(path, license, score) of every file whose notice is near enough to a template."""
     spark = files.sparkSession
@@ -88,10 +202,20 @@ def directories(path: Column) -> Column:
 
 
 def scan_licenses(
-    files: DataFrame, path: str = "path", text: str = "text", least: float = 0.5, templates: dict[str, list[str]] = TEMPLATES
+    files: DataFrame,
+    path: str = "path",
+    text: str = "text",
+    least: float = 0.5,
+    templates: dict[str, list[str]] = TEMPLATES,
+    least_whole: float = 0.9,
 ) -> DataFrame:
     """Per file: path, license, score and origin (``notice``, ``directory`` or null)."""
-    own = match_notices(files, path, text, least, templates)
+    whole = match_full_texts(files, path, text, least_whole).withColumn("whole", F.lit(True))
+    notices = match_notices(files, path, text, least, templates).withColumn("whole", F.lit(False))
+    own = (
+        whole.unionByName(notices).groupBy("path")
+        .agg(F.max_by(F.struct("license", "score"), "whole").alias("best")).select("path", "best.*")
+    )
     above = (
         own.where(F.col("path").rlike(LICENCE_FILE))
         .withColumn("directory", F.regexp_replace("path", "(^|/)[^/]*$", ""))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
+from importlib.resources import files
+from textwrap import fill
 
 from dealmart.llm.chat import format_turns, parse, read_back, render
 from dealmart.llm.licenses import scan_licenses
@@ -67,6 +70,26 @@ def test_licences_come_from_notices_and_directories(spark):
     }
 
 
+def test_complete_licence_texts(spark):
+    texts = {k: (files("dealmart.llm") / "license_texts" / f"{k}.txt").read_text("utf-8") for k in ("MIT", "BSD-3-Clause", "Apache-2.0", "GPL-3.0", "CC-BY-SA-4.0")}
+    # Made-up copyright holders; the lines are wrapped anew.
+    filled = {k: f"Copyright (c) 2021 Ann Example and the Sample Project\n{fill(t, 60)}" for k, t in texts.items()}
+    filled["CC-BY-4.0"] = re.sub("Attribution-ShareAlike", "Attribution", texts["CC-BY-SA-4.0"])
+    header = """# Copyright 2020 Ann Example
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#     http://www.apache.org/licenses/LICENSE-2.0
+# See the License for the specific language governing permissions and
+# limitations under the License.
+import os"""
+    rows = [(f"{k}/LICENSE", t) for k, t in filled.items()] + [(f"{k}/src/x.py", "import os") for k in filled]
+    rows += [("free/x.py", header), ("own/LICENSE", "Our licence: ask us first. " + "No other words apply here. " * 30)]
+    found = {r.path: (r.license, r.origin) for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found.pop("free/x.py") == ("Apache-2.0", "notice") and found.pop("own/LICENSE") == (None, None)
+    assert found == {f"{k}/LICENSE": (k, "notice") for k in filled} | {f"{k}/src/x.py": (k, "directory") for k in filled}
+
+
 def test_near_vectors(spark):
     rng = random.Random(1)
     centres = [[rng.gauss(0, 1) for _ in range(16)] for _ in range(60)]
