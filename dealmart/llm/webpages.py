@@ -183,7 +183,7 @@ def style_tree_noise(
         counts = nodes.groupBy("host", "path", column).agg(F.sum("n").alias("n"))
         total = F.sum("n")
         spread = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
-        return counts.groupBy("host", "path").agg(total.alias("pages"), (spread / F.log(total)).alias(column))
+        return counts.groupBy("host", "path").agg(total.alias("pages"), F.try_divide(spread, F.log(total)).alias(column))
 
     merged = entropy("structure").join(entropy("content").drop("pages"), ["host", "path"])
     poor = merged.where((F.col("pages") >= least_pages) & ((F.col("structure") + F.col("content")) / 2 < importance))

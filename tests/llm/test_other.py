@@ -57,6 +57,12 @@ def test_page_text(spark):
     assert (texts[6], texts[7], texts[8]) == ("", "Only", "cut")
 
 
+def test_a_host_with_one_page(spark):
+    rows = [(1, "http://one.example/", "<body><div><p>Only page</p></div></body>")]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in found] == ["Only page"]
+
+
 def test_licences_come_from_notices_and_directories(spark):
     rows = [
         ("r/LICENSE", "Permission is hereby granted, free of charge, to any person"),
