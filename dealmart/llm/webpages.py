@@ -125,8 +125,9 @@ def walk(html: str, noise: frozenset[str] = frozenset()) -> tuple[str, list[tupl
             found = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if found and tag in BLOCKS:
                 close(found)
-            elif found and found == len(stack) - 1:
-                stack.pop()
+            elif found and (found == len(stack) - 1 or stack[found].removed > stack[found - 1].removed):
+                # The end of removed inline content, such as an icon, also ends what was left open in it.
+                del stack[found:]
             continue
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(html, at)
@@ -142,9 +143,9 @@ def walk(html: str, noise: frozenset[str] = frozenset()) -> tuple[str, list[tupl
                     break
                 if stack[i].tag in BLOCKS:
                     break
-        if tag in VOID:
-            continue
         parent, attributes = stack[-1], m[3] or ""
+        if tag in VOID or (attributes.endswith("/") and tag not in BLOCKS):
+            continue
         has_main |= tag in MAIN and not parent.removed
         inside = parent.inside or tag in MAIN
         if tag in BLOCKS:

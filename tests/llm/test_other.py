@@ -14,6 +14,7 @@ from dealmart.llm.licenses import scan_licenses
 from dealmart.llm.neighbours import near_duplicates, recall
 from dealmart.llm.sharding import walk, with_shards
 from dealmart.llm.webpages import extract_text
+from dealmart.llm.webpages import walk as page_text
 
 
 def test_shards_are_even_and_gapless(spark):
@@ -57,6 +58,12 @@ def test_page_text(spark):
     assert (texts[6], texts[7], texts[8]) == ("", "Only", "cut")
 
 
+def test_text_after_icons_and_lists_of_options():
+    assert page_text('<p>See <svg><path d=""/></svg> the rest</p>')[0] == "See the rest"
+    assert page_text('<article><svg><g><path d=""></svg><p>One</p><p>Two</p></article>')[0] == "One\nTwo"
+    assert page_text("<p>Pick <select><option>A<option>B</select> or go on</p><p>Next</p>")[0] == "Pick or go on\nNext"
+
+
 def test_a_host_with_one_page(spark):
     rows = [(1, "http://one.example/", "<body><div><p>Only page</p></div></body>")]
     found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
