@@ -4,10 +4,14 @@ The pages of a site share a template. Their DOMs are merged by host: one node pe
 path, with the child structures (presentation) and texts (content) that the pages show
 there. A node whose structure and text hardly vary from page to page carries no
 information, so its importance, the mean of the two normalized entropies, is low and the
-branch is removed from each page (after Yi, Liu and Li, 2003). Elements whose markup says
-what they are, such as ``nav`` or ``class="ad"``, are removed on any page, and what stands
-inside ``article`` or ``main`` is never judged by how often it repeats: copies of an
-article are still articles. Where a page has such an element, the rest is left out.
+branch is removed from each page (after Yi, Liu and Li, 2003). Pages of a host with equal
+text count once, as copies of an article are still articles. Elements whose markup says
+what they are, such as ``nav`` or ``class="ad"``, are removed on any page.
+
+``article`` and ``main`` mark the main element. A branch around it is judged without it and
+never takes it along, and branches inside are removed only while they hold less than half
+of its text. Beside a main element only branches known to carry information are kept; a
+host with few pages has none.
 
 Text is given block by block: character references decoded, white space made single
 spaces, blocks joined by one line feed. Null and empty pages give empty text. Rows are
@@ -17,7 +21,6 @@ handled one by one, so repeated ones are kept; pages without a url share one tre
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -67,6 +70,8 @@ class Element:
     path: str
     removed: bool
     inside: bool
+    noise: bool = False
+    kept: bool = False
     children: list[str] = field(default_factory=list)
     text: list[str] = field(default_factory=list)
 
@@ -83,32 +88,35 @@ def is_furniture(tag: str, attributes: str, inside: bool) -> bool:
     return False
 
 
-def walk(html: str, noise: frozenset[str] = frozenset()) -> tuple[str, list[tuple[str, int, int]]]:
+def walk(
+    html: str, noise: frozenset[str] = frozenset(), telling: frozenset[str] = frozenset()
+) -> tuple[str, list[tuple[str, bool, int, int]]]:
     """The text of a page without ``noise`` paths, and its open nodes for the style tree.
 
-    An open node is a container outside the main element whose markup does not tell its
-    role: (path, structure hash, text hash).
+    ``telling`` paths are kept beside a main element. An open node is a container whose
+    markup does not tell its role: (path, inside the main element, structure hash, text hash).
     """
     stack = [Element("", "", False, False)]
-    blocks: list[tuple[bool, str]] = []
-    nodes: list[tuple[str, int, int]] = []
+    blocks: list[tuple[Element, str]] = []
+    nodes: list[tuple[str, bool, int, int]] = []
     line: list[str] = []
     has_main = False
 
     def end_block() -> None:
         if line:
             if text := " ".join("".join(line).split()):
-                blocks.append((stack[-1].inside, text))
+                blocks.append((stack[-1], text))
                 for element in stack:
-                    element.text.append(text)
+                    if element.inside == stack[-1].inside:
+                        element.text.append(text)
             line.clear()
 
     def close(to: int) -> None:
         end_block()
         while len(stack) > to:
             e = stack.pop()
-            if e.tag in CONTAINERS and e.text and not e.inside and not e.removed:
-                nodes.append((e.path, crc32(" ".join(e.children).encode()), crc32("\n".join(e.text).encode())))
+            if e.tag in CONTAINERS and e.text and not e.removed:
+                nodes.append((e.path, e.inside, crc32(" ".join(e.children).encode()), crc32("\n".join(e.text).encode())))
 
     def say(text: str) -> None:
         if text and not stack[-1].removed:
@@ -154,41 +162,58 @@ def walk(html: str, noise: frozenset[str] = frozenset()) -> tuple[str, list[tupl
             parent.children.append(tag)
         else:
             path = parent.path
-        removed = parent.removed or is_furniture(tag, attributes, inside) or (not inside and path in noise)
-        stack.append(Element(tag, path, removed, inside))
+        removed = parent.removed or is_furniture(tag, attributes, inside)
+        poor = (parent.noise and parent.inside == inside) or path in noise
+        kept = path in telling if tag in CONTAINERS else parent.kept
+        stack.append(Element(tag, path, removed, inside, poor, kept))
     say(html[at:])
     close(1)
-    return "\n".join(text for inside, text in blocks if inside or not has_main), nodes
+    main = [(e.noise, len(text)) for e, text in blocks if e.inside]
+    whole = 2 * sum(n for poor, n in main if poor) >= sum(n for _, n in main)
+    chosen = lambda e: (whole or not e.noise) if e.inside else not e.noise and (e.kept or not has_main)
+    return "\n".join(text for e, text in blocks if chosen(e)), nodes
 
 
 def style_tree_noise(
     pages: DataFrame, url: str = "url", html: str = "html", least_pages: int = 4, importance: float = 0.3
 ) -> DataFrame:
-    """Per host, the paths whose structure and text say too little: (host, noise)."""
+    """Per host, the paths whose structure and text say too little, and the others outside
+    main elements: (host, noise, telling)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: Counter = Counter()
+            seen: set = set()
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen.update((host, *node) for node in set(walk(page or "")[1]))
-            rows = [(*k, n) for k, n in seen.items()]
-            names, types = ["host", "path", "structure", "content", "n"], [pa.string()] * 2 + [pa.int64()] * 3
+                text, nodes = walk(page or "")
+                seen.update((host, crc32(text.encode("utf-8", "replace")), *node) for node in nodes)
+            rows = list(seen)
+            names = ["host", "page", "path", "inside", "structure", "content"]
+            types = [pa.string(), pa.int64(), pa.string(), pa.bool_(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=names
             )
 
-    nodes = pages.select(host_of(url), html).mapInArrow(count, "host string, path string, structure long, content long, n long")
+    schema = "host string, page long, path string, inside boolean, structure long, content long"
+    nodes = (
+        pages.select(host_of(url), html).mapInArrow(count, schema).distinct()
+        .groupBy("host", "path", "inside", "structure", "content").agg(F.count(F.lit(1)).alias("n"))
+    )
 
     def entropy(column: str) -> DataFrame:
         """0 where all pages show the same, 1 where each shows its own."""
-        counts = nodes.groupBy("host", "path", column).agg(F.sum("n").alias("n"))
+        counts = nodes.groupBy("host", "path", "inside", column).agg(F.sum("n").alias("n"))
         total = F.sum("n")
         spread = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
-        return counts.groupBy("host", "path").agg(total.alias("pages"), F.try_divide(spread, F.log(total)).alias(column))
+        return counts.groupBy("host", "path", "inside").agg(total.alias("pages"), F.try_divide(spread, F.log(total)).alias(column))
 
-    merged = entropy("structure").join(entropy("content").drop("pages"), ["host", "path"])
-    poor = merged.where((F.col("pages") >= least_pages) & ((F.col("structure") + F.col("content")) / 2 < importance))
-    return poor.groupBy("host").agg(F.collect_set("path").alias("noise"))
+    merged = entropy("structure").join(entropy("content").drop("pages"), ["host", "path", "inside"])
+    poor = (F.col("structure") + F.col("content")) / 2 < importance
+    # Articles may share one structure, so inside them the text must repeat as well.
+    poor &= ~F.col("inside") | (F.col("content") < importance)
+    return merged.where(F.col("pages") >= least_pages).groupBy("host").agg(
+        F.collect_set(F.when(poor, F.col("path"))).alias("noise"),
+        F.collect_set(F.when(~poor & ~F.col("inside"), F.col("path"))).alias("telling"),
+    )
 
 
 def host_of(url: str):
@@ -203,8 +228,8 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", keep: l
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch.column(len(kept)).to_pylist(), batch.column(len(kept) + 1).to_pylist())
-            texts = [walk(page or "", frozenset(noise or ()))[0] for page, noise in pairs]
+            rows = zip(*(c.to_pylist() for c in batch.columns[len(kept) :]))
+            texts = [walk(page or "", frozenset(noise or ()), frozenset(telling or ()))[0] for page, noise, telling in rows]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.array(texts, pa.string())], names=schema.names)
 
     # Stored first, so that Spark knows its size: a small table is broadcast, and a large
@@ -213,7 +238,7 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", keep: l
     stored = f"{new_work_dir(spark, 'site-noise')}/noise"
     style_tree_noise(pages, url, html).write.parquet(stored)
     joined = hosts.join(spark.read.parquet(stored), "host", "left")
-    return joined.select(*(f"__{i}" for i in range(len(kept))), "__html", "noise").mapInArrow(run, schema)
+    return joined.select(*(f"__{i}" for i in range(len(kept))), "__html", "noise", "telling").mapInArrow(run, schema)
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -58,6 +58,22 @@ def test_page_text(spark):
     assert (texts[6], texts[7], texts[8]) == ("", "Only", "cut")
 
 
+def test_importance_judges_pages_with_a_main_element(spark):
+    page = (
+        "<body><div id=wrap><div id=top>Welcome</div><div id=lead>Lead {0}</div><article><h1>Title {0}</h1>"
+        "<div><p>{1}</p></div><div id=app><p>Get our app</p></div></article></div>"
+    )
+    same = "One article that half of the pages copy."
+    rows = [(i, f"http://a.example/{i}", page.format(i, same if i % 2 else f"A text of its own, number {i}.")) for i in range(120)]
+    # Copies of one whole page, without a main element.
+    plain = "<body><div id=text><p>{0}</p></div>"
+    rows += [(i, f"http://b.example/{i}", plain.format(same if i < 300 else i)) for i in range(200, 306)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[4] == "Lead 4\nTitle 4\nA text of its own, number 4."
+    assert found[5] == f"Lead 5\nTitle 5\n{same}"
+    assert found[200] == same and found[305] == "305"
+
+
 def test_text_after_icons_and_lists_of_options():
     assert page_text('<p>See <svg><path d=""/></svg> the rest</p>')[0] == "See the rest"
     assert page_text('<article><svg><g><path d=""></svg><p>One</p><p>Two</p></article>')[0] == "One\nTwo"
