@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dealmart.llm.language import UNDETERMINED, learn_profiles, with_language
 from dealmart.llm.packing import pack_documents
-from dealmart.llm.quality import with_quality
+from dealmart.llm.quality import shared_lines, with_quality
 from dealmart.llm.shingles import similar_documents
 from dealmart.session import new_work_dir
 
@@ -31,7 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the line-first quality rules reject, and the failed lines of the others."""
     others = [c for c in docs.columns if c != "text"]
-    kept = with_quality(docs, keep=others, prefix=NEW).where(f"{NEW}kept")
+    kept = with_quality(docs, keep=others, prefix=NEW, boilerplate=shared_lines(docs)).where(f"{NEW}kept")
     return kept.withColumnRenamed(f"{NEW}clean_text", "text").select(docs.columns)
 
 

@@ -12,7 +12,7 @@ import corpus_pipeline
 from dealmart.llm.bpe import default_tokenizer, read_tokenizer, with_decoded, with_token_ids
 from dealmart.llm.language import learn_profiles, with_language
 from dealmart.llm.packing import fill, pack_documents
-from dealmart.llm.quality import with_quality
+from dealmart.llm.quality import shared_lines, with_quality
 from dealmart.llm.shingles import similar_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -61,6 +61,22 @@ def test_failed_lines_leave_the_text(spark, prose):
     assert {r.doc_id: r.text for r in stage.collect()} == {i: found[i] for i in range(3)}
 
 
+def test_menus_and_shared_lines(spark, prose):
+    # Made-up menus, a line that many pages share, and copies of one text.
+    menu = "\n".join(f"{w.strip('.')} page" for w in prose(7, 60).split())
+    shared = "Nos offres par courriel, chaque semaine."
+    copy = "\n".join(prose(90 + i, 18) + "." for i in range(5)) + "\n" + prose(99, 60)
+    texts = [menu, f"A Title\nIts subtitle\n{prose(8, 80)}.\nHome\nAbout us\n\nContact\n{prose(9, 80)}."]
+    texts += [f"{prose(20 + i, 70)}\n{shared}" for i in range(12)] + [copy] * 15
+    texts += [copy.replace(prose(99, 60), " ".join([*prose(99, 60).split()[:i], "edit", *prose(99, 60).split()[i:]])) for i in range(3, 43)]
+    docs = frame(spark, texts)
+    found = {r.doc_id: r for r in with_quality(docs, keep=["doc_id"], boilerplate=shared_lines(docs)).collect()}
+    assert [found[i].kept for i in range(len(texts))] == [False] + [True] * (len(texts) - 1)
+    assert found[1].clean_text == f"A Title\nIts subtitle\n{prose(8, 80)}.\n\n{prose(9, 80)}."
+    assert all(found[2 + i].clean_text == prose(20 + i, 70) for i in range(12))
+    assert all(found[i].clean_text == texts[i] for i in range(14, len(texts)))
+
+
 def brute_groups(texts):
     sets = []
     for t in texts:
