@@ -6,6 +6,8 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -13,7 +15,7 @@ from dealmart.llm.bpe import default_tokenizer, read_tokenizer, with_decoded, wi
 from dealmart.llm.language import learn_profiles, with_language
 from dealmart.llm.packing import fill, pack_documents
 from dealmart.llm.quality import shared_lines, with_quality
-from dealmart.llm.shingles import similar_documents
+from dealmart.llm.shingles import _bucket, similar_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t ", "one", "a\x1fb　c d", "x" * 50_000, "é ́ ß,Σ <|endoftext|>it's 3.5", "\U0001F600!!"]
@@ -106,6 +108,16 @@ def test_similar_documents_match_brute_force(spark, prose):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(texts)
 
 
+def test_a_bucket_of_very_many_sets():
+    n = (1 << 24) + 2
+    ids = np.arange(n, dtype=np.uint64)
+    columns = {"signatures": ids // np.uint64(2), "ids": ids, "needs": np.ones(n, np.int32), "counts": np.ones(n, np.int32)}
+    table = pa.table({"kind": [0], **{k: pa.array([v.tobytes()], pa.large_binary()) for k, v in columns.items()}})
+    value, deleted, owner, found, _ = _bucket(table, np.uint64)
+    assert not deleted.any() and len(found) == n
+    assert (owner == np.arange(n)).all() and (value == columns["signatures"]).all()
+
+
 def test_similar_documents_of_an_empty_table(spark):
     assert similar_documents(frame(spark, ["x"]).where("false")).collect() == []
 
