@@ -23,8 +23,14 @@ NEW = "__stage_"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and texts without a letter."""
-    found = with_language(docs, learn_profiles(docs), prefix=NEW)
+    """Drop documents whose language can't be told: null texts and texts without a letter.
+
+    Documents without any language label teach no profile; then the same texts are dropped.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = with_language(docs, profiles, prefix=NEW)
     return found.where(F.col(f"{NEW}lang_pred") != UNDETERMINED).select(docs.columns)
 
 

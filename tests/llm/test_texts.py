@@ -165,3 +165,10 @@ def test_language_of_held_out_documents(spark):
     odd = with_language(frame(spark, ODD), profiles, keep=["doc_id"]).collect()
     assert [r.lang_pred == "und" for r in sorted(odd)] == [t is None or not re.search(r"[^\W\d_]", t) for t in ODD]
     assert {r.lang_pred for r in with_language(frame(spark, ODD), {}).collect()} == {"und"}
+
+
+def test_documents_without_language_labels_stay(spark):
+    texts = [*ODD, "Ein Satz.", "12 34 !"]
+    docs = frame(spark, texts).selectExpr("doc_id", "text", "cast(null as string) lang", "cast(null as string) source")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {i for i, t in enumerate(texts) if re.search(r"[^\W\d_]", t or "")}
