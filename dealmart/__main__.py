@@ -2,6 +2,7 @@
 
     python -m dealmart daily --sources s3://bucket/raw --tables s3://bucket/reporting
     python -m dealmart job transaction_mart --sources /data/raw --out /data/out/transaction_mart
+    python -m dealmart changes --tables s3://bucket/reporting --out /data/out/changes
     python -m dealmart list
     python -m dealmart stream transaction_mart --sources /data/raw --work /data/streams/mart \
         --every "1 minute"
@@ -22,6 +23,7 @@ import sys
 from dealmart.plans import incremental, refresh, run
 from dealmart.session import build_session
 from dealmart.sources.schemas import ORDER_LINE
+from dealmart.sources.stage import replace_table
 from dealmart.sources.tables import Sources
 from dealmart.streaming import jobs as sj
 from dealmart.streaming.sources import stream_source
@@ -48,6 +50,10 @@ def _start_stream(name: str):
             )
         if name == "order_payment_state":
             return sj.start_order_payment_state(attempts(), paths["sink"], paths["checkpoint"], trigger=trigger)
+        if name == "gateway_health":
+            return sj.start_gateway_health(
+                stream_source(spark, root, "payment_attempt_log"), paths["sink"], paths["checkpoint"], trigger=trigger
+            )
         if name == "daily_billing":
             return sj.start_daily_billing(
                 lines(), headers, paths["sink"], paths["store"], paths["checkpoint"], trigger
@@ -77,6 +83,7 @@ STREAMS = {
         "daily_billing",
         "outlet_snapshot_merge",
         "daily_deal_ratings",
+        "gateway_health",
         "transaction_mart",
     )
 }
@@ -100,6 +107,9 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("name")
     job.add_argument("--sources", required=True)
     job.add_argument("--out", required=True, help="output folder; replaced as a new version")
+    changes = sub.add_parser("changes", help="report what the last refresh changed in the voucher table")
+    changes.add_argument("--tables", required=True, help="folder of the stored reporting tables")
+    changes.add_argument("--out", required=True, help="output folder; replaced as a new version")
     sub.add_parser("list", help="list the jobs")
     stream = sub.add_parser("stream", help="run a streaming job until stopped (or once)")
     stream.add_argument("name", choices=sorted(STREAMS))
@@ -136,14 +146,16 @@ def main(argv: list[str] | None = None) -> int:
         else:
             incremental.refresh_voucher_day(spark, s.order_header, s.order_line, args.date, args.table.rstrip("/"))
         return 0
-    jobs = _jobs()
-    if args.name not in jobs:
-        parser.error(f"unknown job {args.name}; see `python -m dealmart list`")
-    from dealmart.sources.stage import replace_table
-
+    if args.command == "changes":
+        result = refresh.refresh_change_report(spark, args.tables)
+    else:
+        jobs = _jobs()
+        if args.name not in jobs:
+            parser.error(f"unknown job {args.name}; see `python -m dealmart list`")
+        result = jobs[args.name](spark, args.sources)
     out = args.out.rstrip("/")
     location, table = out.rsplit("/", 1) if "/" in out else (".", out)
-    print(replace_table(jobs[args.name](spark, args.sources), location, table))
+    print(replace_table(result, location, table))
     return 0
 
 

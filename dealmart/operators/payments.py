@@ -2,7 +2,8 @@
 daily recovery after failures and the tender mix per platform.
 
 Attempts are deduplicated first (exact repeats count once), then aggregated per order
-or per code with map-side partial aggregation.
+or per code with map-side partial aggregation. The attempt log gives every attempt an id
+and a time; from it come attempt sequences, repeated charges, losses and gateway health.
 """
 
 from __future__ import annotations
@@ -145,6 +146,144 @@ def tender_mix_by_platform(
     )
 
 
+def _attempts_in_order(attempt_log: DataFrame) -> DataFrame:
+    """One row per order with its attempts as an array ordered by time, unknown times last."""
+    attempt = F.struct(
+        F.col("attemptedat").isNull().alias("undated"),
+        "attemptedat",
+        "attemptid",
+        "transactiontype",
+        "paymentflag",
+        "status",
+        C.decode_gateway("paymentmode").alias("gateway"),
+    )
+    return attempt_log.groupBy("orderid").agg(F.sort_array(F.collect_list(attempt)).alias("attempts"))
+
+
+def payment_attempt_sequences(attempt_log: DataFrame) -> DataFrame:
+    """Per order, its attempts in order of time, retries after a failure and gateway switches.
+
+    A retry is an attempt right after a failed one. Unknown gateways count as one gateway.
+    """
+    a = F.col("attempts")
+    before = F.slice(a, F.lit(1), F.size(a) - 1)
+    after = F.slice(a, F.lit(2), F.size(a) - 1)
+    switched = F.zip_with(
+        before,
+        after,
+        lambda x, y: F.when(
+            x["status"] == C.FAILED_STATUS, (~x["gateway"].eqNullSafe(y["gateway"])).cast("int")
+        ),
+    )
+    counted = _attempts_in_order(attempt_log).select(
+        F.col("orderid").alias("order_id"),
+        F.size(a).cast("bigint").alias("attempts"),
+        F.transform(a, lambda x: x["attemptid"]).alias("attempt_ids"),
+        F.filter(switched, lambda x: x.isNotNull()).alias("retries"),
+    )
+    return counted.select(
+        "order_id",
+        "attempts",
+        "attempt_ids",
+        F.size("retries").cast("bigint").alias("retries"),
+        F.size(F.filter("retries", lambda x: x == 1)).cast("bigint").alias("gateway_switches"),
+    ).withColumn("switch_rate", F.when(F.col("retries") > 0, F.col("gateway_switches") / F.col("retries")))
+
+
+def repeated_gateway_charges(attempt_log: DataFrame, order_header: DataFrame) -> DataFrame:
+    """Orders with several successful gateway payments. Every attempt id is a charge of its own."""
+    charges = (
+        attempt_log.where(
+            (F.col("transactiontype") == C.CASH_TYPE)
+            & (F.col("paymentflag") == C.REPORTABLE_FLAG)
+            & (F.col("status") == C.SUCCESSFUL_STATUS)
+        )
+        .groupBy(F.col("orderid").alias("order_id"))
+        .agg(
+            F.count(F.lit(1)).alias("charges"),
+            F.min("attemptedat").alias("first_charge_at"),
+            F.max("attemptedat").alias("last_charge_at"),
+            F.size(F.collect_set(C.decode_gateway("paymentmode"))).cast("bigint").alias("gateways"),
+        )
+        .where("charges > 1")
+    )
+    headers = order_header.select(
+        F.col("orderid").alias("order_id"),
+        F.col("customerid").alias("customer_id"),
+        C.major_units("payable").alias("payable"),
+    )
+    return charges.join(headers, "order_id", "left").select(
+        "order_id", "customer_id", "payable", "charges", "first_charge_at", "last_charge_at", "gateways"
+    )
+
+
+def payment_failure_losses(attempt_log: DataFrame, order_header: DataFrame, order_line: DataFrame) -> DataFrame:
+    """Orders lost to failed payments per month and gateway, and those recovered later.
+
+    A failed order is recovered if its customer later placed an order with one of the same
+    deals and paid it. For that only the latest paid order of each customer and deal matters,
+    so no order is paired with all others of its customer.
+    """
+    failed, paid = F.col("status") == C.FAILED_STATUS, F.col("status") == C.SUCCESSFUL_STATUS
+    last_failure = F.max(
+        F.when(
+            failed,
+            F.struct(
+                F.col("attemptedat").isNull(), "attemptedat", "attemptid", C.decode_gateway("paymentmode").alias("gateway")
+            ),
+        )
+    )
+    attempted = attempt_log.groupBy("orderid").agg(
+        F.coalesce(F.max(paid), F.lit(False)).alias("paid"), last_failure.alias("failure")
+    )
+    orders = attempted.where("paid OR failure IS NOT NULL").join(
+        order_header.select("orderid", "customerid", "createdat", "payable"), "orderid"
+    )
+    deals = (
+        orders.where("customerid IS NOT NULL AND createdat IS NOT NULL")
+        .select("orderid", "customerid", "createdat", "paid")
+        .join(order_line.where("dealid IS NOT NULL").select("orderid", "dealid"), "orderid")
+    )
+    last_paid = deals.where("paid").groupBy("customerid", "dealid").agg(F.max("createdat").alias("last_paid"))
+    recovered = (
+        deals.where("NOT paid")
+        .join(last_paid, ["customerid", "dealid"])
+        .where("last_paid > createdat")
+        .select("orderid", F.lit(True).alias("recovered"))
+        .distinct()
+    )
+    value = C.major_units("payable")
+    return (
+        orders.where("NOT paid")
+        .join(recovered, "orderid", "left")
+        .groupBy(
+            C.month_start(C.local_date("createdat")).alias("month"),
+            F.col("failure.gateway").alias("payment_gateway"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("failed_orders"),
+            F.count("recovered").alias("recovered_orders"),
+            F.coalesce(F.sum(value), F.lit(0.0)).alias("failed_value"),
+            F.coalesce(F.sum(F.when(F.col("recovered").isNull(), value)), F.lit(0.0)).alias("lost_value"),
+        )
+    )
+
+
+def gateway_health(attempt_log: DataFrame, window_ms: int = 900_000) -> DataFrame:
+    """Attempts, failures and successes per gateway and time window of the attempt log."""
+    start = F.col("attemptedat") - F.pmod(F.col("attemptedat"), F.lit(window_ms))
+    return (
+        attempt_log.where("attemptedat IS NOT NULL")
+        .groupBy(start.alias("window_start"), C.decode_gateway("paymentmode").alias("payment_gateway"))
+        .agg(
+            F.count(F.lit(1)).alias("attempts"),
+            _count_status(C.FAILED_STATUS).alias("failed"),
+            _count_status(C.SUCCESSFUL_STATUS).alias("successful"),
+        )
+        .withColumn("failure_rate", F.expr("CASE WHEN failed + successful > 0 THEN failed / (failed + successful) END"))
+    )
+
+
 # Reference SQL (DuckDB) over the source tables.
 
 _TENDER = "CASE transactiontype WHEN 1 THEN 'credit' WHEN 2 THEN 'cash' ELSE 'other' END"
@@ -203,3 +342,49 @@ SELECT platform, tender_mix, count(*) AS orders,
    WHERE o2.platform IS NOT DISTINCT FROM g.platform AND o2.tender_mix = g.tender_mix) AS vouchers
 FROM o g GROUP BY ALL
 """
+
+PAYMENT_ATTEMPT_SEQUENCES_SQL = f"""
+WITH a AS (SELECT orderid, attemptid, status, coalesce({tx.GATEWAY_SQL}, '') AS gateway,
+  row_number() OVER (PARTITION BY orderid ORDER BY attemptedat NULLS LAST, attemptid) AS i
+  FROM payment_attempt_log),
+p AS (SELECT a.*, b.status = 22 AS retry, b.gateway <> a.gateway AS switched
+  FROM a LEFT JOIN a b ON a.orderid = b.orderid AND a.i = b.i + 1)
+SELECT orderid AS order_id, count(*) AS attempts, list(attemptid ORDER BY i) AS attempt_ids,
+  count(*) FILTER (WHERE retry) AS retries, count(*) FILTER (WHERE retry AND switched) AS gateway_switches,
+  CASE WHEN count(*) FILTER (WHERE retry) > 0
+       THEN count(*) FILTER (WHERE retry AND switched) / count(*) FILTER (WHERE retry) END AS switch_rate
+FROM p GROUP BY ALL
+"""
+
+REPEATED_GATEWAY_CHARGES_SQL = f"""
+SELECT p.orderid AS order_id, any_value(customerid) AS customer_id, any_value(payable) / 100 AS payable,
+  count(*) AS charges, min(attemptedat) AS first_charge_at, max(attemptedat) AS last_charge_at,
+  count(DISTINCT {tx.GATEWAY_SQL}) AS gateways
+FROM payment_attempt_log p LEFT JOIN order_header h ON p.orderid = h.orderid
+WHERE transactiontype = 2 AND paymentflag = 2 AND status = 23 GROUP BY p.orderid HAVING count(*) > 1
+"""
+
+PAYMENT_FAILURE_LOSSES_SQL = f"""
+WITH a AS (SELECT orderid, coalesce(bool_or(status = 23), false) AS paid,
+    coalesce(bool_or(status = 22), false) AS failed FROM payment_attempt_log GROUP BY orderid),
+g AS (SELECT orderid, {tx.GATEWAY_SQL} AS gateway FROM payment_attempt_log WHERE status = 22
+  QUALIFY row_number() OVER (PARTITION BY orderid ORDER BY attemptedat DESC NULLS FIRST, attemptid DESC) = 1),
+d AS (SELECT DISTINCT a.orderid, paid, failed, customerid, createdat, dealid
+  FROM a JOIN order_header h ON a.orderid = h.orderid JOIN order_line l ON a.orderid = l.orderid),
+r AS (SELECT DISTINCT x.orderid FROM d x JOIN d y ON x.customerid = y.customerid AND x.dealid = y.dealid
+  AND y.createdat > x.createdat AND y.paid WHERE x.failed AND NOT x.paid)
+SELECT CAST(date_trunc('month', {_LOCAL_DATE}) AS DATE) AS month, gateway AS payment_gateway,
+  count(*) AS failed_orders, count(r.orderid) AS recovered_orders,
+  coalesce(sum(payable), 0) / 100 AS failed_value,
+  coalesce(sum(payable) FILTER (WHERE r.orderid IS NULL), 0) / 100 AS lost_value
+FROM a JOIN g ON a.orderid = g.orderid JOIN order_header h ON a.orderid = h.orderid
+LEFT JOIN r ON a.orderid = r.orderid WHERE NOT paid GROUP BY ALL
+"""
+
+GATEWAY_HEALTH_SQL = f"""
+SELECT attemptedat // 900000 * 900000 AS window_start, {tx.GATEWAY_SQL} AS payment_gateway, count(*) AS attempts,
+  count(*) FILTER (WHERE status = 22) AS failed, count(*) FILTER (WHERE status = 23) AS successful,
+  CASE WHEN count(*) FILTER (WHERE status IN (22, 23)) > 0
+       THEN count(*) FILTER (WHERE status = 22) / count(*) FILTER (WHERE status IN (22, 23)) END AS failure_rate
+FROM payment_attempt_log WHERE attemptedat IS NOT NULL GROUP BY ALL
+"""

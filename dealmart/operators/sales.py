@@ -415,6 +415,26 @@ def discount_without_code(order_header: DataFrame) -> DataFrame:
     )
 
 
+def promo_code_reuse(order_header: DataFrame) -> DataFrame:
+    """Customers who used one promo code on several orders, with the orders and the amount.
+
+    Codes are compared trimmed and in upper case. Unpaid orders count.
+    """
+    return (
+        order_header.where(F.col("customerid").isNotNull() & ~C.is_blank("promocode"))
+        .groupBy(
+            F.col("customerid").alias("customer_id"),
+            F.upper(C.strip_space("promocode")).alias("promo_code"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sort_array(F.collect_list("orderid")).alias("order_ids"),
+            C.major_units(F.sum(F.col("totalprice") - F.col("payable"))).alias("promo_amount"),
+        )
+        .where("orders > 1")
+    )
+
+
 # Reference SQL (DuckDB) over the source tables.
 
 _LOCAL_DATE = "(DATE '1970-01-01' + CAST(floor((createdat + 19800000) / 86400000) AS INTEGER))"
@@ -587,3 +607,10 @@ FROM order_header
 WHERE totalprice IS NOT NULL AND payable IS NOT NULL
   AND (payable > totalprice OR (payable < totalprice AND {_BLANK}))
 """
+
+PROMO_CODE_REUSE_SQL = r"""
+SELECT customerid AS customer_id, upper(regexp_replace(promocode, '^\s+|\s+$', '', 'g')) AS promo_code,
+  count(*) AS orders, list(orderid ORDER BY orderid) AS order_ids, sum(totalprice - payable) / 100 AS promo_amount
+FROM order_header WHERE customerid IS NOT NULL AND regexp_replace(promocode, '^\s+|\s+$', '', 'g') <> ''
+GROUP BY ALL HAVING count(*) > 1
+"""

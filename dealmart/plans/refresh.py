@@ -16,10 +16,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealmart.operators import facts as fa
 from dealmart.operators import merchants as mc
 from dealmart.operators import ratings as rt
 from dealmart.operators import transactions as tx
-from dealmart.sources.stage import replace_and_read
+from dealmart.sources.stage import committed_versions, replace_and_read
 from dealmart.sources.tables import Sources
 
 # Stored table names, in the order each refresh writes them.
@@ -40,6 +41,20 @@ TRANSACTION_TABLES = [
 ]
 
 
+def refresh_change_report(
+    spark: SparkSession, location: str, table: str = "transaction_headerline"
+) -> DataFrame:
+    """What the last refresh changed in the stored voucher revenue table, per order date.
+
+    Compares the table's current version with the one before, both as read from storage.
+    """
+    versions = committed_versions(spark, location, table)[-2:]
+    if len(versions) < 2:
+        raise FileNotFoundError(f"table {table} under {location} has no earlier version to compare with")
+    old, new = (spark.read.parquet(v) for v in versions)
+    return fa.voucher_table_changes(old, new)
+
+
 def refresh_merchant_tables(sources: Sources, location: str) -> dict[str, DataFrame]:
     """Write the six merchant tables under ``location``; return each as read back.
 

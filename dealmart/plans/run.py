@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from dealmart.functions import columns as C
 from dealmart.operators import approx as ap
+from dealmart.operators import balances as bl
+from dealmart.operators import companions as cp
+from dealmart.operators import facts as fa
 from dealmart.operators import graph as gr
+from dealmart.operators import listings as li
 from dealmart.operators import merchants as mc
 from dealmart.operators import models as md
 from dealmart.operators import outlets as ol
@@ -266,9 +270,57 @@ def discount_without_code(spark: SparkSession, root: str) -> DataFrame:
     return sa.discount_without_code(Sources(spark, root).order_header)
 
 
+def promo_code_reuse(spark: SparkSession, root: str) -> DataFrame:
+    return sa.promo_code_reuse(Sources(spark, root).order_header)
+
+
+def deal_companions(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return cp.deal_companions(s.order_header, s.order_line)
+
+
+def monthly_sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return bl.monthly_sales_cube(_revenue_rows(s), s.merchant, s.deal)
+
+
+def outstanding_voucher_value(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return bl.outstanding_voucher_value(_revenue_rows(s), s.voucher_status_log)
+
+
+def merchant_payout_statement(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return bl.merchant_payout_statement(_revenue_rows(s), s.order_bom)
+
+
+def voucher_status_delays(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return bl.voucher_status_delays(s.order_header, s.order_line, s.voucher_status_log)
+
+
+def voucher_facts(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return fa.voucher_facts(_revenue_rows(s), s.order_bom, s.payment_attempt_log)
+
+
 # Payments.
 
 
+def payment_attempt_sequences(spark: SparkSession, root: str) -> DataFrame:
+    return pm.payment_attempt_sequences(Sources(spark, root).payment_attempt_log)
+
+
+def repeated_gateway_charges(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return pm.repeated_gateway_charges(s.payment_attempt_log, s.order_header)
+
+
+def payment_failure_losses(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return pm.payment_failure_losses(s.payment_attempt_log, s.order_header, s.order_line)
+
+
 def gateway_attempt_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return pm.gateway_attempt_outcomes(Sources(spark, root).payment_transaction)
 
@@ -307,6 +359,16 @@ def outlet_status_history(spark: SparkSession, root: str) -> DataFrame:
     return ol.outlet_status_history(Sources(spark, root).outlets_open_with_deals)
 
 
+def missing_outlet_listings(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return li.missing_outlet_listings(s.merchant, s.mapping, s.outlets_open_with_deals)
+
+
+def closed_outlet_sales(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return li.closed_outlet_sales(_revenue_rows(s), s.outlets_open_with_deals)
+
+
 def city_merchant_coverage(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
     return ol.city_merchant_coverage(s.merchant, s.outlets_open_with_deals, s.order_line)
@@ -458,6 +520,14 @@ def stream_transaction_mart(spark: SparkSession, root: str) -> DataFrame:
     return read_keyed(spark, p["sink"]).select(*tx.MART_COLUMNS)
 
 
+def stream_gateway_health(spark: SparkSession, root: str) -> DataFrame:
+    p = _stream_paths(spark, "stream-gateway-health")
+    sj.start_gateway_health(
+        stream_source(spark, root, "payment_attempt_log"), p["sink"], p["checkpoint"]
+    ).awaitTermination()
+    return read_keyed(spark, p["sink"])
+
+
 # Incremental maintenance of the stored voucher table.
 
 

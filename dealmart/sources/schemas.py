@@ -1,4 +1,4 @@
-"""Declared schemas of the ten raw sources.
+"""Declared schemas of the ten raw sources and of two event logs.
 
 Money is in hundredths (BIGINT), instants are epoch milliseconds (BIGINT, UTC) and
 every field is nullable. Nested documents keep their arrays of structs.
@@ -147,6 +147,27 @@ PAYMENT_TRANSACTION = T.StructType(
     ]
 )
 
+PAYMENT_ATTEMPT_LOG = T.StructType(
+    [
+        T.StructField("attemptid", T.LongType()),
+        T.StructField("orderid", T.LongType()),
+        T.StructField("attemptedat", T.LongType()),
+        T.StructField("transactiontype", T.IntegerType()),
+        T.StructField("paymentflag", T.IntegerType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("paymentmode", T.IntegerType()),
+        T.StructField("failurereason", T.IntegerType()),
+    ]
+)
+
+VOUCHER_STATUS_LOG = T.StructType(
+    [
+        T.StructField("orderlineid", T.LongType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("changedat", T.LongType()),
+    ]
+)
+
 # Source name -> declared schema, in the order the daily run reads them.
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "merchant": MERCHANT,
@@ -160,3 +181,9 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "order_bom": ORDER_BOM,
     "payment_transaction": PAYMENT_TRANSACTION,
 }
+
+# Event logs that some reports read; the daily refresh does not need them.
+LOG_SCHEMAS: dict[str, T.StructType] = {
+    "payment_attempt_log": PAYMENT_ATTEMPT_LOG,
+    "voucher_status_log": VOUCHER_STATUS_LOG,
+}

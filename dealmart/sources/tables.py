@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealmart.sources.schemas import SOURCE_SCHEMAS
+from dealmart.sources.schemas import LOG_SCHEMAS, SOURCE_SCHEMAS
 
 # Integral types a declared type may be widened from without loss.
 _WIDENINGS = {
@@ -81,7 +81,7 @@ def read_source(
     Only the declared columns are returned, in declared order; later projections
     prune further and filters push down to the Parquet scan.
     """
-    declared = schema or SOURCE_SCHEMAS[name]
+    declared = schema or (SOURCE_SCHEMAS | LOG_SCHEMAS)[name]
     raw = spark.read.parquet(source_path(root, name))
     check_schema(name, declared, raw.schema)
     found = {f.name.lower(): f for f in raw.schema.fields}
@@ -149,3 +149,11 @@ class Sources:
     @cached_property
     def payment_transaction(self) -> DataFrame:
         return self.table("payment_transaction")
+
+    @cached_property
+    def payment_attempt_log(self) -> DataFrame:
+        return self.table("payment_attempt_log")
+
+    @cached_property
+    def voucher_status_log(self) -> DataFrame:
+        return self.table("voucher_status_log")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dealmart.functions import columns as C
+from dealmart.operators import payments as pm
 from dealmart.operators import ratings as rt
 from dealmart.operators import transactions as tx
 from dealmart.sources import stage
@@ -151,6 +152,27 @@ def start_order_payment_state(
     return _start(state, checkpoint, trigger, "update", upsert)
 
 
+def start_gateway_health(
+    attempts: DataFrame,
+    sink: str,
+    checkpoint: str,
+    window_ms: int = 900_000,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep attempts and failure rate per gateway and time window current as attempts stream in.
+
+    Windows stay open for good: a late attempt changes its window however old that is. The
+    state holds three counters per window and gateway, so it grows with time and not with
+    the attempts. The sink is laid out by day, and a micro-batch replaces the rows it changed.
+    """
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        day = F.floor(F.col("window_start") / F.lit(C.MS_PER_DAY)).cast("long")
+        stage.merge_by_key(batch.sparkSession, sink, batch, ["window_start", "payment_gateway"], day)
+
+    return _start(pm.gateway_health(attempts, window_ms), checkpoint, trigger, "update", upsert)
+
+
 def start_daily_billing(
     lines: DataFrame,
     order_header: Callable[[], DataFrame],

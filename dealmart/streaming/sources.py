@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealmart.sources.schemas import SOURCE_SCHEMAS
+from dealmart.sources.schemas import LOG_SCHEMAS, SOURCE_SCHEMAS
 from dealmart.sources.tables import check_schema, source_path
 
 
@@ -24,7 +24,7 @@ def stream_source(
     spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the source ``name`` under ``root`` with its declared schema."""
-    declared = SOURCE_SCHEMAS[name]
+    declared = (SOURCE_SCHEMAS | LOG_SCHEMAS)[name]
     path = source_path(root, name)
     check_schema(name, declared, spark.read.parquet(path).schema)
     reader = spark.readStream.schema(declared)

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from dealmart.session import build_session
-from dealmart.sources.schemas import SOURCE_SCHEMAS
+from dealmart.sources.schemas import LOG_SCHEMAS, SOURCE_SCHEMAS
 
 
 def data_dir(scale: str) -> str:
@@ -35,7 +35,7 @@ def spark():
 def duck_for(root: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every source of ``root`` registered as a view."""
     con = duckdb.connect()
-    for name in SOURCE_SCHEMAS:
+    for name in SOURCE_SCHEMAS | LOG_SCHEMAS:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

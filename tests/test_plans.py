@@ -59,4 +59,8 @@ def test_scans_read_only_needed_columns(spark):
     plan = _plan(run.external_ratings(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<toMemberId:bigint,source:string,rating:double>" in plan
     plan = _plan(run.orphan_order_lines(spark, data_dir("sf0.001")))
-    assert "ReadSchema: struct<orderid:bigint,orderlineid:bigint,merchantid:bigint>" in plan
+    scans = re.findall(r"(\w+)\.parquet.*?ReadSchema: struct<([^>]*)>", plan)
+    needed = {"order_line": {"orderid", "orderlineid", "merchantid"}, "order_header": {"orderid"}}
+    assert {name for name, _ in scans} == set(needed)
+    for name, columns in scans:
+        assert {c.split(":")[0] for c in columns.split(",")} <= needed[name]

@@ -197,3 +197,17 @@ def test_every_order_of_arrival_gives_the_same_tables(spark):
             known, s.order_line, s.order_bom, s.payment_transaction
         ).toPandas(),
     )
+
+
+def test_gateway_health_stream_with_restart_and_late_rows(spark):
+    log = Sources(spark, data_dir("sf0.01")).payment_attempt_log
+    work = tempfile.mkdtemp(prefix="dealmart-stream-")
+    parts = _split(log, f"{work}/parts")
+    landing = f"{work}/landing"
+    stream = lambda: spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    spark.read.parquet(parts[0]).write.parquet(landing)
+    sj.start_gateway_health(stream(), f"{work}/sink", f"{work}/ckpt").awaitTermination()
+    for p in parts[1:]:
+        spark.read.parquet(p).write.mode("append").parquet(landing)
+    sj.start_gateway_health(stream(), f"{work}/sink", f"{work}/ckpt").awaitTermination()
+    assert_same_rows(read_keyed(spark, f"{work}/sink"), pm.gateway_health(log).toPandas())
