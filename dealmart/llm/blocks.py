@@ -52,8 +52,10 @@ def meet(
     blocks = max(1, ceil(queries.count() / block_queries))
     own = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = queries.select("*", own(blocks).alias("block"), every(shards).alias("shard"))
-    right = rows.select("*", own(shards).alias("shard"), every(blocks).alias("block"))
+    # New column identities: Spark mixes up the columns of two sides that share a source.
+    new = lambda df: [F.col(c).alias(c) for c in df.columns]
+    left = queries.select(*new(queries), own(blocks).alias("block"), every(shards).alias("shard"))
+    right = rows.select(*new(rows), own(shards).alias("shard"), every(blocks).alias("block"))
     return left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block"))
 
 
