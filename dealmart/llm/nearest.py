@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from dealmart.llm.blocks import first_by_score, matrix, meet, usable_vectors
 
 PROJECTIONS = 64
-THRESHOLD = 0.55  # share of the projections in whose window a row must lie
-VERIFIED = 0.2  # windows grow until this share of a shard reaches the threshold
-FIRST_WINDOW, GROWTH = 1.0, 1.25  # half width, in standard deviations of the projections
+THRESHOLD = 0.7  # share of the projections in whose window a row must lie
+VERIFIED = 0.15  # windows grow until this share of a shard reaches the threshold
+FIRST_WINDOW, GROWTH = 1.4, 1.1  # half width, in standard deviations of the projections
 SEED = 7
 
 
