@@ -53,10 +53,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    """Row count and order-free checksum of a distinct edge set, in one aggregation."""
-    digest = F.xxhash64("a", "b").cast("decimal(38,0)")
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(digest)).first())
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every node has one edge to a smaller node at most, and none of those has one.
+
+    Then each component is a star around its smallest node.
+    """
+    ends = edges.select(F.explode(F.array(F.struct("a", F.lit(1)), F.struct(F.col("b").alias("a"), F.lit(0)))).alias("end"))
+    nodes = ends.select("end.a", F.col("end.col2").alias("up")).groupBy("a")
+    return nodes.agg(F.sum("up").alias("up"), F.min("up").alias("low")).where("up > 1 OR up = 1 AND low = 0").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -64,12 +68,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has columns ``a`` and ``b`` of one type that can be ordered. Returns (node,
     component); a node whose only edge leads to itself is its own component. Rounds go on
-    until the edge set no longer changes.
+    until all components are stars.
     """
-    start = cut_lineage(edges.select("a", "b").distinct())
-    current, before = start.where(F.col("a") != F.col("b")), None
-    while (now := _fingerprint(current)) != before:
-        current, before = cut_lineage(_small_star(_large_star(current))), now
+    start = cut_lineage(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    current = start.where(F.col("a") != F.col("b"))
+    while not _is_settled(current):
+        current = cut_lineage(_small_star(_large_star(current)))
     nodes = _undirected(start).select(F.col("u").alias("node")).distinct()
     roots = _undirected(current).groupBy(F.col("u").alias("node")).agg(F.min("v").alias("m"))
     return nodes.join(roots, "node", "left").select(
