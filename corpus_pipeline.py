@@ -9,6 +9,8 @@ part of one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,17 +23,31 @@ from dealmart.session import new_work_dir
 # Working columns get this prefix, so that they never meet a column of the documents.
 NEW = "__stage_"
 
+# Texts of a known language score above this, also short or noisy ones.
+LEAST_SCORE = 0.3
+
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and texts without a letter.
+def keep_known_languages(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    languages: Collection[str] | None = None,
+    least_score: float = LEAST_SCORE,
+) -> DataFrame:
+    """Keep texts written in one of ``languages``, or in any language that the labels teach.
 
-    Documents without any language label teach no profile; then the same texts are dropped.
+    A text whose letters fit no known language well scores below ``least_score`` and goes, for
+    example one in another script. So do null texts and texts without a letter. Documents
+    without any language label teach no profile; then every text with a letter stays.
     """
     profiles = learn_profiles(docs)
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = with_language(docs, profiles, prefix=NEW)
-    return found.where(F.col(f"{NEW}lang_pred") != UNDETERMINED).select(docs.columns)
+    wanted = (F.col(f"{NEW}lang_pred") != UNDETERMINED) & (F.col(f"{NEW}score") >= least_score)
+    if languages is not None:
+        wanted &= F.col(f"{NEW}lang_pred").isin(*languages)
+    return found.where(wanted).select(docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
