@@ -172,3 +172,17 @@ def test_documents_without_language_labels_stay(spark):
     docs = frame(spark, texts).selectExpr("doc_id", "text", "cast(null as string) lang", "cast(null as string) source")
     kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
     assert kept == {i for i, t in enumerate(texts) if re.search(r"[^\W\d_]", t or "")}
+
+
+def test_texts_in_other_languages_go(spark):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")
+    labelled = spark.read.parquet(path).where("lang IN ('en', 'de') AND length(text) > 100")
+    russian = "Все люди рождаются свободными и равными в своем достоинстве и правах."
+    other = labelled.limit(1).selectExpr("-1L AS doc_id", f"'{russian}' AS text", "null AS lang", "source", "n_chars")
+    docs = labelled.unionByName(other)
+    stage = corpus_pipeline.keep_known_languages
+    assert stage(spark, docs, "").where("doc_id = -1").count() == 0
+    assert stage(spark, docs, "").count() == labelled.count()
+    german = stage(spark, docs, "", languages=["de"]).groupBy("lang").count().collect()
+    assert max(german, key=lambda r: r["count"]).lang == "de"
+    assert sum(r["count"] for r in german if r.lang != "de") < 0.05 * labelled.where("lang = 'de'").count()
