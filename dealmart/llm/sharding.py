@@ -70,21 +70,22 @@ def walk(counts: dict[int, int], shards: int, replicas: int = REPLICAS) -> list[
 def with_shards(df: DataFrame, shards: int, key: str, order: list[str]) -> DataFrame:
     """Add ``shard`` and ``slot`` (0, 1, ... inside the shard) to every row.
 
-    ``key`` places a row on the ring; ``order`` names columns that tell rows apart. ``df``
-    is read several times; pass a stored or checkpointed one.
+    ``key`` places a row on the ring; ``order`` names columns that tell rows apart. Columns of
+    ``df`` named like the new ones are replaced. ``df`` is read several times; pass a stored or
+    checkpointed one.
     """
     placed = df.withColumn("__cell", F.pmod(F.xxhash64(key), F.lit(CELLS)).cast("int"))
     counts = {r["__cell"]: r["n"] for r in placed.groupBy("__cell").agg(F.count(F.lit(1)).alias("n")).collect()}
     plan = df.sparkSession.createDataFrame(
-        walk(counts, shards), "__cell int, __first long, __end long, shard int, __slot long"
+        walk(counts, shards), "__cell int, __first long, __end long, __shard int, __slot long"
     )
     ranked = with_ranks(placed, "__cell", order, "__rank")
     inside = (F.col("__rank") >= F.col("__first")) & (F.col("__rank") < F.col("__end"))
     return (
         ranked.join(plan, "__cell")
         .where(inside)
-        .withColumn("slot", F.col("__slot") + F.col("__rank") - F.col("__first"))
-        .drop("__cell", "__first", "__end", "__slot", "__rank")
+        .withColumns({"shard": F.col("__shard"), "slot": F.col("__slot") + F.col("__rank") - F.col("__first")})
+        .drop("__cell", "__first", "__end", "__shard", "__slot", "__rank")
     )
 
 

@@ -6,7 +6,8 @@ there. A node whose structure and text hardly vary from page to page carries no
 information, so its importance, the mean of the two normalized entropies, is low and the
 branch is removed from each page (after Yi, Liu and Li, 2003). Pages of a host with equal
 text count once, as copies of an article are still articles. Elements whose markup says
-what they are, such as ``nav`` or ``class="ad"``, are removed on any page.
+what they are, such as ``nav`` or ``class="ad"``, are removed on any page. Some names, such as
+``related`` or ``notice``, also occur in articles; there the element must be mostly links.
 
 ``article`` and ``main`` mark the main element. A branch around it is judged without it and
 never takes it along, and branches inside are removed only while they hold less than half
@@ -54,14 +55,21 @@ MAIN = {"article", "main"}
 FURNITURE = set("nav footer aside form head menu dialog button select svg canvas object".split())
 # An open element that the start of another one ends, unless a list or table lies between.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
-# Words in class, id or role that name page furniture.
+# Words in class, id or role that name page furniture wherever it stands.
 NAMED = set(
-    "ad ads advert adverts advertisement sponsored sponsor promo comment comments disqus cookie"
-    " cookies consent popup modal newsletter subscribe notice alert share sharing social related"
-    " breadcrumb breadcrumbs pagination navigation navbar contentinfo complementary search".split()
+    "ad ads advert adverts advertisement sponsored sponsor comment comments disqus cookie cookies"
+    " consent popup modal newsletter breadcrumb breadcrumbs pagination navigation navbar contentinfo"
+    " complementary nav menu sidebar footer header banner".split()
 )
-LAYOUT = set("nav menu sidebar footer header banner".split())
-CONTENT = set("article content main post entry story text body".split())
+# Words that an article may use for its own parts, too: there, only many links tell furniture.
+UNSURE = set("notice alert share sharing social related search promo subscribe header banner".split())
+# Words that may stand beside those; a name with any other word, like related-work, means something else.
+PLAIN = set(
+    "area articles bar block body bottom box button buttons col column container content count form group"
+    " icon icons inline inner item items left link links list main outer page panel posts primary right row"
+    " secondary section site slot stories text title top unit up sign signup widget widgets wrap wrapper".split()
+)
+ARTICLE = set("article content main post entry story text body".split())
 
 
 @dataclass
@@ -72,20 +80,41 @@ class Element:
     inside: bool
     noise: bool = False
     kept: bool = False
+    part: bool = False  # of an article, by its place or its name
+    linked: bool = False
+    unsure: Element | None = None  # the nearest element around it whose name alone can't tell
+    around: Element | None = None  # for such an element: the next one around it
+    chars: int = 0
+    linked_chars: int = 0
     children: list[str] = field(default_factory=list)
     text: list[str] = field(default_factory=list)
 
 
-def is_furniture(tag: str, attributes: str, inside: bool) -> bool:
+def role(tag: str, attributes: str, inside: bool) -> tuple[bool, bool]:
+    """Whether an element is page furniture, and whether it is if most of its text is links.
+
+    ``inside`` tells that it is part of an article. A name counts if all its words fit: in
+    ``post-share-enabled`` or ``social-history`` they don't.
+    """
     if tag in ("html", "body") or tag in MAIN:
-        return False
+        return False, False
     if tag in FURNITURE or (tag == "header" and not inside):
-        return True
+        return True, False
+    unsure = False
     for values in ATTRIBUTE.findall(attributes):
-        names = set(re.split(r"[^a-z]+", "".join(values).lower()))
-        if names & NAMED or (names & LAYOUT and not names & CONTENT):
-            return True
-    return False
+        for name in "".join(values).split():
+            words = {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
+            if words & (NAMED | UNSURE) and words <= NAMED | UNSURE | PLAIN:
+                if not inside or words & (NAMED - UNSURE):
+                    return True, False
+                unsure = True
+    return False, unsure
+
+
+def is_article_part(attributes: str) -> bool:
+    """Whether a class or id says that the element holds an article's text, like entry-content."""
+    names = " ".join("".join(v) for v in ATTRIBUTE.findall(attributes)).split()
+    return any(len(w := re.split(r"[^a-z]+", n.lower())) > 1 and set(w) <= ARTICLE for n in names) or "article" in names
 
 
 def walk(
@@ -120,7 +149,19 @@ def walk(
 
     def say(text: str) -> None:
         if text and not stack[-1].removed:
-            line.append(unescape(text))
+            line.append(text := unescape(text))
+            element = stack[-1].unsure
+            while element:
+                n = len(text.strip())
+                element.chars += n
+                element.linked_chars += n * stack[-1].linked
+                element = element.around
+
+    def is_link_list(element: Element) -> bool:
+        found = element.unsure
+        while found and 2 * found.linked_chars < found.chars:
+            found = found.around
+        return found is not None
 
     at = 0
     while m := TAG.search(html, at):
@@ -162,12 +203,18 @@ def walk(
             parent.children.append(tag)
         else:
             path = parent.path
-        removed = parent.removed or is_furniture(tag, attributes, inside)
+        part = parent.part or inside or is_article_part(attributes)
+        furniture, unsure = role(tag, attributes, part)
+        removed = parent.removed or furniture
         poor = (parent.noise and parent.inside == inside) or path in noise
         kept = path in telling if tag in CONTAINERS else parent.kept
-        stack.append(Element(tag, path, removed, inside, poor, kept))
+        element = Element(tag, path, removed, inside, poor, kept, part, parent.linked or tag == "a", parent.unsure)
+        if unsure:
+            element.unsure, element.around = element, parent.unsure
+        stack.append(element)
     say(html[at:])
     close(1)
+    blocks = [(e, text) for e, text in blocks if not is_link_list(e)]
     main = [(e.noise, len(text)) for e, text in blocks if e.inside]
     whole = 2 * sum(n for poor, n in main if poor) >= sum(n for _, n in main)
     chosen = lambda e: (whole or not e.noise) if e.inside else not e.noise and (e.kept or not has_main)

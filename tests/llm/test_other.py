@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-import math
 import random
 import re
 from collections import Counter
 from importlib.resources import files
+from math import inf, log
 from textwrap import fill
 
+import pytest
+
 from dealmart.llm.chat import format_turns, parse, read_back, render
 from dealmart.llm.licenses import scan_licenses
 from dealmart.llm.neighbours import near_duplicates, recall
 from dealmart.llm.sharding import walk, with_shards
-from dealmart.llm.webpages import extract_text
+from dealmart.llm.webpages import extract_text, style_tree_noise
 from dealmart.llm.webpages import walk as page_text
 
 
@@ -24,6 +26,9 @@ def test_shards_are_even_and_gapless(spark):
     assert len(sizes) == 8 and max(sizes.values()) - min(sizes.values()) <= 1
     assert all({r.slot for r in found if r.shard == s} == set(range(n)) for s, n in sizes.items())
     assert with_shards(rows.where("false"), 8, "text", ["doc_id"]).collect() == []
+    clashing = rows.selectExpr("doc_id AS slot", "text AS shard", "doc_id")
+    again = {(r.doc_id, r.shard, r.slot) for r in with_shards(clashing, 8, "shard", ["shard", "slot"]).collect()}
+    assert again == {(r.doc_id, r.shard, r.slot) for r in found}
 
 
 def test_a_new_shard_moves_few_documents():
@@ -123,7 +128,7 @@ def test_near_vectors(spark):
     rng = random.Random(1)
     centres = [[rng.gauss(0, 1) for _ in range(16)] for _ in range(60)]
     vectors = [[x + rng.gauss(0, 0.1) for x in c] for c in centres for _ in range(1 + rng.randrange(30))]
-    vectors += [None, [0.0] * 16, [None] + [1.0] * 15, [math.inf] * 16, vectors[0], [2 * x for x in vectors[0]]]
+    vectors += [None, [0.0] * 16, [None] + [1.0] * 15, [inf] * 16, vectors[0], [2 * x for x in vectors[0]]]
     df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
     found = near_duplicates(df)
     rows = {r.vec_id: r for r in found.collect()}
@@ -131,3 +136,45 @@ def test_near_vectors(spark):
     assert all(rows[i].n_links == 0 and rows[i].kept for i in range(len(vectors) - 6, len(vectors) - 2))
     assert rows[len(vectors) - 2].component_id == rows[len(vectors) - 1].component_id == rows[0].component_id
     assert recall(df, found) >= 0.9
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<div class="post-share-enabled article">The text</div>',
+        '<div class="entry-content search-highlight">The text</div>',
+        '<article><p class="notice">The text</p></article>',
+        '<article><section id="related-work">The text</section></article>',
+        '<article><p id="social-history">The text</p></article>',
+        '<div class="entry-content"><p class="alert">The text</p><div class="ad-slot">Buy</div></div>',
+        '<div class="has-sidebar">The text</div><div class="sidebar">More</div><div id="commentList">I agree</div>',
+        '<article>The text<div class="related-posts">See <a href="/">Another story</a></div></article>',
+        '<article>The text<div class="comment-body">I agree</div></article><p class="notice">Closed</p>',
+    ],
+)
+def test_names_need_evidence_inside_articles(html):
+    assert page_text(html)[0] == "The text"
+
+
+def test_style_tree_equals_a_plain_version(spark):
+    """Made-up sites without a main element: importance from entropies worked out one by one."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(60):
+        host, words = f"site{i % 3}.example", " ".join(rng.choices("ra to mi ken sol dar".split(), k=9))
+        tag = rng.choice(["p", "pre"])
+        slogan = f"offer {rng.randrange(1 + 9 * (i % 3))}"
+        rows.append((f"http://{host}/{i}", f"<div class=x><p>{slogan}</p></div><div class=y><{tag}>{words}</{tag}></div>"))
+    noise: dict[str, set[str]] = {}
+    for host in {u.split("/")[2] for u, _ in rows}:
+        pages = {page_text(h)[0]: page_text(h)[1] for u, h in rows if host in u}
+        for path in {n[0] for nodes in pages.values() for n in nodes}:
+            shown = [n for nodes in pages.values() for n in nodes if n[0] == path]
+            spread = []
+            for column in (2, 3):
+                counts = Counter(n[column] for n in shown).values()
+                spread.append(-sum(c / len(shown) * log(c / len(shown)) for c in counts) / log(len(shown)))
+            if sum(spread) / 2 < 0.3:
+                noise.setdefault(host, set()).add(path)
+    found = style_tree_noise(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert {r.host: set(r.noise) for r in found if r.noise} == noise and "site0.example" in noise
