@@ -13,20 +13,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def approx_daily_unique_customers(revenue: DataFrame, lg_config_k: int = 16) -> DataFrame:
+def approx_daily_unique_customers(
+    revenue: DataFrame, lg_config_k: int = 16, exact_below: int = 16
+) -> DataFrame:
     """Estimated distinct buyers per local order date and merchant, with exact voucher counts.
 
     Buyers are counted with a HyperLogLog sketch per group (``hll_sketch_agg``); with
-    ``lg_config_k`` = 16 the relative standard error is about 0.4%, and small groups
-    are held as lists of 26-bit coupons, so small counts come out exact unless two
-    buyers share a coupon (about one chance in a million for ten buyers).
+    ``lg_config_k`` = 16 the relative standard error is about 0.4%. Even a small group's
+    sketch may take two buyers for one, about once in a million groups, so groups estimated
+    below ``exact_below`` are counted one by one.
     """
-    rows = revenue.where(
-        F.col("user_id").isNotNull() & F.col("order_date").isNotNull() & F.col("merchant_id").isNotNull()
-    )
-    return rows.groupBy("order_date", "merchant_id").agg(
+    group = ["order_date", "merchant_id"]
+    rows = revenue.where(" AND ".join(f"{c} IS NOT NULL" for c in ("user_id", *group)))
+    found = rows.groupBy(*group).agg(
         F.countDistinct("voucher_id").alias("vouchers"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("customers_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("estimate"),
+    )
+    small = found.where(F.col("estimate") < exact_below).select(*group)
+    exact = rows.join(small, group, "left_semi").groupBy(*group).agg(F.countDistinct("user_id").alias("exact"))
+    return found.join(exact, group, "left").select(
+        *group, "vouchers", F.coalesce("exact", "estimate").alias("customers_est")
     )
 
 
@@ -51,47 +57,39 @@ def _uniform(seed: int, *cols: str):
     return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
 
 
-def voucher_audit_sample(revenue: DataFrame, rate: float = 0.01, seed: int | None = None) -> DataFrame:
+def voucher_audit_sample(
+    revenue: DataFrame, rate: float = 0.01, seed: int | None = None, rows_per_range: int = 10_000
+) -> DataFrame:
     """A uniform random sample of each merchant's vouchers: round(n * rate), at least one.
 
     Each distinct (merchant, voucher) gets a seeded hash value u; a merchant's sample is
-    its k vouchers with the smallest u. To avoid sorting a whole large merchant in one
-    task, only candidates below a threshold slightly above k / n are ranked (the k-th
-    smallest of n uniforms lies below it with overwhelming probability); a merchant
-    whose candidates fall short of k is ranked over all its vouchers instead, so the
-    count is always exact. Each sampled voucher shows its row with the largest billing.
+    its k vouchers with the smallest u. The values are cut into ranges of about
+    ``rows_per_range`` vouchers. Counts per range tell which ranges the sample covers and how
+    many of the last one's vouchers it takes, so no task ranks more than one range of a
+    merchant. Each sampled voucher shows its row with the largest billing.
     """
     if seed is None:
         seed = random.SystemRandom().randrange(1 << 31)
     population = revenue.where(F.col("merchant_id").isNotNull()).select("merchant_id", "voucher_id").distinct()
-    keyed = population.withColumn("u", _uniform(seed, "merchant_id", "voucher_id"))
-    sizes = keyed.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("n")).withColumn(
-        "k", F.greatest(F.lit(1), F.round(F.col("n") * F.lit(rate)).cast("bigint"))
-    ).withColumn(
-        "threshold",
-        F.least(
-            F.lit(1.0),
-            (F.col("k") + F.lit(8.0) * F.sqrt(F.col("k")) + F.lit(16.0)) / F.col("n"),
-        ),
-    )
-    with_size = keyed.join(sizes, "merchant_id")
-    enough = (
-        with_size.where(F.col("u") < F.col("threshold"))
-        .groupBy("merchant_id")
-        .agg(F.count(F.lit(1)).alias("candidates"))
+    sizes = population.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("n"))
+    keyed = (
+        population.join(sizes, "merchant_id")
+        .withColumn("u", _uniform(seed, "merchant_id", "voucher_id"))
+        .withColumn("range", F.floor(F.col("u") * F.ceil(F.col("n") / F.lit(rows_per_range))))
     )
-    limits = sizes.join(enough, "merchant_id", "left").select(
-        "merchant_id",
-        "k",
-        F.when(F.coalesce("candidates", F.lit(0)) >= F.col("k"), F.col("threshold"))
-        .otherwise(F.lit(1.0 + 1e-9))
-        .alias("cut"),
+    before = Window.partitionBy("merchant_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    k = F.greatest(F.lit(1), F.round(F.col("n") * F.lit(rate)).cast("bigint"))
+    covered = (
+        keyed.groupBy("merchant_id", "range")
+        .agg(F.max("n").alias("n"), F.count(F.lit(1)).alias("rows"))
+        .select("merchant_id", "range", (k - F.coalesce(F.sum("rows").over(before), F.lit(0))).alias("wanted"))
+        .where("wanted > 0")
     )
-    candidates = keyed.join(limits, "merchant_id").where(F.col("u") < F.col("cut"))
-    by_u = Window.partitionBy("merchant_id").orderBy("u", "voucher_id")
+    by_u = Window.partitionBy("merchant_id", "range").orderBy("u", "voucher_id")
     chosen = (
-        candidates.withColumn("pos", F.row_number().over(by_u))
-        .where(F.col("pos") <= F.col("k"))
+        keyed.join(covered, ["merchant_id", "range"])
+        .withColumn("pos", F.row_number().over(by_u))
+        .where("pos <= wanted")
         .select("merchant_id", "voucher_id")
     )
     best = F.max_by(

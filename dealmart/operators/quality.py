@@ -211,29 +211,21 @@ def transaction_mart_fanout(mart: DataFrame, revenue: DataFrame) -> DataFrame:
     )
 
 
-def merchant_mart_fanout(mart: DataFrame, catalog: DataFrame, status: DataFrame) -> DataFrame:
-    """(date, merchant, deal) keys on several merchant-mart rows, with the row factors."""
-    keys = ["report_date", "merchant_id", "deal_id"]
-    per_key = (
-        mart.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("mart_rows"),
-            F.countDistinct("rating_source", "avg_rating").alias("ratings"),
-        )
-        .where(F.col("mart_rows") >= 2)
-    )
-    catalog_rows = catalog.groupBy("merchant_id", "deal_id").agg(
-        F.count(F.lit(1)).alias("catalog_rows")
-    )
-    status_rows = (
-        status.select("report_date", C.id_text("merchant_id").alias("merchant_id"), "deal_id")
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("status_rows"))
+def merchant_mart_fanout(catalog: DataFrame, status: DataFrame) -> DataFrame:
+    """(date, merchant, deal) keys on several merchant-mart rows, with the row factors.
+
+    The mart pairs every catalog row with every status row of a key, so the product of two
+    small counts is its number of rows, and the mart itself is not built.
+    """
+    catalog_rows = catalog.groupBy("merchant_id", "deal_id").agg(F.count(F.lit(1)).alias("catalog_rows"))
+    status_rows = status.groupBy("report_date", C.id_text("merchant_id").alias("merchant_id"), "deal_id").agg(
+        F.count(F.lit(1)).alias("status_rows"), F.countDistinct("rating_source", "avg_rating").alias("ratings")
     )
     return (
-        per_key.join(catalog_rows, ["merchant_id", "deal_id"], "left")
-        .join(status_rows, keys, "left")
-        .select(*keys, "mart_rows", "catalog_rows", "status_rows", "ratings")
+        status_rows.join(catalog_rows, ["merchant_id", "deal_id"])
+        .withColumn("mart_rows", F.col("catalog_rows") * F.col("status_rows"))
+        .where("mart_rows >= 2")
+        .select("report_date", "merchant_id", "deal_id", "mart_rows", "catalog_rows", "status_rows", "ratings")
     )
 
 

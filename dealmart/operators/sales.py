@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dealmart.functions import columns as C
 from dealmart.operators.transactions import ORDER_LINE_REVENUE_SQL
+from dealmart.session import cut_lineage
 
 
 def _per_voucher(revenue: DataFrame, keys: list[str]) -> DataFrame:
@@ -349,27 +350,20 @@ def hourly_order_load(order_header: DataFrame) -> DataFrame:
     )
 
 
-def late_arrival_profile(
-    order_header: DataFrame, late_after_ms: int = C.MS_PER_HOUR, rows_per_block: int = 1_000_000
-) -> DataFrame:
+def late_arrival_profile(order_header: DataFrame, late_after_ms: int = C.MS_PER_HOUR) -> DataFrame:
     """How late orders arrive relative to arrival order (ascending order id), per local date.
 
     Lateness of an order is how far its creation time lies behind the latest creation
     time of all orders that arrived before it. The running maximum is computed as a
-    distributed prefix scan: order ids are cut into contiguous ranges of about
-    ``rows_per_block`` orders, each range gets its running maximum with a window, and
-    the maxima of all earlier ranges come from a table of one row per range (orders /
-    ``rows_per_block`` rows, small enough to broadcast).
+    distributed prefix scan: Spark cuts the orders into blocks of about equally many
+    neighbouring ids, each block gets its running maximum with a window, and the maxima of
+    all earlier blocks come from a table of one row per block. An id far off the others
+    changes nothing, as blocks follow the rows and not the span of ids.
     """
-    orders = order_header.select("orderid", "createdat")
-    bounds = orders.agg(
-        F.min("orderid").alias("lo"),
-        F.max("orderid").alias("hi"),
-        F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_block)), F.lit(1)).alias("blocks"),
-    )
-    lo = bounds.select("lo").scalar()
-    width = bounds.select(F.floor((F.col("hi") - F.col("lo")) / F.col("blocks")) + 1).scalar()
-    with_block = orders.withColumn("block", F.floor((F.col("orderid") - lo) / width))
+    # Stored, because the cuts are drawn from a sample and both uses must see the same ones.
+    with_block = cut_lineage(
+        order_header.select("orderid", "createdat").repartitionByRange("orderid").withColumn("block", F.spark_partition_id())
+    )
     block_max = with_block.groupBy("block").agg(F.max("createdat").alias("block_max"))
     earlier_blocks = block_max.select(
         "block",

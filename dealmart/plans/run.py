@@ -195,8 +195,7 @@ def transaction_mart_fanout(spark: SparkSession, root: str) -> DataFrame:
 
 def merchant_mart_fanout(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    catalog, status = _catalog(s), _status(s)
-    return qa.merchant_mart_fanout(mc.merchant_daily_mart(catalog, status), catalog, status)
+    return qa.merchant_mart_fanout(_catalog(s), _status(s))
 
 
 # Sales.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from dealmart.operators import approx as ap
 from dealmart.operators import balances as bl
 from dealmart.operators import companions as cp
 from dealmart.operators import facts as fa
@@ -187,3 +188,21 @@ def test_equal_voucher_tables_have_no_changes(spark):
     removed = fa.voucher_table_changes(table, fewer).selectExpr("sum(added + changed)", "sum(removed)").first()
     gone = table.where("order_id % 5 = 0").select("order_id", "voucher_id", "order_date").distinct().count()
     assert tuple(removed) == (0, gone)
+
+
+def test_lateness_with_an_order_id_far_off(spark):
+    # Order 5 is late by two hours, and the last order, whose id is far off, by one.
+    hours = [(i, 20 + i) for i in range(5)] + [(5, 22), (6, 26), (7, None), (10**15, 25)]
+    header = _rows(spark, "orderid long, createdat long", [(i, h and h * 3_600_000 - 19_800_000) for i, h in hours])
+    found = sa.late_arrival_profile(header).agg(F.sum("orders"), F.sum("late_orders"), F.max("max_lateness_ms"))
+    assert tuple(found.first()) == (8, 1, 2 * 3_600_000)
+
+
+def test_audit_sample_over_several_ranges(spark):
+    revenue = spark.range(3000).selectExpr(
+        "id % 3 % 2 AS merchant_id", "id AS voucher_id", "id AS order_id", "DATE '2017-01-01' AS order_date",
+        "1D AS gross_billing", "1D AS gross_revenue", "'Accepted' AS order_status",
+    )
+    sample = lambda n: ap.voucher_audit_sample(revenue, rate=0.1, seed=3, rows_per_range=n)
+    assert _found(sample(50).groupBy("merchant_id").count()) == [(0, 200), (1, 100)]
+    assert _found(sample(50).select("voucher_id")) == _found(sample(10**6).select("voucher_id"))
