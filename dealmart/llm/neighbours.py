@@ -13,7 +13,8 @@
 
 Equal vectors are searched once and weighted by their number. Vectors that are null or
 zero, or hold a null or non-finite component or another number of components than most,
-link with nothing. ``vec_id`` must be unique and not null.
+link with nothing. Of several rows with one ``vec_id`` one vector counts, and the id gets one
+row; rows without an id are left out.
 """
 
 from __future__ import annotations
@@ -175,14 +176,15 @@ def near_duplicates(
     df: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", least: float = 0.95, seed: int = 0
 ) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id and kept (it stands for its component)."""
-    usable = cut_lineage(unit_vectors(df, vec_id, embedding))
+    df = df.where(F.col(vec_id).isNotNull())
+    usable = cut_lineage(unit_vectors(df, vec_id, embedding).groupBy("vec_id").agg(F.min("v").alias("v")))
     width = usable.groupBy(F.length("v").alias("w")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "w").first()
     usable = usable.where(F.length("v") == (width.w if width else 0))
     # Equal vectors are represented by the first of them.
     classes = usable.groupBy("v").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"))
     points = cut_lineage(classes.select(F.col("first").alias("vec_id"), "v", "copies"))
     total = points.count()
-    everything = df.select(F.col(vec_id).cast("long").alias("vec_id"))
+    everything = df.select(F.col(vec_id).cast("long").alias("vec_id")).distinct()
     if not total:
         return everything.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
 

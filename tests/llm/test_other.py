@@ -9,6 +9,7 @@ from importlib.resources import files
 from math import inf, log
 from textwrap import fill
 
+import numpy as np
 import pytest
 
 from dealmart.llm.chat import format_turns, parse, read_back, render
@@ -137,6 +138,22 @@ def test_near_vectors(spark):
     assert rows[len(vectors) - 2].component_id == rows[len(vectors) - 1].component_id == rows[0].component_id
     assert recall(df, found) >= 0.9
 
+    # All pairs, compared one by one.
+    m = np.array([v if v and None not in v and inf not in v else [0.0] * 16 for v in vectors])
+    m /= np.maximum(np.linalg.norm(m, axis=1, keepdims=True), 1e-300)
+    links = m @ m.T >= 0.95
+    np.fill_diagonal(links, False)
+    assert all(rows[i].n_links <= n for i, n in enumerate(links.sum(axis=1)))
+    assert sum(r.n_links for r in rows.values()) >= 0.9 * links.sum()
+    labels = np.arange(len(m))
+    while (new := np.minimum(labels, np.where(links, labels, len(m)).min(axis=1))).tolist() != labels.tolist():
+        labels = new
+    assert np.mean([rows[i].component_id == c for i, c in enumerate(labels)]) >= 0.98
+
+    repeated = near_duplicates(df.union(df.where("vec_id % 3 = 0")).union(df.limit(1).selectExpr("null", "embedding")))
+    assert sorted(map(tuple, repeated.collect())) == sorted(map(tuple, rows.values()))
+    assert near_duplicates(df.limit(0)).count() == 0
+
 
 @pytest.mark.parametrize(
     "html",
