@@ -7,8 +7,9 @@ are in enough windows, the windows grow and only the newly covered rows are coun
 rehashing: C2LSH, Gan et al., 2012; query-centred windows: QALSH, Huang et al., 2015). All
 rows that reach the collision threshold are verified by their inner product.
 
-Inner products become distances by one more component that gives all rows of a shard the
-same length. Larger windows and more verified rows (``VERIFIED``) raise the recall, which
+Inner products become distances by one more component that gives all rows of an index the
+same length. That component drowns the others where lengths differ much, so a shard has one
+index for every range of lengths (norm-ranging: Yan et al., 2018). Larger windows and more verified rows (``VERIFIED``) raise the recall, which
 ``recall`` measures against brute force.
 """
 
@@ -27,6 +28,7 @@ PROJECTIONS = 64
 THRESHOLD = 0.7  # share of the projections in whose window a row must lie
 VERIFIED = 0.15  # windows grow until this share of a shard reaches the threshold
 FIRST_WINDOW, GROWTH = 1.4, 1.1  # half width, in standard deviations of the projections
+LENGTHS = 1.25  # rows of one index differ in length by this factor at most
 SEED = 7
 
 
@@ -81,12 +83,21 @@ class Index:
             yield found
 
 
+def search_lengths(v: np.ndarray, queries: np.ndarray) -> Iterator[np.ndarray]:
+    """For each query, the rows found in the indexes of all ranges of lengths."""
+    size = np.linalg.norm(v, axis=1)
+    ranges = np.floor(np.log(size.max() / size) / np.log(LENGTHS))
+    parts = [np.flatnonzero(ranges == r) for r in np.unique(ranges)]
+    for found in zip(*(Index(v[part]).search(queries) for part in parts)):
+        yield np.concatenate([part[f] for part, f in zip(parts, found)])
+
+
 def _search_shard(k: int):
     def run(queries: pa.Table, rows: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(queries) and len(rows):
             ids, v, asked = rows["vec_id"].to_numpy(), matrix(rows["v"]), matrix(queries["v"])
-            for query, q, found in zip(queries["vec_id"].to_pylist(), asked, Index(v).search(asked)):
+            for query, q, found in zip(queries["vec_id"].to_pylist(), asked, search_lengths(v, asked)):
                 found = found[ids[found] != query]
                 score = v[found] @ q
                 best = first_by_score(score, ids[found], k)

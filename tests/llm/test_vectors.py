@@ -66,6 +66,15 @@ def test_neighbours_reach_recall_with_exact_scores(spark):
     assert nearest.recall(df, found, k=10) == pytest.approx(hits / 10 / len(lists), abs=0.01)
 
 
+def test_recall_with_vectors_of_different_lengths():
+    rng = np.random.default_rng(8)
+    v = rng.standard_normal((4000, 48)) * rng.lognormal(0, 0.4, (4000, 1))
+    scores = v[:60] @ v.T
+    least = np.partition(scores, -20, axis=1)[:, -20]
+    found = nearest.search_lengths(v, v[:60])
+    assert sum((s[f] >= t).sum() for s, f, t in zip(scores, found, least)) >= 0.9 * 60 * 20
+
+
 def test_small_and_empty_tables(spark):
     rows = [(0, [1.0, 0.0], 1), (20, [2.0, 0.0], 1), (3, [0.0, 0.0], 2), (4, [-1.0, 9.0], 2)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
