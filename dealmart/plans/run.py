@@ -24,6 +24,7 @@ from dealmart.operators import payments as pm
 from dealmart.operators import quality as qa
 from dealmart.operators import ratings as rt
 from dealmart.operators import sales as sa
+from dealmart.operators import suggestions as sg
 from dealmart.operators import transactions as tx
 from dealmart.plans import incremental as inc
 from dealmart.plans import refresh as rf
@@ -278,6 +279,11 @@ def deal_companions(spark: SparkSession, root: str) -> DataFrame:
     return cp.deal_companions(s.order_header, s.order_line)
 
 
+def personal_deal_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return sg.personal_deal_suggestions(s.order_header, s.order_line)
+
+
 def monthly_sales_cube(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
     return bl.monthly_sales_cube(_revenue_rows(s), s.merchant, s.deal)
