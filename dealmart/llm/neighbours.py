@@ -1,11 +1,13 @@
 """Near-duplicate vectors by range search over a robust-pruned neighbour graph.
 
-1. *Shards.* Centroids are fitted on a bounded sample. Every vector goes to the shards of
-   its two nearest centroids, so shards overlap; a large cluster is split into parts.
+1. *Shards.* Centroids are fitted on a bounded sample, and again inside each cluster that is
+   still large, so their number grows with the table. Every vector goes to the shards of its
+   two nearest centroids, so shards overlap.
 2. *Graph.* In each shard a vector is joined to near ones, leaving out those that are
    better reached through a nearer neighbour (the robust pruning of Subramanya et al.,
    DiskANN, 2019). The adjacency lists of a vector from all its shards are united.
-3. *Search.* Every vector is a query in the shards of its nearest centroids: a greedy walk
+3. *Search.* Every vector is a query in the shards of a fixed number of nearest centroids, and
+   of all that lie within range themselves, as those of a dense group do: a greedy walk
    from the shard's medoid and the vectors nearest its entry points leads to the query's
    neighbourhood, which is then expanded as long as vectors within range turn up.
 4. *Verification.* A link counts only if the cosine in double precision reaches the
@@ -30,9 +32,15 @@ from dealmart.operators.graph import connected_components
 from dealmart.session import cut_lineage
 
 SAMPLE = 16384
-SHARD = 1000
+SHARD = 250
 MOST_CENTROIDS = 4096
-VISITS = 4
+VISITS = 8
+# Clusters above this many vectors are divided again, by centroids fitted on about FIT of them.
+LARGE = 8 * SHARD
+FIT = 2048
+MOST_CHILDREN = 64
+CHILD_VISITS = 12
+LEVELS = 5
 CANDIDATES = 48
 DEGREE = 16
 ALPHA = 1.2
@@ -75,6 +83,70 @@ def fit_centroids(sample: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centroids
 
 
+def nearest_cells(v: np.ndarray, centroids: np.ndarray, visits: int, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each vector the ``visits`` nearest centroids and all within range, with their cosines."""
+    for first in range(0, len(v), 1024):
+        for row in v[first : first + 1024] @ centroids.T:
+            order = np.argsort(-row, kind="stable")[: max(visits, int((row >= least).sum()))]
+            yield order, row[order]
+
+
+def divide_large_cells(assigned: DataFrame, visits: int, least: float, large: int, shard: int) -> DataFrame:
+    """``assigned`` with every cell of more than ``large`` vectors replaced by smaller ones.
+
+    ``cells`` lists (cosine, cell) of the cells a vector visits, nearest first; it lives in the
+    first. A cell that no centroids can divide stays as it is after a few attempts.
+    """
+
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by("vec_id")
+        k = max(2, min(MOST_CHILDREN, table["n"][0].as_py() // shard, table.num_rows // 4))
+        centroids = fit_centroids(matrix(table["v"]), min(k, table.num_rows))
+        return pa.table({"cell": table["cell"][:1], "centroids": pa.array([centroids.tobytes()], pa.binary())})
+
+    def descend(asking: pa.Table, cells: pa.Table) -> pa.Table:
+        ids, found, cosines = [], [], []
+        if asking.num_rows and cells.num_rows:
+            v, cell = matrix(asking["v"]), cells["cell"][0].as_py()
+            centroids = np.frombuffer(cells["centroids"][0].as_py()).reshape(-1, v.shape[1])
+            for i, (order, cosine) in zip(asking["vec_id"].to_pylist(), nearest_cells(v, centroids, visits, least)):
+                ids += [i] * len(order)
+                found += [f"{cell}/{c}" for c in order]
+                cosines += cosine.tolist()
+        return pa.table({"vec_id": pa.array(ids, pa.int64()), "cosine": pa.array(cosines, pa.float64()), "cell": pa.array(found, pa.string())})
+
+    for level in range(LEVELS):
+        sizes = assigned.groupBy(F.col("cells")[0]["cell"].alias("cell")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > large)
+        sizes = cut_lineage(sizes)
+        if sizes.isEmpty():
+            break
+        chosen = F.pmod(F.xxhash64("vec_id", F.lit(level)), F.col("n")) < FIT
+        fitted = cut_lineage(
+            assigned.select("vec_id", "v", F.col("cells")[0]["cell"].alias("cell")).join(sizes, "cell").where(chosen)
+            .groupBy("cell").applyInArrow(fit, "cell string, centroids binary")
+        )
+        # The vectors that visit a cell meet its centroids in chunks of bounded size.
+        chunks = sizes.join(fitted, "cell").withColumn("chunks", F.ceil(F.col("n") / F.lit(large)).cast("int"))
+        visiting = assigned.select("vec_id", F.explode("cells").alias("at")).select("vec_id", "at.cosine", "at.cell")
+        asking = (
+            assigned.select("vec_id", "v", F.explode("cells.cell").alias("cell"))
+            .join(chunks.select("cell", "chunks"), "cell")
+            .select("cell", F.pmod(F.xxhash64("vec_id"), F.col("chunks")).cast("int").alias("chunk"), "vec_id", "v")
+        )
+        answering = chunks.select("cell", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), "centroids")
+        smaller = asking.groupBy("cell", "chunk").cogroup(answering.groupBy("cell", "chunk")).applyInArrow(
+            descend, "vec_id long, cosine double, cell string"
+        )
+        ranked = F.sort_array(F.collect_list(F.struct("cosine", "cell")), asc=False)
+        cells = (
+            visiting.join(sizes, "cell", "left_anti").select("vec_id", "cosine", "cell").unionByName(smaller)
+            .groupBy("vec_id").agg(ranked.alias("cells"))
+            .select("vec_id", F.filter("cells", lambda x, i: (i < visits) | (x["cosine"] >= least)).alias("cells"))
+        )
+        assigned = cut_lineage(assigned.drop("cells").join(cells, "vec_id"))
+    return assigned
+
+
 def prune(near: np.ndarray, to_query: np.ndarray, between: np.ndarray) -> list[int]:
     """Of the candidates by falling cosine, those not better reached through a kept one."""
     kept, open_ = [], np.ones(len(near), bool)
@@ -99,7 +171,14 @@ def build_graph(table: pa.Table) -> pa.Table:
             near = np.argpartition(-row, CANDIDATES)[:CANDIDATES] if len(row) > CANDIDATES else np.arange(len(row))
             near = near[np.argsort(-row[near], kind="stable")]
             near = near[near != i]
-            lists.append(ids[prune(near, row[near], v[near] @ v[near].T)].tolist())
+            lists.append(prune(near, row[near], v[near] @ v[near].T))
+    # Links back from the nearest ones, without which parts of dense groups can't be reached.
+    back: list[list[int]] = [[] for _ in lists]
+    for i, near in enumerate(lists):
+        for j in near[:4]:
+            if len(back[j]) < DEGREE:
+                back[j].append(i)
+    lists = [ids[near + more].tolist() for near, more in zip(lists, back)]
     return pa.table({"vec_id": ids, "near": pa.array(lists, pa.list_(pa.int64()))})
 
 
@@ -196,36 +275,41 @@ def near_duplicates(
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                order = np.argsort(-(matrix(batch.column(1)) @ centroids.T), axis=1)[:, :visits]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(order.tolist(), pa.list_(pa.int32()))], names=["vec_id", "v", "copies", "clusters"])
-
-    assigned = cut_lineage(points.mapInArrow(assign, "vec_id long, v binary, copies long, clusters array<int>"))
-    parts = assigned.groupBy(F.col("clusters")[0].alias("cluster")).agg(F.ceil(F.count(F.lit(1)) / (2 * SHARD)).cast("int").alias("parts"))
+                near = nearest_cells(matrix(batch.column(1)), centroids, visits, least)
+                cells = [[{"cosine": float(x), "cell": str(c)} for c, x in zip(*found)] for found in near]
+                kind = pa.list_(pa.struct([("cosine", pa.float64()), ("cell", pa.string())]))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, kind)], names=["vec_id", "v", "copies", "cells"])
+
+    schema = "vec_id long, v binary, copies long, cells array<struct<cosine: double, cell: string>>"
+    assigned = divide_large_cells(cut_lineage(points.mapInArrow(assign, schema)), CHILD_VISITS, least, LARGE, SHARD)
+    assigned = assigned.withColumn("cells", F.col("cells.cell"))
+    # What is left of differences in size: a cell is searched in parts, each by all its visitors.
+    parts = assigned.groupBy(F.col("cells")[0].alias("cell")).agg(F.ceil(F.count(F.lit(1)) / (2 * SHARD)).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int").alias("part")
 
-    overlapping = assigned.select("vec_id", "v", F.explode(F.slice("clusters", 1, 2)).alias("cluster"))
+    overlapping = assigned.select("vec_id", "v", F.explode(F.slice("cells", 1, 2)).alias("cell"))
     graph = (
-        overlapping.join(parts, "cluster").select("cluster", part, "vec_id", "v")
-        .groupBy("cluster", "part").applyInArrow(build_graph, "vec_id long, near array<long>")
+        overlapping.join(parts, "cell").select("cell", part, "vec_id", "v")
+        .groupBy("cell", "part").applyInArrow(build_graph, "vec_id long, near array<long>")
         .groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
     )
     members = (
         assigned.join(graph, "vec_id", "left")
-        .withColumn("cluster", F.col("clusters")[0])
-        .join(parts, "cluster")
-        .select("cluster", part, "vec_id", "v", "copies", "near", F.lit(True).alias("member"))
+        .withColumn("cell", F.col("cells")[0])
+        .join(parts, "cell")
+        .select("cell", part, "vec_id", "v", "copies", "near", F.lit(True).alias("member"))
     )
-    # A vector asks every part of the clusters it visits but the one it lives in.
+    # A vector asks every part of the cells it visits but the one it lives in.
     home = (F.col("rank") == 0) & (F.col("part") == F.pmod(F.xxhash64("vec_id"), F.col("parts")))
     visitors = (
-        assigned.select("vec_id", "v", "copies", F.posexplode("clusters").alias("rank", "cluster"))
-        .join(parts, "cluster")
+        assigned.select("vec_id", "v", "copies", F.posexplode("cells").alias("rank", "cell"))
+        .join(parts, "cell")
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .where(~home)
-        .select("cluster", "part", "vec_id", "v", "copies", F.lit(None).cast("array<long>").alias("near"), F.lit(False).alias("member"))
+        .select("cell", "part", "vec_id", "v", "copies", F.lit(None).cast("array<long>").alias("near"), F.lit(False).alias("member"))
     )
     found = cut_lineage(
-        members.unionByName(visitors).groupBy("cluster", "part")
+        members.unionByName(visitors).groupBy("cell", "part")
         .applyInArrow(_search_shard(least), "vec_id long, n long, label long")
     )
     components = connected_components(found.select(F.col("vec_id").alias("a"), F.col("label").alias("b")))

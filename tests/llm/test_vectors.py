@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dealmart.llm import blocks, nearest, negatives
+from dealmart.llm import blocks, nearest, negatives, neighbours
 
 SCHEMA = "vec_id long, embedding array<double>, label int, rank int, score double"
 
@@ -85,3 +85,24 @@ def test_small_and_empty_tables(spark):
     assert nearest.nearest(df.limit(0), every).count() == 0
     assert negatives.hard_negatives(df.limit(0), every).count() == 0
     assert negatives.hard_negatives(df, F.lit(False)).count() == 0
+
+
+def test_near_duplicates_with_several_levels_of_clusters(spark, monkeypatch):
+    # Four first clusters, so that each is divided two or three times, as in a very large table.
+    for name, value in {"SHARD": 40, "LARGE": 320, "MOST_CENTROIDS": 4, "MOST_CHILDREN": 4}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    rng = np.random.default_rng(4)
+    loose = np.repeat(rng.standard_normal((1200, 32)), 3, axis=0)
+    loose += 0.15 * rng.standard_normal(loose.shape)
+    dense = rng.standard_normal(32) + 0.1 * rng.standard_normal((800, 32))
+    v = np.vstack([loose, dense])
+    df = spark.createDataFrame(list(enumerate(v.tolist())), "vec_id long, embedding array<double>")
+    found = np.array(sorted(map(tuple, neighbours.near_duplicates(df).select("vec_id", "n_links", "component_id").collect())))
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert found[:, 0].tolist() == list(range(len(v)))
+    assert (found[:, 1] <= links).all()
+    for part in (slice(0, len(loose)), slice(len(loose), None)):
+        assert found[part, 1].sum() >= 0.9 * links[part].sum()
+    # The dense group is one component although it fills many clusters.
+    assert (found[len(loose) :, 2] == len(loose)).mean() >= 0.99
