@@ -84,6 +84,40 @@ def voucher_facts(revenue: DataFrame, order_bom: DataFrame, attempt_log: DataFra
     )
 
 
+def merchant_payment_mix(revenue: DataFrame, attempt_log: DataFrame) -> DataFrame:
+    """Per merchant and order month, billing by the tenders that paid the order, for fee estimates.
+
+    Gateways charge for what they collect, store credits cost nothing. An order counts as paid by
+    every tender with a successful countable attempt. Each voucher counts once, with its largest
+    billing and merchant id; vouchers without a merchant or a date form groups of their own.
+    """
+    paid = (
+        attempt_log.where((F.col("paymentflag") == C.REPORTABLE_FLAG) & (F.col("status") == C.SUCCESSFUL_STATUS))
+        .groupBy(F.col("orderid").alias("order_id"))
+        .agg(
+            F.coalesce(F.bool_or(F.col("transactiontype") == C.CREDIT_TYPE), F.lit(False)).alias("credit"),
+            F.coalesce(F.bool_or(F.col("transactiontype") == C.CASH_TYPE), F.lit(False)).alias("gateway"),
+        )
+    )
+    vouchers = revenue.groupBy("order_id", "voucher_id").agg(
+        *(F.max(c).alias(c) for c in ("order_date", "merchant_id", "gross_billing"))
+    )
+    by = F.when(F.expr("credit AND gateway"), "both").when(F.col("credit"), "credit").when(F.col("gateway"), "gateway")
+    billed = lambda tender: F.coalesce(F.sum(F.when(F.col("paid_by") == tender, F.col("gross_billing"))), F.lit(0.0))
+    return (
+        vouchers.join(paid, "order_id", "left")
+        .withColumn("paid_by", F.coalesce(by, F.lit("none")))
+        .groupBy("merchant_id", C.month_start("order_date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("vouchers"),
+            billed("credit").alias("credit_billing"),
+            billed("gateway").alias("gateway_billing"),
+            billed("both").alias("mixed_billing"),
+            billed("none").alias("unpaid_billing"),
+        )
+    )
+
+
 def voucher_table_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Vouchers added, changed and removed per order date between two voucher tables.
 
@@ -135,3 +169,17 @@ SELECT v.order_id, voucher_id, user_id, platform, order_date, merchant_id, deal_
 FROM v LEFT JOIN ({ORDER_CASHBACK_TOTALS_SQL}) b ON v.order_id = b.order_id
 LEFT JOIN o ON v.order_id = o.orderid LEFT JOIN g ON v.order_id = g.orderid
 """
+
+MERCHANT_PAYMENT_MIX_SQL = f"""
+WITH v AS (SELECT order_id, max(order_date) AS order_date, max(merchant_id) AS merchant_id,
+    max(gross_billing) AS billing FROM ({ORDER_LINE_REVENUE_SQL}) GROUP BY order_id, voucher_id),
+s AS (SELECT DISTINCT orderid, transactiontype FROM payment_attempt_log WHERE paymentflag = 2 AND status = 23),
+t AS (SELECT *, order_id IN (SELECT orderid FROM s WHERE transactiontype = 1) AS credit,
+    order_id IN (SELECT orderid FROM s WHERE transactiontype = 2) AS gateway FROM v)
+SELECT merchant_id, CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS vouchers,
+  coalesce(sum(billing) FILTER (credit AND NOT gateway), 0) AS credit_billing,
+  coalesce(sum(billing) FILTER (gateway AND NOT credit), 0) AS gateway_billing,
+  coalesce(sum(billing) FILTER (credit AND gateway), 0) AS mixed_billing,
+  coalesce(sum(billing) FILTER (NOT credit AND NOT gateway), 0) AS unpaid_billing
+FROM t GROUP BY ALL
+"""

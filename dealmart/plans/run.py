@@ -309,6 +309,11 @@ def voucher_facts(spark: SparkSession, root: str) -> DataFrame:
     return fa.voucher_facts(_revenue_rows(s), s.order_bom, s.payment_attempt_log)
 
 
+def merchant_payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return fa.merchant_payment_mix(_revenue_rows(s), s.payment_attempt_log)
+
+
 # Payments.
 
 

@@ -29,6 +29,7 @@ REFERENCE = [
     ("closed_outlet_sales", li.CLOSED_OUTLET_SALES_SQL),
     ("promo_code_reuse", sa.PROMO_CODE_REUSE_SQL),
     ("voucher_facts", fa.VOUCHER_FACTS_SQL),
+    ("merchant_payment_mix", fa.MERCHANT_PAYMENT_MIX_SQL),
     ("stream_gateway_health", pm.GATEWAY_HEALTH_SQL),
 ]
 
@@ -206,3 +207,26 @@ def test_audit_sample_over_several_ranges(spark):
     sample = lambda n: ap.voucher_audit_sample(revenue, rate=0.1, seed=3, rows_per_range=n)
     assert _found(sample(50).groupBy("merchant_id").count()) == [(0, 200), (1, 100)]
     assert _found(sample(50).select("voucher_id")) == _found(sample(10**6).select("voucher_id"))
+
+
+def test_payment_mix_counts_each_voucher_under_its_orders_tenders(spark):
+    revenue = _rows(
+        spark,
+        "order_id long, voucher_id long, merchant_id long, order_date string, gross_billing double",
+        [(1, 1, 7, "2020-01-31", 10.0), (1, 1, 7, "2020-01-31", 10.0), (1, 2, 7, "2020-01-31", None),
+         (2, 3, 7, "2020-01-01", 5.0), (3, 4, 7, "2020-02-01", 3.0), (4, 5, 8, "2020-02-01", 2.0), (5, 6, None, None, 1.0)],
+    ).withColumn("order_date", F.to_date("order_date"))
+    log = _rows(
+        spark,
+        "orderid long, transactiontype int, paymentflag int, status int",
+        # Order 2 is paid by both; order 3 only has a failed and an uncounted attempt.
+        [(1, 2, 2, 23), (1, 2, 2, 23), (1, 1, 2, 22), (2, 1, 2, 23), (2, 2, 2, 23), (3, 2, 2, 22), (3, 2, 1, 23),
+         (4, 1, 2, 23), (5, None, 2, 23)],
+    )
+    found = fa.merchant_payment_mix(revenue, log).withColumn("month", F.col("month").cast("string"))
+    assert _found(found) == [
+        (7, "2020-01-01", 3, 0.0, 10.0, 5.0, 0.0),
+        (7, "2020-02-01", 1, 0.0, 0.0, 0.0, 3.0),
+        (8, "2020-02-01", 1, 2.0, 0.0, 0.0, 0.0),
+        (None, None, 1, 0.0, 0.0, 0.0, 1.0),
+    ]
