@@ -304,7 +304,8 @@ def merchant_segments(
 
 def merchant_month_history(revenue: DataFrame, reviews: DataFrame, order_header: DataFrame) -> DataFrame:
     """Per merchant and month: first-party ratings count and mean, refund rate, and the
-    next month's mean rating (the label), with a trailing three-month mean."""
+    next month's mean rating (the label), with the mean over this and the two calendar
+    months before it."""
     dates = order_header.select(F.col("orderid").alias("order_id"), C.local_date("createdat").alias("d"))
     ratings = (
         order_ratings(reviews)
@@ -322,12 +323,13 @@ def merchant_month_history(revenue: DataFrame, reviews: DataFrame, order_header:
         .agg(F.avg(F.col("r").cast("double")).alias("refund_rate"))
     )
     by_merchant = Window.partitionBy("merchant_id").orderBy("month")
+    by_calendar = Window.partitionBy("merchant_id").orderBy(F.year("month") * 12 + F.month("month"))
     return (
         ratings.join(refunds, ["merchant_id", "month"], "left")
         .withColumn("refund_rate", F.coalesce("refund_rate", F.lit(0.0)))
         .withColumn(
             "trailing_rating",
-            F.avg("mean_rating").over(by_merchant.rowsBetween(-2, 0)),
+            F.avg("mean_rating").over(by_calendar.rangeBetween(-2, 0)),
         )
         .withColumn("next_month", F.lead("month").over(by_merchant))
         .withColumn("next_rating", F.lead("mean_rating").over(by_merchant))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -109,3 +110,76 @@ def test_rating_forecast_backtest(src, revenue):
     model = sum((p.predicted_mean_rating - p.mean_rating) ** 2 for p in pairs)
     constant = sum((mean - p.mean_rating) ** 2 for p in pairs)
     assert model <= constant * 1.5
+
+
+# Made-up rows with a planted link, which a constant guess can't follow.
+
+
+def _held_out_losses(rows) -> tuple[float, float]:
+    """Log loss of the model and of the constant rate on (outcome, probability) pairs."""
+    rate = sum(1 for y, _ in rows if y) / len(rows)
+    return _log_loss(rows, lambda r: r[1]), _log_loss(rows, lambda r: rate)
+
+
+def test_payment_failure_follows_the_gateway(spark):
+    rng = random.Random(2)
+    modes = [(i, rng.choice([1, 2])) for i in range(2000)]
+    paid = [(i, 2, m, 22 if rng.random() < (0.8 if m == 1 else 0.1) else 23) for i, m in modes]
+    attempts = spark.createDataFrame(paid, "orderid long, transactiontype int, paymentmode int, status int")
+    header = spark.createDataFrame(
+        [(i, "app", 1000, 1000, i * 60_000) for i, _ in modes],
+        "orderid long, source string, payable long, totalprice long, createdat long",
+    )
+    found = md.payment_failure_model(attempts, header).where("held_out").select("failed", "failure_probability")
+    model, constant = _held_out_losses(found.collect())
+    assert model < 0.8 * constant
+
+
+def test_refund_risk_follows_the_merchant(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(3000):
+        merchant = rng.randrange(10)
+        refunded = rng.random() < (0.7 if merchant < 3 else 0.05)
+        rows.append((i, i, merchant, 100 + i % 7, 50.0, "Refunded" if refunded else "Redeemed"))
+    revenue = spark.createDataFrame(
+        rows, "voucher_id long, order_id long, merchant_id long, deal_id long, unit_price double, order_status string"
+    )
+    header = revenue.selectExpr("order_id AS orderid", "'web' AS source", "CAST(NULL AS string) AS promocode")
+    deal = spark.createDataFrame([(100 + k, "food") for k in range(7)], "_id long, categoryId string")
+    found = md.voucher_refund_model(revenue, header, deal).where("held_out").select("refunded", "refund_risk")
+    model, constant = _held_out_losses(found.collect())
+    assert model < 0.8 * constant
+
+
+def _reviews(spark, ratings: list[tuple]):
+    """Reviews, orders and vouchers of (merchant, month of 2020, rating), one order each."""
+    orders = [(i, int(dt.datetime(2020, month, 15, tzinfo=dt.UTC).timestamp() * 1000)) for i, (_, month, _) in enumerate(ratings)]
+    reviews = [(m, "INHOUSE", float(r), ([(i, 5)],)) for i, (m, _, r) in enumerate(ratings)]
+    revenue = [(m, dt.date(2020, month, 15), i, "Redeemed") for i, (m, month, _) in enumerate(ratings)]
+    return (
+        spark.createDataFrame(revenue, "merchant_id long, order_date date, voucher_id long, order_status string"),
+        spark.createDataFrame(
+            reviews,
+            "toMemberId long, source string, rating double, "
+            "RatingContext struct<vouchers: array<struct<orderId: long, dealId: long>>>",
+        ),
+        spark.createDataFrame(orders, "orderid long, createdat long"),
+    )
+
+
+def test_trailing_rating_covers_calendar_months(spark):
+    history = md.merchant_month_history(*_reviews(spark, [(1, 1, 1), (1, 2, 2), (1, 4, 4), (1, 8, 5), (2, 4, 3)]))
+    found = {(r.merchant_id, r.month.month): (r.trailing_rating, r.label) for r in history.collect()}
+    assert found == {(1, 1): (1.0, 2.0), (1, 2): (1.5, None), (1, 4): (3.0, None), (1, 8): (5.0, None), (2, 4): (3.0, None)}
+
+
+def test_rating_forecast_follows_the_merchant(spark):
+    rng = random.Random(4)
+    usual = {m: rng.uniform(1.5, 4.5) for m in range(150)}
+    rows = [(m, month, usual[m] + rng.gauss(0, 0.3)) for m in usual for month in range(1, 7)]
+    found = md.merchant_rating_forecast(*_reviews(spark, rows)).where("held_out").collect()
+    mean = sum(usual[r.merchant_id] for r in found) / len(found)
+    model = sum((r.predicted_mean_rating - usual[r.merchant_id]) ** 2 for r in found)
+    assert len(found) >= 10
+    assert model < 0.25 * sum((mean - usual[r.merchant_id]) ** 2 for r in found)
