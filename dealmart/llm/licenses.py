@@ -30,6 +30,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealmart.session import cut_lineage
+
 # By SPDX identifier: the full text to compare with, and the title that the file must hold.
 # Some licences differ from another one's text in a few clauses and the title only.
 CC = "creative commons attribution{} 4.0 international public license"
@@ -158,7 +160,8 @@ def match_notices(files: DataFrame, path: str, text: str, least: float, template
     """(path, license, score) of every file whose notice is near enough to a template."""
     spark = files.sparkSession
     lines = F.filter(F.split(F.col(text), "\n"), lambda x: x.rlike(NOTICE))
-    notices = (
+    # Stored, so that the texts are read once for all uses below.
+    notices = cut_lineage(
         files.where(F.col(text).rlike(NOTICE))
         .select(F.col(path).alias("path"), F.explode(terms(F.array_join(lines, "\n"))).alias("term"))
         .groupBy("path", "term")
@@ -212,7 +215,7 @@ def scan_licenses(
     """Per file: path, license, score and origin (``notice``, ``directory`` or null)."""
     whole = match_full_texts(files, path, text, least_whole).withColumn("whole", F.lit(True))
     notices = match_notices(files, path, text, least, templates).withColumn("whole", F.lit(False))
-    own = (
+    own = cut_lineage(
         whole.unionByName(notices).groupBy("path")
         .agg(F.max_by(F.struct("license", "score"), "whole").alias("best")).select("path", "best.*")
     )
