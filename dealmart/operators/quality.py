@@ -69,19 +69,24 @@ def orphan_order_lines(order_line: DataFrame, order_header: DataFrame) -> DataFr
 
     A placeholder order id may hold any number of vouchers, so rows are first counted per
     voucher and per merchant of an order, by many tasks, and those counts then per order.
+    Both counts come from one pass, so a task sorts the lines and the headers only once.
     """
-    orphans = order_line.join(order_header.select("orderid"), "orderid", "left_anti")
-    order_id = F.col("orderid").alias("order_id")
-    vouchers = (
-        orphans.groupBy(order_id, "orderlineid").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("order_id")
-        .agg(F.sum("n").alias("line_rows"), F.count("orderlineid").alias("vouchers"))
+    orphans = order_line.where(F.col("orderid").isNotNull()).join(
+        order_header.select("orderid"), "orderid", "left_anti"
     )
-    merchants = (
-        orphans.select(order_id, "merchantid").distinct()
-        .groupBy("order_id").agg(F.count("merchantid").alias("merchants"))
+    found = F.stack(
+        F.lit(2), F.lit(True), F.col("orderlineid"), F.lit(False), F.col("merchantid")
+    ).alias("is_voucher", "id")
+    counts = (
+        orphans.select(F.col("orderid").alias("order_id"), found)
+        .groupBy("order_id", "is_voucher", "id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return counts.groupBy("order_id").agg(
+        F.sum(F.when(F.col("is_voucher"), F.col("n"))).alias("line_rows"),
+        F.count(F.when(F.col("is_voucher"), F.col("id"))).alias("vouchers"),
+        F.count(F.when(~F.col("is_voucher"), F.col("id"))).alias("merchants"),
     )
-    return vouchers.join(merchants, "order_id")
 
 
 def orders_without_lines(order_header: DataFrame, order_line: DataFrame) -> DataFrame:

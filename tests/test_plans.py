@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from dealmart.operators import quality
 from dealmart.plans import run
 from tests.conftest import data_dir
 
@@ -46,6 +47,19 @@ def test_outlet_snapshot_shuffled_once(no_broadcast):
     assert len(snapshot) == 2  # the snapshot side and the daily-means side of the sort-merge join
 
 
+def test_orphan_lines_are_found_once(no_broadcast):
+    plan = _plan(run.orphan_order_lines(no_broadcast, data_dir("sf0.001")))
+    assert plan.count("SortMergeJoin") == 1
+
+
+def test_orphan_lines_count_repeats_and_missing_merchants(spark):
+    # Made-up orders: 1 has a header, 2 and 3 have none.
+    lines = [(1, 10, 5), (2, 20, 5), (2, 20, 5), (2, 21, None), (2, 22, 22), (3, 30, None), (None, 40, 5)]
+    order_line = spark.createDataFrame(lines, "orderid bigint, orderlineid bigint, merchantid bigint")
+    found = quality.orphan_order_lines(order_line, spark.createDataFrame([(1,)], "orderid bigint"))
+    assert sorted(map(tuple, found.collect())) == [(2, 4, 3, 2), (3, 1, 1, 0)]
+
+
 def test_filters_reach_the_scan(spark):
     plan = _plan(run.external_ratings(spark, data_dir("sf0.001")))
     assert "PushedFilters: [In(source, [TRIPADVISOR,ZOMATO])]" in plan
