@@ -47,6 +47,16 @@ def test_outlet_snapshot_shuffled_once(no_broadcast):
     assert len(snapshot) == 2  # the snapshot side and the daily-means side of the sort-merge join
 
 
+def _wide_distincts(plan: str) -> int:
+    """Aggregates that hold whole voucher rows in a task's memory."""
+    return len(re.findall(r"HashAggregate\(keys=\[[^]]*voucher_id", plan))
+
+
+def test_cashback_rows_are_deduplicated_once(no_broadcast):
+    plan = _plan(run.order_line_cashback(no_broadcast, data_dir("sf0.001")))
+    assert _wide_distincts(plan) == 2  # the two halves of one distinct
+
+
 def test_orphan_lines_are_found_once(no_broadcast):
     plan = _plan(run.orphan_order_lines(no_broadcast, data_dir("sf0.001")))
     assert plan.count("SortMergeJoin") == 1
