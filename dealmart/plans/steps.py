@@ -188,8 +188,10 @@ FROM days o LEFT JOIN daily d ON o.report_date = d.order_date AND o.merchant_id
 def attach_cash(spark: SparkSession, root: str) -> DataFrame:
     """Voucher rows with cashback, each paired with every distinct cash attempt of its order."""
     s = Sources(spark, root)
-    cashback = tx.order_line_cashback(tx.order_line_revenue(s.order_header, s.order_line), s.order_bom)
-    return tx.attach_cash(cashback, tx.cash_payments(s.payment_transaction))
+    revenue = tx.order_line_revenue(s.order_header, s.order_line, deduplicate=False)
+    cashback = tx.order_line_cashback(revenue, s.order_bom, deduplicate=False)
+    # One distinct at the end: rows stay sorted by order through all joins until then.
+    return tx.attach_cash(cashback, tx.cash_payments(s.payment_transaction)).distinct()
 
 
 ATTACH_CASH_SQL = f"""

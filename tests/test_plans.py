@@ -8,7 +8,7 @@ import re
 import pytest
 
 from dealmart.operators import quality
-from dealmart.plans import run
+from dealmart.plans import run, steps
 from tests.conftest import data_dir
 
 
@@ -57,6 +57,11 @@ def test_cashback_rows_are_deduplicated_once(no_broadcast):
     assert _wide_distincts(plan) == 2  # the two halves of one distinct
 
 
+def test_cash_attempts_join_rows_in_order(no_broadcast):
+    plan = _plan(steps.attach_cash(no_broadcast, data_dir("sf0.001")))
+    assert _wide_distincts(plan) == 2
+
+
 def test_orphan_lines_are_found_once(no_broadcast):
     plan = _plan(run.orphan_order_lines(no_broadcast, data_dir("sf0.001")))
     assert plan.count("SortMergeJoin") == 1
