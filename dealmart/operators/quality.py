@@ -223,7 +223,10 @@ def merchant_mart_fanout(catalog: DataFrame, status: DataFrame) -> DataFrame:
     small counts is its number of rows, and the mart itself is not built.
     """
     catalog_rows = catalog.groupBy("merchant_id", "deal_id").agg(F.count(F.lit(1)).alias("catalog_rows"))
-    status_rows = status.groupBy("report_date", C.id_text("merchant_id").alias("merchant_id"), "deal_id").agg(
+    # Dealt out anew, so that no task counts rows next to what it needed to build them.
+    key = ["report_date", "merchant_id", "deal_id"]
+    status = status.withColumn("merchant_id", C.id_text("merchant_id")).repartition(*key)
+    status_rows = status.groupBy(*key).agg(
         F.count(F.lit(1)).alias("status_rows"), F.countDistinct("rating_source", "avg_rating").alias("ratings")
     )
     return (
