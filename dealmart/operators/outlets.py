@@ -150,8 +150,13 @@ def city_merchant_coverage(merchant: DataFrame, outlets: DataFrame, order_line:
 
 
 def rating_coverage_daily(status: DataFrame) -> DataFrame:
-    """Per report date and rating source: outlet-day rows, outlets, live rows, mean rating."""
-    per_outlet = status.groupBy("report_date", "rating_source", "deal_id", "merchant_id").agg(
+    """Per report date and rating source: outlet-day rows, outlets, live rows, mean rating.
+
+    The rows are dealt out anew for the groups, so that no task holds them next to what it
+    needed to build the status rows.
+    """
+    outlet = ["report_date", "rating_source", "deal_id", "merchant_id"]
+    per_outlet = status.repartition(*outlet).groupBy(*outlet).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("is_live") == 1, 1)).alias("live_rows"),
         F.sum("avg_rating").alias("rating_sum"),

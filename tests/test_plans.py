@@ -47,7 +47,7 @@ def test_outlet_snapshot_shuffled_once(no_broadcast):
     assert len(snapshot) == 2  # the snapshot side and the daily-means side of the sort-merge join
 
 
-@pytest.mark.parametrize("report", [run.merchant_mart_fanout])
+@pytest.mark.parametrize("report", [run.rating_coverage_daily, run.merchant_mart_fanout])
 def test_status_rows_are_counted_in_tasks_of_their_own(no_broadcast, report):
     plan = _plan(report(no_broadcast, data_dir("sf0.001")))
     # The counts start from rows that were shuffled after the distinct of the status table.
