@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from dealmart.functions import columns as C
 from dealmart.operators.outlets import _merchant_days
 from dealmart.operators.ratings import order_ratings
+from dealmart.session import cut_lineage
 
 HOLDOUT_PERCENT = 20
 # Decoded statuses that count as a refund or cancellation.
@@ -121,16 +122,18 @@ def voucher_refund_model(
     categories = deal.select(
         F.col("_id").alias("deal_id"), F.coalesce("categoryId", F.lit("unknown")).alias("category_id")
     )
-    train = vouchers.where(~F.col("held_out"))
-    base = train.agg(F.avg(F.col("refunded").cast("double"))).scalar()
+    # Counted once for all later steps: few rows, as most outlets sell few deals.
+    counts = cut_lineage(
+        vouchers.where(~F.col("held_out"))
+        .groupBy("merchant_id", "deal_id")
+        .agg(F.sum(F.col("refunded").cast("double")).alias("refunds"), F.count(F.lit(1)).cast("double").alias("n"))
+    )
+    base = counts.agg(F.sum("refunds") / F.sum("n")).scalar()
     own = F.when(~F.col("held_out"), F.col("refunded").cast("double")).otherwise(F.lit(0.0))
     own_n = F.when(~F.col("held_out"), F.lit(1.0)).otherwise(F.lit(0.0))
 
     def stats(key: str, prefix: str) -> DataFrame:
-        return train.groupBy(key).agg(
-            F.sum(F.col("refunded").cast("double")).alias(f"{prefix}_sum"),
-            F.count(F.lit(1)).cast("double").alias(f"{prefix}_n"),
-        )
+        return counts.groupBy(key).agg(F.sum("refunds").alias(f"{prefix}_sum"), F.sum("n").alias(f"{prefix}_n"))
 
     def encoded(prefix: str):
         # Leave-one-out: a training voucher's own label is taken out of its group's rate.
@@ -170,7 +173,9 @@ def voucher_refund_model(
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
-    model = pipeline.fit(data.where(~F.col("held_out")))
+    # Every stage of the pipeline reads the training rows again.
+    features = ["label", *cats, "has_promo", "log_price", "merchant_rate", "deal_rate"]
+    model = pipeline.fit(cut_lineage(data.where(~F.col("held_out")).select(*features)))
     return model.transform(data).select(
         "voucher_id",
         "order_id",
