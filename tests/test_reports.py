@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import permutations
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +78,22 @@ def test_pairs_of_a_customer_in_blocks_count_once(spark):
     assert pairs.where("customers_both <> 1").count() == 0
 
 
+def test_pairs_are_counted_in_steps_and_only_the_wanted_ones_are_returned(spark, monkeypatch):
+    baskets = [[c % 5, 5 + c % 3, 8 + c % 2] for c in range(60)]
+    both = Counter(pair for deals in baskets for pair in permutations(deals, 2))
+    lists = pa.array(baskets, pa.list_(pa.int64()))
+    monkeypatch.setattr(cp, "PAIRS_AT_ONCE", 50)
+    steps = list(cp._pair_counts(lists, lists))
+    assert len(steps) > 5 and max(n.sum() for _, _, n in steps) <= 60 * 3
+    assert {(a, b): n for step in steps for a, b, n in zip(*step)} == both
+
+    bought = _rows(spark, "customer_id long, deal_id long", [(c, d) for c, deals in enumerate(baskets) for d in deals])
+    found = _found(cp.other_deals(bought, least=7))
+    assert found == sorted(((a, b, n) for (a, b), n in both.items() if n >= 7), key=str)
+    # Deal 0 shares as many customers with 8 as with 9 and fewer with the others.
+    assert (0, 8, both[0, 8]) in _found(cp.other_deals(bought, top=1, deals_per_block=1000))
+
+
 def _revenue(spark, rows):
     columns = (
         "merchant_id long, voucher_id long, order_date string, gross_billing double, gross_revenue double, "
