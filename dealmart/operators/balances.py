@@ -153,6 +153,8 @@ def merchant_payout_statement(revenue: DataFrame, order_bom: DataFrame) -> DataF
 
 
 CUBE = ["month", "city", "category_id", "platform"]
+# Copies of a customer's cells, at most, that one task tells apart in memory.
+COPIES_PER_TASK = 8_000_000
 
 
 def monthly_sales_cube(revenue: DataFrame, merchant: DataFrame, deal: DataFrame) -> DataFrame:
@@ -162,7 +164,7 @@ def monthly_sales_cube(revenue: DataFrame, merchant: DataFrame, deal: DataFrame)
     simply add up. Those found in a single cell of the finest level do, and nearly all
     vouchers are: their cells are counted first, and only those counts go through the 16
     levels. Only vouchers and customers found in several cells are copied to each level and
-    counted there one by one.
+    counted there one by one. Most customers are, so their number of tasks follows the copies.
     """
     cities = merchant.groupBy(F.col("merchantId").alias("merchant_id")).agg(
         F.max(C.normalized_text("redemptionAddress.cityTown")).alias("city")
@@ -184,7 +186,8 @@ def monthly_sales_cube(revenue: DataFrame, merchant: DataFrame, deal: DataFrame)
     )
     billing, worth = F.max("gross_billing").alias("gross_billing"), F.max("gross_revenue").alias("gross_revenue")
     vouchers = rows.groupBy("voucher_id", *CUBE).agg(billing, worth)
-    users = rows.where("user_id IS NOT NULL").select("user_id", *CUBE).distinct()
+    tasks = 1 + revenue.count() * 2 ** len(CUBE) // COPIES_PER_TASK
+    users = rows.where("user_id IS NOT NULL").select("user_id", *CUBE).distinct().repartition(tasks, "user_id")
     users = users.select("*", *(F.lit(None).cast("double").alias(c) for c in ("gross_billing", "gross_revenue")))
     parts = []
     for found, key, name in ((vouchers, "voucher_id", "vouchers"), (users, "user_id", "customers")):

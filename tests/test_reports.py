@@ -103,6 +103,21 @@ def _revenue(spark, rows):
     return _rows(spark, columns, padded).withColumn("order_date", F.to_date("order_date"))
 
 
+def test_cube_counts_customers_in_more_tasks_when_there_are_more_rows(spark, monkeypatch):
+    rows = [(1 + i % 3, i, f"2017-0{1 + i % 4}-01", 10.0, 1.0, i, i % 7, 5, "ios") for i in range(60)]
+    merchant = _rows(spark, "merchantId long, redemptionAddress struct<cityTown:string>", [(1, ("Pune",)), (2, ("Goa",))])
+    deal = _rows(spark, "_id long, categoryId string", [(5, "SPA")])
+    cube = lambda: bl.monthly_sales_cube(_revenue(spark, rows), merchant, deal)
+    plan = lambda df: df._jdf.queryExecution().logical().toString()
+    expected, before = _found(cube()), plan(cube())
+    monkeypatch.setattr(bl, "COPIES_PER_TASK", 100)
+    assert "RepartitionByExpression" in before and plan(cube()) != before
+    assert _found(cube()) == expected
+    total = cube().where("NOT (by_month OR by_city OR by_category OR by_platform)").first()
+    assert (total.vouchers, total.customers, total.gross_billing) == (60, 7, 600.0)
+
+
+
 def test_balances_at_month_ends(spark):
     revenue = _revenue(spark, [
         (1, 1, "2017-01-31", 10.1), (1, 1, "2017-02-03", 12.2),  # repeated: opens early, worth most
