@@ -6,18 +6,19 @@ Two ways to avoid recomputing the whole history every day:
   recomputed from all inputs and replaces that partition alone, also where it is empty.
   The date becomes a range filter on the order creation time, which Parquet row-group
   statistics prune at the scan.
-- ``upsert_order_lines``: a batch of new or re-delivered order lines joins the lines
-  stored so far, and every order it touches is recomputed from all its lines and its
-  current header. Both tables are partitioned by order-id range; ids rise with arrival,
-  so only recent ranges and those of late orders are read and rewritten. Re-applying a
-  batch changes nothing.
+- ``upsert_order_lines``: a batch of new or re-delivered order lines is appended with the
+  headers its orders have now, so a merge costs as much as its batch, however large the
+  table is. Reading merges by order: every order's vouchers are those of all its lines so
+  far, with the header that its latest batch found. Re-applying a batch changes nothing.
+  After ``BATCHES_KEPT`` batches the merged rows are stored, by order-id range; ids rise with
+  arrival, so only recent ranges and those of late orders are rewritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealmart.functions import columns as C
@@ -25,6 +26,18 @@ from dealmart.operators import transactions as tx
 from dealmart.sources import stage
 
 PARTITION = "order_date"
+# Batches that a table of merged order lines keeps as they came.
+BATCHES_KEPT = 16
+HEADER_COLUMNS = [
+    "user_id",
+    "platform",
+    "is_paid",
+    "total_price",
+    "order_date",
+    "promo_code",
+    "promo_amount",
+    "has_header",
+]
 
 
 def build_voucher_table(order_header: DataFrame, order_line: DataFrame, path: str) -> None:
@@ -68,22 +81,31 @@ def upsert_order_lines(
     order_id_range: int = 1_000_000,
 ) -> None:
     """Merge a batch of order lines into the voucher table at ``path``, keyed by order."""
-    lines, by_order = f"{path}/lines", stage.id_range("orderid", order_id_range)
-    stage.merge_by_key(spark, lines, batch, ["orderid"], by_order, stage.union_distinct)
-    orders = batch.select("orderid").distinct()
-    received = stage.read_keys(spark, lines, orders, ["orderid"], by_order)
-    stage.merge_by_key(
-        spark,
-        f"{path}/vouchers",
-        tx.order_line_revenue(order_header, received, sort_merge=False),
-        ["order_id"],
-        stage.id_range("order_id", order_id_range),
-        keys=orders.withColumnRenamed("orderid", "order_id"),
+    lines = tx.voucher_lines(batch.where("orderid IS NOT NULL"))
+    headers = tx.order_headers(order_header).withColumn("has_header", F.lit(True))
+    rows = lines.join(headers, "order_id", "left").distinct()
+    if stage.append_rows(spark, path, rows, "merge") > BATCHES_KEPT:
+        by_order = stage.id_range("order_id", order_id_range)
+        stage.fold_appended(spark, path, by_order, lambda stored: _merged(stored).distinct())
+
+
+def _merged(rows: DataFrame) -> DataFrame:
+    """All lines of each order with the header, or none, that the order's latest batch found."""
+    order = Window.partitionBy("order_id")
+    latest = F.when(F.col("merge") == F.col("latest"), F.struct(*HEADER_COLUMNS))
+    return (
+        rows.withColumn("latest", F.max("merge").over(order))
+        .withColumn("headers", F.collect_set(latest).over(order))
+        .drop("merge", *HEADER_COLUMNS)
+        .withColumnRenamed("latest", "merge")
+        .select("*", F.inline("headers"))
+        .select(*rows.columns)
     )
 
 
 def read_upserted_vouchers(spark: SparkSession, path: str) -> DataFrame:
-    return stage.read_keyed(spark, f"{path}/vouchers").select(*tx.REVENUE_COLUMNS)
+    rows = _merged(stage.read_keyed(spark, path)).where("has_header")
+    return tx.revenue_rows(rows).distinct()
 
 
 # Reference SQL (DuckDB): the revenue rows of the latest local order date of the headers.

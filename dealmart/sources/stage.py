@@ -10,7 +10,8 @@ Partitioned tables (``replace_partitions``, ``merge_by_key``) are laid out by a
 id range. A change writes the new content of the partitions it touches to a new folder,
 then commits a one-row list of the current folder of every partition, itself a replaced
 table. So a change becomes visible in one step, a stop at any point loses nothing, and
-reads open only the partitions they need. One writer per table at a time.
+reads open only the partitions they need. One writer per table at a time. ``append_rows``
+adds rows without touching stored ones; ``fold_appended`` later moves them to their partitions.
 
 Superseded files stay for readers until ``KEPT_VERSIONS`` newer versions exist; then the
 process that wrote them removes them. It never removes what another run has written.
@@ -21,6 +22,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,6 +68,11 @@ def current_version(spark: SparkSession, location: str, table: str) -> str | Non
     return versions[-1] if versions else None
 
 
+def _number(version: str | None) -> int:
+    """Number of a version, higher than those of all versions before it; 0 for none."""
+    return int(version.rsplit("/v", 1)[1].split("-")[0]) if version else 0
+
+
 def replace_table(df: DataFrame, location: str, table: str) -> str:
     """Replace the stored table with ``df`` as a new committed version; return its path.
 
@@ -74,7 +81,7 @@ def replace_table(df: DataFrame, location: str, table: str) -> str:
     spark = df.sparkSession
     previous = current_version(spark, location, table)
     # Later than the current version even where this machine's clock is behind.
-    number = max(time.time_ns(), int(previous.rsplit("/v", 1)[1].split("-")[0]) + 1 if previous else 0)
+    number = max(time.time_ns(), _number(previous) + 1)
     version = f"{location.rstrip('/')}/{table}/v{number:020d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(version)
     if not path_exists(spark, f"{version}/{SUCCESS_MARKER}"):
@@ -125,6 +132,7 @@ def id_range(col: str, width: int = 1_000_000) -> Column:
 
 PART_COL = "key_part"
 NO_PART = "none"
+APPENDED = "appended-"
 
 
 def _part(layout: Column) -> Column:
@@ -170,14 +178,49 @@ def replace_partitions(
     _written.update(new.values())
     if parts is not None and not touched.issuperset(new):
         raise ValueError(f"rows outside the partitions to replace: {sorted(set(new) - touched)[:5]}")
-    folders = {p: f for p, f in current.items() if p not in touched} | new
-    listing = spark.createDataFrame(
-        [(folders, rows.schema.json())], "folders map<string,string>, columns string"
-    )
-    replace_table(listing.coalesce(1), path, "parts")
+    _commit_parts(spark, path, {p: f for p, f in current.items() if p not in touched} | new, rows.schema)
     _supersede(spark, path, [current[p] for p in touched if p in current])
 
 
+def _commit_parts(spark: SparkSession, path: str, folders: dict[str, str], schema: StructType) -> None:
+    listing = spark.createDataFrame([(folders, schema.json())], "folders map<string,string>, columns string")
+    replace_table(listing.coalesce(1), path, "parts")
+
+
+def append_rows(spark: SparkSession, path: str, rows: DataFrame, number: str) -> int:
+    """Add ``rows`` to a partitioned table without reading or moving the stored ones.
+
+    They form a partition of their own until ``fold_appended`` is called. Column ``number``
+    is added to them; it is higher than in all rows that were appended before. Returns how
+    many such partitions the table has now.
+    """
+    path = path.rstrip("/")
+    current, _ = _current_parts(spark, path)
+    n = _number(current_version(spark, path, "parts"))
+    rows = rows.withColumn(number, F.lit(n).cast("long"))
+    folder = f"data-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{path}/{folder}")
+    _written.add(folder)
+    folders = current | {f"{APPENDED}{n}": folder}
+    _commit_parts(spark, path, folders, rows.schema)
+    return sum(p.startswith(APPENDED) for p in folders)
+
+
+def fold_appended(spark: SparkSession, path: str, layout: Column, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Move appended rows to the partitions of ``layout``.
+
+    Each partition they belong to gets the rows that ``combine`` makes of its stored and
+    appended ones; the others stay as they are.
+    """
+    path = path.rstrip("/")
+    current, schema = _current_parts(spark, path)
+    appended = [p for p in current if p.startswith(APPENDED)]
+    new = _read_parts(spark, path, [current[p] for p in appended], schema)
+    parts = appended + [r[0] for r in new.select(_part(layout)).distinct().collect()]
+    rows = _read_parts(spark, path, [current[p] for p in parts if p in current], schema)
+    replace_partitions(spark, path, combine(rows), layout, parts)
+
+
 def _with_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Semi or anti join on all columns of ``keys``; a NULL matches a NULL."""
     other = keys.select(*[F.col(k).alias(f"__key_{k}") for k in keys.columns])
