@@ -236,24 +236,29 @@ def merge_by_key(
     layout: Column,
     combine=None,
     keys: DataFrame | None = None,
-) -> None:
+) -> list[str]:
     """Upsert ``updates`` into the partitioned table at ``path``, replacing whole keys.
 
     Keys match NULL-safely. The stored rows of every key in ``keys`` (default: those of
     ``updates``) are replaced by ``combine(their stored rows, updates)`` (default: the
     updates alone); other keys keep their rows. ``layout`` is the partition of a key, a
-    date or an id range. Only partitions that hold such keys are read and rewritten.
-    Re-applying the same updates gives the same table when ``combine`` is idempotent.
+    date or an id range. Only partitions that hold such keys are read and rewritten;
+    their names are returned. Re-applying the same updates gives the same table when ``combine`` is idempotent.
     """
     updates = updates.select(*updates.columns).persist()
     try:
-        keys = (updates if keys is None else keys).select(*key_cols).distinct()
-        parts = [r[0] for r in keys.select(_part(layout)).distinct().collect()]
+        found = (updates if keys is None else keys).select(*key_cols)
+        parts = [r[0] for r in found.select(_part(layout)).distinct().collect()]
         current, _ = _current_parts(spark, path)
-        stored = _read_parts(spark, path, [current[p] for p in parts if p in current], updates.schema)
-        replaced = combine(_with_keys(stored, keys, "left_semi"), updates) if combine else updates
-        content = _with_keys(stored, keys, "left_anti").unionByName(replaced)
+        folders = [current[p] for p in parts if p in current]
+        stored, keys = _read_parts(spark, path, folders, updates.schema), found.distinct()
+        # Where nothing is stored yet, there are no keys to look for.
+        of_keys = _with_keys(stored, keys, "left_semi") if folders else stored
+        content = combine(of_keys, updates) if combine else updates
+        if folders:
+            content = _with_keys(stored, keys, "left_anti").unionByName(content)
         replace_partitions(spark, path, content, layout, parts)
+        return parts
     finally:
         updates.unpersist()
 
@@ -271,6 +276,12 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     return _read_parts(spark, path, list(folders.values()), schema)
 
 
+def read_partitions(spark: SparkSession, path: str, parts: list[str]) -> DataFrame:
+    """All rows of the named partitions."""
+    folders, schema = _current_parts(spark, path)
+    return _read_parts(spark, path, [folders[p] for p in parts if p in folders], schema)
+
+
 def read_keys(
     spark: SparkSession, path: str, keys: DataFrame, key_cols: list[str], layout: Column
 ) -> DataFrame:

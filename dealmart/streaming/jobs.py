@@ -57,11 +57,17 @@ def _and_stored(rows: DataFrame, store: str, table: str) -> DataFrame:
 def _dated(rows: DataFrame, headers: DataFrame, order_id: str, store: str) -> tuple[DataFrame, DataFrame]:
     """New and waiting rows, split into those whose order has a header and the others.
 
-    The caller stores the others as the table ``waiting`` once its results are written.
+    The caller stores the others as the table ``waiting`` once its results are written. The
+    first may hold repeats. Orders without a header are looked for by their ids alone and
+    stored; as they are few, the rows need no shuffle to be told apart.
     """
-    rows = _and_stored(rows.where(F.col(order_id).isNotNull()), store, "waiting")
+    spark, rows = rows.sparkSession, rows.where(F.col(order_id).isNotNull())
+    if stage.current_version(spark, store, "waiting"):
+        rows = rows.unionByName(stage.read_table(spark, store, "waiting"))
     orders = headers.select(F.col("orderid").alias(order_id))
-    return rows.join(orders, order_id, "left_semi"), rows.join(orders, order_id, "left_anti")
+    unknown = rows.select(order_id).distinct().join(orders, order_id, "left_anti")
+    unknown = spark.read.parquet(stage.replace_table(unknown, store, "unknown_orders"))
+    return rows.join(unknown, order_id, "left_anti"), rows.join(unknown, order_id, "left_semi").distinct()
 
 
 def start_voucher_revenue(
@@ -184,8 +190,8 @@ def start_daily_billing(
     """Keep billing totals per local date and merchant current as order lines stream in.
 
     A store partitioned by date keeps each voucher's largest billing and revenue. Every
-    micro-batch merges its vouchers into it and recomputes the totals of the (date,
-    merchant) groups it touched. A voucher delivered several times counts once.
+    micro-batch merges its vouchers into it and recomputes the totals of the dates it
+    touched. A voucher delivered several times counts once.
     """
     keys, by_date = ["order_date", "merchant_id"], F.col("order_date")
 
@@ -199,11 +205,11 @@ def start_daily_billing(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark, headers = batch.sparkSession, order_header()
         ready, waiting = _dated(batch, headers, "orderid", store)
-        rows = tx.order_line_revenue(headers, ready, sort_merge=False)
-        rows = rows.select(*keys, "voucher_id", "gross_billing", "gross_revenue").persist()
+        rows = tx.order_line_revenue(headers, ready, deduplicate=False, sort_merge=False)
+        rows = rows.select(*keys, "voucher_id", "gross_billing", "gross_revenue")
         vouchers = f"{store}/vouchers"
-        stage.merge_by_key(spark, vouchers, rows, keys, by_date, largest)
-        totals = stage.read_keys(spark, vouchers, rows, keys, by_date).groupBy(*keys).agg(
+        dates = stage.merge_by_key(spark, vouchers, rows, keys, by_date, largest)
+        totals = stage.read_partitions(spark, vouchers, dates).groupBy(*keys).agg(
             F.count("voucher_id").alias("vouchers"),
             F.count(
                 F.when(F.col("voucher_id").isNotNull() & F.col("gross_billing").isNotNull(), 1)
@@ -211,9 +217,8 @@ def start_daily_billing(
             F.sum("gross_billing").alias("gross_billing"),
             F.sum("gross_revenue").alias("gross_revenue"),
         )
-        stage.merge_by_key(spark, sink, totals, keys, by_date)
+        stage.replace_partitions(spark, sink, totals, by_date, dates)
         stage.replace_table(waiting, store, "waiting")
-        rows.unpersist()
 
     return _start(lines, checkpoint, trigger, "append", upsert)
 
@@ -342,7 +347,7 @@ def start_transaction_mart(
             stage.merge_by_key(spark, path, rows, ["orderid"], by_order, stage.union_distinct)
         headers = order_header()
         touched, waiting = _dated(batch.select("orderid"), headers, "orderid", store)
-        touched = touched.persist()
+        touched = touched.distinct().persist()
         order_lines = stage.read_keys(spark, lines_store, touched, ["orderid"], by_order)
         order_attempts = stage.read_keys(spark, attempts_store, touched, ["orderid"], by_order)
         bom = order_bom().join(touched, "orderid", "left_semi")

@@ -211,3 +211,12 @@ def test_gateway_health_stream_with_restart_and_late_rows(spark):
         spark.read.parquet(p).write.mode("append").parquet(landing)
     sj.start_gateway_health(stream(), f"{work}/sink", f"{work}/ckpt").awaitTermination()
     assert_same_rows(read_keyed(spark, f"{work}/sink"), pm.gateway_health(log).toPandas())
+
+
+def test_rows_of_orders_with_a_header_are_told_apart_without_a_shuffle(spark):
+    s = Sources(spark, data_dir("sf0.001"))
+    store = tempfile.mkdtemp(prefix="dealmart-stream-")
+    ready, waiting = sj._dated(s.order_line, s.order_header, "orderid", store)
+    assert "hashpartitioning" not in ready._jdf.queryExecution().executedPlan().toString()
+    known = s.order_line.join(s.order_header.select("orderid"), "orderid", "left_semi")
+    assert (ready.count(), waiting.count()) == (known.count(), s.order_line.distinct().exceptAll(known.distinct()).count())
